@@ -10,12 +10,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from creditmart.operators import layers
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from creditmart.operators import history, labels, layers, ledger, portfolio, profiles, quantiles
 from creditmart.operators import months as month_ops
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, months_in_range
-from creditmart.plans import pipeline
-from creditmart.sources.feeds import read_feed
+from creditmart.plans import audit, pipeline
+from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
+from creditmart.sources.feeds import compare_schema, feed_path, read_feed
 from creditmart.sources.lake import fresh_dir
 
 
@@ -165,3 +177,369 @@ def feature_store_frame(
         layers.customer_loan_rollup(silver_loans_frame(spark, source_dir, start, end)),
         created_at,
     )
+
+
+def _raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    return read_feed(spark, source_dir, feed)
+
+
+def _dedup_silver(spark: SparkSession, source_dir: str, in_range: bool = True) -> DataFrame:
+    """Silver rules over the latest version of each ledger month snapshot."""
+    raw = _raw(spark, source_dir, "loans")
+    months = _slice(raw) if in_range else month_ops.all_month_snapshots(raw)
+    return layers.silver_loans(ledger.dedup_latest(months))
+
+
+def _all_months_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.silver_loans(month_ops.all_month_snapshots(_raw(spark, source_dir, "loans")))
+
+
+def _range_months(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The first-of-month dates of a range as a one-column frame (one row per month)."""
+    return spark.createDataFrame([(m,) for m in months_in_range(start, end)], "snapshot_date date")
+
+
+# Ledger quality -------------------------------------------------------------------
+
+
+def ledger_dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of each loan month snapshot in the default range."""
+    return ledger.dedup_latest(_slice(_raw(spark, source_dir, "loans")))
+
+
+def duplicate_ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan month snapshots sent more than once, exact repeats versus conflicting re-sends."""
+    return ledger.duplicate_rows(month_ops.all_month_snapshots(_raw(spark, source_dir, "loans")))
+
+
+def ledger_gap_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months missing between each loan's first and last month snapshot."""
+    return ledger.snapshot_gaps(month_ops.all_month_snapshots(_raw(spark, source_dir, "loans")))
+
+
+def ledger_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger month snapshots of the range that fail their declared types, one row per bad field."""
+    return ledger.quarantine(_slice(_raw(spark, source_dir, "loans")))
+
+
+def off_cycle_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the ledger and clickstream not dated the first of a month, per calendar month."""
+    loans = ledger.off_cycle_rows(_raw(spark, source_dir, "loans"), "lms_loan_daily", "loan_id")
+    clicks = ledger.off_cycle_rows(_raw(spark, source_dir, "clickstream"), "feature_clickstream", "Customer_ID")
+    return loans.unionByName(clicks)
+
+
+def customer_key_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger customer keys that only match a customer feed after trimming and upper-casing."""
+    return ledger.customer_key_mismatch(
+        _raw(spark, source_dir, "loans"),
+        _raw(spark, source_dir, "attributes"),
+        _raw(spark, source_dir, "financials"),
+        _raw(spark, source_dir, "clickstream"),
+    )
+
+
+def loan_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current-state row per loan from its latest month snapshot."""
+    state = ledger.merge_loan_state(ledger.loan_state_rows(_dedup_silver(spark, source_dir, in_range=False)))
+    return ledger.loan_current_state(state)
+
+
+def first_default_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per loan, the first month snapshot at 30 or more days past due."""
+    return ledger.first_default(_dedup_silver(spark, source_dir, in_range=False))
+
+
+def cure_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans overdue one month and fully current the next."""
+    return ledger.cure_events(_dedup_silver(spark, source_dir, in_range=False))
+
+
+# Portfolio ------------------------------------------------------------------------
+
+
+def dpd_bucket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans and balances per month in days-past-due buckets."""
+    return portfolio.dpd_bucket_distribution(_dedup_silver(spark, source_dir))
+
+
+def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans moving between days-past-due buckets from one month to the next."""
+    return portfolio.roll_rate_matrix(_dedup_silver(spark, source_dir))
+
+
+def roll_rate_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bucket shares projected twelve months ahead from pooled roll rates."""
+    silver = _dedup_silver(spark, source_dir)
+    return portfolio.roll_rate_forecast(
+        portfolio.roll_rate_matrix(silver), portfolio.dpd_bucket_distribution(silver), month_ops.month_floor(DEFAULT_END)
+    )
+
+
+def vintage_default_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad rate by origination month and months on book."""
+    return portfolio.vintage_default_curve(_dedup_silver(spark, source_dir, in_range=False))
+
+
+def portfolio_balance_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lending, outstanding balance and arrears of the whole book per month."""
+    return portfolio.portfolio_balance_by_month(_dedup_silver(spark, source_dir))
+
+
+def top_exposure_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the largest outstanding balance each month."""
+    return portfolio.top_exposure_customers(layers.customer_loan_rollup(_dedup_silver(spark, source_dir)))
+
+
+def exposure_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concentration of outstanding balances across customers each month."""
+    return portfolio.exposure_concentration(layers.customer_loan_rollup(_dedup_silver(spark, source_dir)))
+
+
+def customer_rolling_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worst days past due and overdue counts over three calendar months per customer."""
+    rolled = portfolio.customer_rolling_delinquency(layers.customer_loan_rollup(_all_months_silver(spark, source_dir)))
+    return _slice(rolled)
+
+
+# Labels ----------------------------------------------------------------------------
+
+
+def label_rule_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels for thresholds 30/60/90 and loan ages 3/6/12, each rule in its own store folder."""
+    grid = labels.label_rule_grid(silver_loans_frame(spark, source_dir), [30, 60, 90], [3, 6, 12])
+    root = fresh_dir(spark, "label_rule_grid")
+    grid.write.mode("overwrite").partitionBy("label_def", "snapshot_date").parquet(root)
+    return spark.read.schema(
+        "loan_id string, Customer_ID string, label int, label_def string, snapshot_date date"
+    ).parquet(root).select("loan_id", "Customer_ID", "label", "label_def", "snapshot_date")
+
+
+def ever_delinquent_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-month labels that are bad if the loan reached 30 days past due at any month up to then."""
+    return _slice(labels.ever_delinquent_label(_dedup_silver(spark, source_dir, in_range=False)))
+
+
+def label_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels, positives, default rate and unknown days past due per label month."""
+    return labels.label_rate_by_month(silver_loans_frame(spark, source_dir))
+
+
+def stratified_label_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every positive label and a seeded fifth of negatives, with sample weights."""
+    return labels.stratified_label_sample(layers.label_store(silver_loans_frame(spark, source_dir)), {1: 1.0, 0: 0.2}, 42)
+
+
+def occupation_age_default_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Default rate of six-month loans by occupation class and age band."""
+    return labels.occupation_age_default_rate(
+        layers.label_store(silver_loans_frame(spark, source_dir)), silver_attributes_frame(spark, source_dir)
+    )
+
+
+TRAINING_SCHEMA = StructType(
+    [
+        StructField("loan_id", StringType()),
+        StructField("Customer_ID", StringType()),
+        StructField("label", IntegerType()),
+        StructField("snapshot_date", DateType()),
+        StructField("feature_date", DateType()),
+        StructField("Age", IntegerType()),
+        StructField("Annual_Income_Clean", FloatType()),
+        StructField("debt_to_income_ratio", DoubleType()),
+        StructField("Credit_History_Age_Months", IntegerType()),
+        StructField("positive_behavior_score", LongType()),
+        StructField("negative_behavior_score", LongType()),
+        StructField("total_engagement_score", LongType()),
+        StructField("Max_DPD", IntegerType()),
+        StructField("Overdue_Rate", DoubleType()),
+    ]
+)
+
+POINT_IN_TIME_START = dt.date(2022, 12, 1)
+POINT_IN_TIME_END = dt.date(2025, 2, 1)
+
+
+def training_set_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    start, end = POINT_IN_TIME_START, POINT_IN_TIME_END
+    label_rows = layers.label_store(silver_loans_frame(spark, source_dir, start, end))
+    return labels.training_set_point_in_time(label_rows, feature_store_frame(spark, source_dir, start, end))
+
+
+def training_set_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-month labels paired with the customer's features from six months earlier, written by label month."""
+    root = fresh_dir(spark, "training_set")
+    training_set_frame(spark, source_dir).write.mode("overwrite").partitionBy("snapshot_date").parquet(root)
+    return spark.read.schema(TRAINING_SCHEMA).parquet(root).select(*TRAINING_SCHEMA.fieldNames())
+
+
+def label_store_feature_leakage_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leaking pairs of the point-in-time training set versus a same-month pairing."""
+    start, end = POINT_IN_TIME_START, POINT_IN_TIME_END
+    return labels.leakage_check(
+        training_set_frame(spark, source_dir),
+        layers.label_store(silver_loans_frame(spark, source_dir, start, end)),
+        feature_store_frame(spark, source_dir, start, end),
+    )
+
+
+# Profiles --------------------------------------------------------------------------
+
+
+def clickstream_signal_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, spread and range of each clickstream signal per month."""
+    return profiles.clickstream_signal_stats(_slice(_raw(spark, source_dir, "clickstream")))
+
+
+def clickstream_outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clickstream values more than four standard deviations from their month's mean."""
+    return profiles.clickstream_outlier_rows(_slice(_raw(spark, source_dir, "clickstream")))
+
+
+def financial_ratio_stats_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly summary of income and affordability ratios."""
+    return profiles.financial_ratio_stats(silver_financials_frame(spark, source_dir))
+
+
+def financial_dirty_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and financial column: NULLs, repaired values and unusable values."""
+    return profiles.financial_dirty_value_profile(_slice(_raw(spark, source_dir, "financials")))
+
+
+def payment_behaviour_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per spending class each month, with unclassifiable behaviour text."""
+    return profiles.payment_behaviour_mix(silver_financials_frame(spark, source_dir))
+
+
+def feature_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of NULLs in every feature-store column per month."""
+    excluded = {"Customer_ID", "snapshot_date", "feature_creation_timestamp", "feature_store_version"}
+    columns = [c for c in FEATURE_STORE_COLUMNS if c not in excluded]
+    return profiles.null_profile(feature_store_frame(spark, source_dir), columns)
+
+
+def occupation_unmapped_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupation texts classed as Other, with near-miss titles."""
+    return profiles.occupation_unmapped_values(silver_attributes_frame(spark, source_dir))
+
+
+def customer_feed_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which of the four feeds hold each customer month."""
+    feeds = {
+        "loans": _slice(_raw(spark, source_dir, "loans")),
+        "attributes": _slice(_raw(spark, source_dir, "attributes")),
+        "financials": _slice(_raw(spark, source_dir, "financials")),
+        "clickstream": _slice(_raw(spark, source_dir, "clickstream")),
+    }
+    return profiles.customer_feed_coverage(feeds)
+
+
+def feed_join_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows kept and dropped by each inner join of the feature store, per month."""
+    return profiles.feed_join_loss(
+        silver_clickstream_frame(spark, source_dir),
+        silver_attributes_frame(spark, source_dir),
+        silver_financials_frame(spark, source_dir),
+        layers.customer_loan_rollup(silver_loans_frame(spark, source_dir)),
+        _range_months(spark),
+    )
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and estimated distinct customers per month in each feed."""
+    out = None
+    for feed, (table, _) in FEEDS.items():
+        part = profiles.approx_distinct_customers(_slice(_raw(spark, source_dir, feed)), table)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def approx_income_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate monthly income percentiles."""
+    q = profiles.approx_quantiles(silver_financials_frame(spark, source_dir), "Annual_Income_Clean", [0.1, 0.25, 0.5, 0.75, 0.9])
+    return q.select("snapshot_date", "q", "n", "value")
+
+
+def approx_dpd_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of days past due among overdue loans."""
+    overdue = silver_loans_frame(spark, source_dir).where((F.col("is_overdue") == 1) & F.col("dpd").isNotNull())
+    q = profiles.approx_quantiles(overdue, "dpd", [0.5, 0.95])
+    return q.groupBy("snapshot_date").agg(
+        F.max("n").alias("n"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("p50"),
+        F.max(F.when(F.col("q") == 0.95, F.col("value"))).alias("p95"),
+    )
+
+
+PSI_FEATURES = [
+    "Annual_Income_Clean",
+    "debt_to_income_ratio",
+    "Credit_History_Age_Months",
+    "total_engagement_score",
+    "Max_DPD",
+    "Overdue_Rate",
+]
+
+
+def feature_drift_psi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population stability index of key features per month against January 2023."""
+    return quantiles.population_stability(feature_store_frame(spark, source_dir), PSI_FEATURES, DEFAULT_START)
+
+
+def information_value_by_feature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Information value of each point-in-time feature for six-month default."""
+    return quantiles.information_value(training_set_frame(spark, source_dir), labels.POINT_IN_TIME_FEATURES)
+
+
+# Customer histories -----------------------------------------------------------------
+
+
+def occupation_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity periods of each customer's occupation."""
+    monthly = history.occupation_by_month(month_ops.all_month_snapshots(_raw(spark, source_dir, "attributes")))
+    return history.occupation_history(monthly)
+
+
+def financials_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change in income, take-home pay and debt-to-income ratio."""
+    silver = layers.silver_financials(month_ops.all_month_snapshots(_raw(spark, source_dir, "financials")))
+    return _slice(history.financials_month_over_month(silver))
+
+
+def customer_latest_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's most recent feature row."""
+    return history.customer_latest_features(feature_store_frame(spark, source_dir))
+
+
+def customer_loan_count_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer months whose reported loan count differs from the ledger."""
+    return history.customer_loan_count_mismatch(
+        silver_financials_frame(spark, source_dir), silver_loans_frame(spark, source_dir)
+    )
+
+
+# Operations ---------------------------------------------------------------------------
+
+
+def feed_schema_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw feed's columns against its declared schema."""
+    rows = []
+    for feed in FEEDS:
+        found = spark.read.parquet(feed_path(source_dir, feed)).schema
+        rows.extend(compare_schema(feed, found))
+    return spark.createDataFrame(
+        rows, "feed string, column string, declared_type string, found_type string, status string"
+    )
+
+
+def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per stage and month from raw input through bronze, silver and gold."""
+    raw = {feed: _raw(spark, source_dir, feed) for feed in FEEDS}
+    return audit.row_count_audit(raw, _range_months(spark), DEFAULT_START, DEFAULT_END)
+
+
+def rerun_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfills the default range, then re-runs March 2024 in all ten tables."""
+    ctx = _run(spark, source_dir, "rerun_month")
+    pipeline.backfill(ctx)
+    return pipeline.rerun_month(ctx, dt.date(2024, 3, 1))

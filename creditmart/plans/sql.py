@@ -238,3 +238,23 @@ SELECT tables.t AS "table", months.snapshot_date,
        CAST((SELECT count(*) FROM counts WHERE counts.t = tables.t AND counts.snapshot_date = months.snapshot_date)
             AS BIGINT) AS rows
 FROM tables CROSS JOIN months"""
+
+
+# Job name -> SQL stating its result.
+ORACLES: dict[str, str] = {
+    "bronze_loans": BRONZE_LOANS_SQL,
+    "bronze_attributes": BRONZE_ATTRIBUTES_SQL,
+    "bronze_financials": BRONZE_FINANCIALS_SQL,
+    "bronze_clickstream": BRONZE_CLICKSTREAM_SQL,
+    "silver_loans": SILVER_LOANS_SQL,
+    "silver_financials": SILVER_FINANCIALS_SQL,
+    "silver_attributes": SILVER_ATTRIBUTES_SQL,
+    "silver_clickstream": SILVER_CLICKSTREAM_SQL,
+    "label_store": LABEL_STORE_SQL,
+    "customer_loan_rollup": CUSTOMER_LOAN_ROLLUP_SQL,
+    "feature_store": FEATURE_STORE_SQL,
+    "month_range_slice": MONTH_RANGE_SLICE_SQL,
+    "backfill": BACKFILL_SQL,
+    "label_store_readback": LABEL_STORE_READBACK_SQL,
+    "feature_store_readback": FEATURE_STORE_READBACK_SQL,
+}
