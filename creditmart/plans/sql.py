@@ -90,14 +90,15 @@ latest AS (
 )"""
 
 
-SILVER_FINANCIALS_CTE = f"""
+def silver_financials_cte(where: str = RANGE) -> str:
+    return f"""
 fin_repaired AS (
   SELECT *,
          CASE WHEN suffix(Annual_Income, '_') THEN replace(Annual_Income, '_', '') ELSE Annual_Income END AS inc,
          CASE WHEN suffix(Num_of_Loan, '_') THEN replace(Num_of_Loan, '_', '') ELSE Num_of_Loan END AS nol,
          CAST(regexp_extract(Credit_History_Age, '([0-9]+) Years and ([0-9]+) Months', 1) AS VARCHAR) AS chy,
          CAST(regexp_extract(Credit_History_Age, '([0-9]+) Years and ([0-9]+) Months', 2) AS VARCHAR) AS chm
-  FROM features_financials WHERE {RANGE}
+  FROM features_financials WHERE {where}
 ),
 silver_fin AS (
   SELECT Customer_ID, Annual_Income, Monthly_Inhand_Salary, Num_Bank_Accounts, Num_Credit_Card, Interest_Rate,
@@ -116,10 +117,11 @@ silver_fin AS (
   FROM fin_repaired
 )"""
 
-SILVER_ATTRIBUTES_CTE = f"""
+def silver_attributes_cte(where: str = RANGE) -> str:
+    return f"""
 attr_typed AS (
   SELECT Customer_ID, Name, {_lint('Age')} AS Age, SSN, Occupation, snapshot_date
-  FROM features_attributes WHERE {RANGE}
+  FROM features_attributes WHERE {where}
 ),
 silver_attr AS (
   SELECT *,
@@ -142,7 +144,8 @@ def _signals(fmt: str, idx: range, sep: str = " + ") -> str:
     return sep.join(fmt.format(i=i) for i in idx)
 
 
-SILVER_CLICKSTREAM_CTE = f"""
+def silver_clickstream_cte(where: str = RANGE) -> str:
+    return f"""
 silver_click AS (
   SELECT Customer_ID, {_signals('fe_{i}', range(1, 21), ', ')}, snapshot_date,
          CAST({_signals('(CASE WHEN fe_{i} > 0 THEN fe_{i} ELSE 0 END)', range(1, 11))} AS BIGINT)
@@ -151,7 +154,7 @@ silver_click AS (
            AS negative_behavior_score,
          CAST({_signals('abs(CAST(fe_{i} AS BIGINT))', range(1, 21))} AS BIGINT) AS total_engagement_score,
          ({_signals('CAST(fe_{i} AS DOUBLE) * CAST(fe_{i} AS DOUBLE)', range(1, 21))}) / 20.0 AS behavioral_variance
-  FROM feature_clickstream WHERE {RANGE}
+  FROM feature_clickstream WHERE {where}
 )"""
 
 ROLLUP_SELECT = """
@@ -176,9 +179,9 @@ BRONZE_CLICKSTREAM_SQL = f"SELECT * FROM feature_clickstream WHERE {RANGE}"
 MONTH_RANGE_SLICE_SQL = BRONZE_LOANS_SQL
 
 SILVER_LOANS_SQL = f"WITH {silver_loans_cte()} SELECT * FROM silver"
-SILVER_FINANCIALS_SQL = f"WITH {SILVER_FINANCIALS_CTE} SELECT * FROM silver_fin"
-SILVER_ATTRIBUTES_SQL = f"WITH {SILVER_ATTRIBUTES_CTE} SELECT * FROM silver_attr"
-SILVER_CLICKSTREAM_SQL = f"WITH {SILVER_CLICKSTREAM_CTE} SELECT * FROM silver_click"
+SILVER_FINANCIALS_SQL = f"WITH {silver_financials_cte()} SELECT * FROM silver_fin"
+SILVER_ATTRIBUTES_SQL = f"WITH {silver_attributes_cte()} SELECT * FROM silver_attr"
+SILVER_CLICKSTREAM_SQL = f"WITH {silver_clickstream_cte()} SELECT * FROM silver_click"
 
 LABEL_STORE_SQL = f"""WITH {silver_loans_cte()}
 SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label,
@@ -187,8 +190,8 @@ FROM silver WHERE mob = 6"""
 
 CUSTOMER_LOAN_ROLLUP_SQL = f"WITH {silver_loans_cte()} {ROLLUP_SELECT.format(source='silver')}"
 
-FEATURE_STORE_SQL = f"""WITH {silver_loans_cte()}, {SILVER_FINANCIALS_CTE}, {SILVER_ATTRIBUTES_CTE},
-{SILVER_CLICKSTREAM_CTE},
+FEATURE_STORE_SQL = f"""WITH {silver_loans_cte()}, {silver_financials_cte()}, {silver_attributes_cte()},
+{silver_clickstream_cte()},
 rollup AS ({ROLLUP_SELECT.format(source='silver')})
 SELECT c.Customer_ID, {_signals('c.fe_{i}', range(1, 21), ', ')},
        c.positive_behavior_score, c.negative_behavior_score, c.total_engagement_score,
@@ -208,8 +211,8 @@ JOIN rollup r ON r.Customer_ID = c.Customer_ID AND r.snapshot_date = c.snapshot_
 LABEL_STORE_READBACK_SQL = LABEL_STORE_SQL
 FEATURE_STORE_READBACK_SQL = FEATURE_STORE_SQL
 
-BACKFILL_SQL = f"""WITH {silver_loans_cte()}, {SILVER_FINANCIALS_CTE}, {SILVER_ATTRIBUTES_CTE},
-{SILVER_CLICKSTREAM_CTE},
+BACKFILL_SQL = f"""WITH {silver_loans_cte()}, {silver_financials_cte()}, {silver_attributes_cte()},
+{silver_clickstream_cte()},
 rollup AS ({ROLLUP_SELECT.format(source='silver')}),
 months AS (SELECT CAST(m AS DATE) AS snapshot_date
            FROM range(DATE '2023-01-01', DATE '2024-12-02', INTERVAL 1 MONTH) t(m)),
@@ -240,6 +243,360 @@ SELECT tables.t AS "table", months.snapshot_date,
 FROM tables CROSS JOIN months"""
 
 
+# Ledger quality and loan history ------------------------------------------------------
+
+LEDGER_DEDUP_LATEST_SQL = f"WITH {dedup_latest_cte()} SELECT * FROM latest"
+
+DUPLICATE_LEDGER_ROWS_SQL = f"""
+WITH v AS (
+  SELECT loan_id, Customer_ID, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt,
+         overdue_amt, balance, snapshot_date, ingested_at, count(*) AS n
+  FROM lms_loan_daily WHERE {ALL_MONTHS}
+  GROUP BY ALL
+)
+SELECT loan_id, snapshot_date, CAST(sum(n) AS BIGINT) AS copies, count(*) AS distinct_versions,
+       CASE WHEN count(*) = 1 THEN 'exact' ELSE 'conflict' END AS kind,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM v GROUP BY loan_id, snapshot_date HAVING sum(n) > 1"""
+
+LEDGER_GAP_DETECTION_SQL = f"""
+WITH s AS (SELECT DISTINCT loan_id, snapshot_date FROM lms_loan_daily WHERE {ALL_MONTHS}),
+b AS (SELECT loan_id, min(snapshot_date) AS f, max(snapshot_date) AS l FROM s GROUP BY loan_id),
+c AS (SELECT loan_id, f, l, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS m
+      FROM b)
+SELECT c.loan_id, c.m AS missing_month, c.f AS first_snapshot, c.l AS last_snapshot
+FROM c
+WHERE c.m > c.f AND c.m < c.l
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.loan_id = c.loan_id AND s.snapshot_date = c.m)"""
+
+
+def _quarantine_part(field: str, reason: str, cond: str, raw: str) -> str:
+    return (
+        f"SELECT loan_id, snapshot_date, ingested_at, '{field}' AS field, '{reason}' AS reason, "
+        f"CAST({raw} AS VARCHAR) AS raw_value FROM r WHERE {cond}"
+    )
+
+
+LEDGER_QUARANTINE_SQL = f"""
+WITH r AS (SELECT * FROM lms_loan_daily WHERE {RANGE})
+""" + "\nUNION ALL\n".join(
+    [
+        _quarantine_part(
+            "installment_num", "unparsable",
+            f"installment_num IS NOT NULL AND NOT regexp_matches(trim(installment_num), {INT_TEXT})",
+            "installment_num",
+        ),
+        _quarantine_part(
+            "paid_amt", "unparsable", f"paid_amt IS NOT NULL AND {_num('paid_amt', 'DOUBLE')} IS NULL", "paid_amt"
+        ),
+        _quarantine_part("Customer_ID", "null", "Customer_ID IS NULL", "NULL"),
+        _quarantine_part("loan_start_date", "null", "loan_start_date IS NULL", "NULL"),
+    ]
+    + [_quarantine_part(a, "null", f"{a} IS NULL", "NULL") for a in ["loan_amt", "due_amt", "overdue_amt", "balance"]]
+)
+
+OFF_CYCLE_SNAPSHOT_ROWS_SQL = """
+SELECT 'lms_loan_daily' AS feed, CAST(date_trunc('month', snapshot_date) AS DATE) AS month,
+       count(*) AS rows, count(DISTINCT loan_id) AS distinct_keys
+FROM lms_loan_daily WHERE day(snapshot_date) <> 1 GROUP BY 2
+UNION ALL
+SELECT 'feature_clickstream', CAST(date_trunc('month', snapshot_date) AS DATE),
+       count(*), count(DISTINCT Customer_ID)
+FROM feature_clickstream WHERE day(snapshot_date) <> 1 GROUP BY 2"""
+
+CUSTOMER_KEY_MISMATCH_SQL = r"""
+WITH known AS (
+  SELECT Customer_ID FROM features_attributes WHERE Customer_ID IS NOT NULL
+  UNION SELECT Customer_ID FROM features_financials WHERE Customer_ID IS NOT NULL
+  UNION SELECT Customer_ID FROM feature_clickstream WHERE Customer_ID IS NOT NULL
+),
+lk AS (SELECT Customer_ID, count(*) AS ledger_rows FROM lms_loan_daily WHERE Customer_ID IS NOT NULL GROUP BY 1),
+n AS (
+  SELECT Customer_ID,
+         translate(regexp_replace(Customer_ID, '^\s+|\s+$', '', 'g'),
+                   'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS normalized_id,
+         ledger_rows
+  FROM lk WHERE Customer_ID NOT IN (SELECT Customer_ID FROM known)
+)
+SELECT Customer_ID, normalized_id, ledger_rows FROM n WHERE normalized_id IN (SELECT Customer_ID FROM known)"""
+
+_DEDUP_ALL_SILVER = f"{dedup_latest_cte(ALL_MONTHS)}, {silver_loans_cte('TRUE', 'latest')}"
+_DEDUP_RANGE_SILVER = f"{dedup_latest_cte(RANGE)}, {silver_loans_cte('TRUE', 'latest')}"
+
+LOAN_CURRENT_STATE_SQL = f"""WITH {_DEDUP_ALL_SILVER},
+agg AS (SELECT loan_id, max(snapshot_date) AS ms, count(DISTINCT snapshot_date) AS months_seen,
+               bool_or(coalesce(dpd >= 30, false)) AS ever_30dpd
+        FROM silver GROUP BY loan_id)
+SELECT s.loan_id, s.Customer_ID, s.snapshot_date, s.mob, s.dpd, s.balance, s.overdue_amt, s.ingested_at,
+       a.months_seen, a.ever_30dpd
+FROM silver s JOIN agg a ON s.loan_id = a.loan_id AND s.snapshot_date = a.ms"""
+
+FIRST_DEFAULT_MONTH_SQL = f"""WITH {_DEDUP_ALL_SILVER}
+SELECT loan_id, min(snapshot_date) AS first_snapshot, max(snapshot_date) AS last_snapshot,
+       count(*) AS months_observed,
+       min(snapshot_date) FILTER (WHERE dpd >= 30) AS first_default_date,
+       arg_min(mob, snapshot_date) FILTER (WHERE dpd >= 30) AS mob_at_default,
+       (min(snapshot_date) FILTER (WHERE dpd >= 30)) IS NOT NULL AS defaulted
+FROM silver GROUP BY loan_id"""
+
+CURE_EVENTS_SQL = f"""WITH {_DEDUP_ALL_SILVER}
+SELECT a.loan_id, b.snapshot_date AS cure_month, a.dpd AS dpd_before, a.overdue_amt AS arrears_cleared
+FROM silver a JOIN silver b
+  ON a.loan_id = b.loan_id AND b.snapshot_date = CAST(a.snapshot_date + INTERVAL 1 MONTH AS DATE)
+WHERE a.is_overdue = 1 AND b.is_current = 1"""
+
+# Portfolio -------------------------------------------------------------------------------
+
+BUCKET = """CASE WHEN dpd IS NULL THEN 'unknown' WHEN dpd <= 0 THEN '0' WHEN dpd < 30 THEN '1-29'
+             WHEN dpd < 60 THEN '30-59' WHEN dpd < 90 THEN '60-89' ELSE '90+' END"""
+
+DPD_BUCKET_DISTRIBUTION_SQL = f"""WITH {_DEDUP_RANGE_SILVER},
+c AS (SELECT snapshot_date, {BUCKET} AS bucket, count(*) AS loans, sum(CAST(balance AS DOUBLE)) AS balance
+      FROM silver GROUP BY 1, 2)
+SELECT snapshot_date, bucket, loans, balance, loans / sum(loans) OVER (PARTITION BY snapshot_date) AS share FROM c"""
+
+ROLL_RATE_MATRIX_SQL = f"""WITH {_DEDUP_RANGE_SILVER},
+b AS (SELECT loan_id, snapshot_date, {BUCKET} AS bucket FROM silver),
+c AS (SELECT x.snapshot_date AS from_month, x.bucket AS from_bucket, y.bucket AS to_bucket, count(*) AS loans
+      FROM b x JOIN b y ON x.loan_id = y.loan_id AND y.snapshot_date = CAST(x.snapshot_date + INTERVAL 1 MONTH AS DATE)
+      GROUP BY 1, 2, 3)
+SELECT from_month, from_bucket, to_bucket, loans,
+       loans / sum(loans) OVER (PARTITION BY from_month, from_bucket) AS rate
+FROM c"""
+
+VINTAGE_DEFAULT_CURVE_SQL = f"""WITH {_DEDUP_ALL_SILVER},
+r AS (SELECT loan_start_date AS vintage, loan_id, mob, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS bad
+      FROM silver WHERE loan_start_date IS NOT NULL),
+g AS (SELECT vintage, mob, count(DISTINCT loan_id) AS loans,
+             count(DISTINCT loan_id) FILTER (WHERE bad = 1) AS bad FROM r GROUP BY 1, 2),
+fb AS (SELECT vintage, loan_id, min(mob) AS fm FROM r WHERE bad = 1 GROUP BY 1, 2)
+SELECT g.vintage, g.mob, g.loans, g.bad, g.bad / g.loans AS bad_rate,
+       (SELECT count(*) FROM fb WHERE fb.vintage = g.vintage AND fb.fm <= g.mob) AS cumulative_bad
+FROM g"""
+
+PORTFOLIO_BALANCE_BY_MONTH_SQL = f"""WITH {_DEDUP_RANGE_SILVER}
+SELECT snapshot_date, count(*) AS loans, count(DISTINCT Customer_ID) AS customers,
+       sum(CAST(loan_amt AS DOUBLE)) AS principal, sum(CAST(balance AS DOUBLE)) AS outstanding,
+       coalesce(sum(CASE WHEN overdue_amt > 0 THEN CAST(overdue_amt AS DOUBLE) END), 0.0) AS overdue,
+       CAST(sum(is_overdue) AS BIGINT) AS overdue_loans,
+       CAST(count(*) FILTER (WHERE mob = 0) AS BIGINT) AS new_loans
+FROM silver GROUP BY snapshot_date"""
+
+_DEDUP_ROLLUP = f"{_DEDUP_RANGE_SILVER}, rollup AS ({ROLLUP_SELECT.format(source='silver')})"
+
+TOP_EXPOSURE_CUSTOMERS_SQL = f"""WITH {_DEDUP_ROLLUP},
+k AS (SELECT * FROM rollup WHERE Customer_ID IS NOT NULL),
+r AS (SELECT snapshot_date, Customer_ID, Current_Outstanding_Balance, Active_Loans_Count,
+             row_number() OVER (PARTITION BY snapshot_date ORDER BY Current_Outstanding_Balance DESC, Customer_ID)
+               AS rank,
+             Current_Outstanding_Balance / sum(Current_Outstanding_Balance) OVER (PARTITION BY snapshot_date) AS share
+      FROM k)
+SELECT snapshot_date, CAST(rank AS INTEGER) AS rank, Customer_ID, Current_Outstanding_Balance, Active_Loans_Count, share
+FROM r WHERE rank <= 10"""
+
+EXPOSURE_CONCENTRATION_SQL = f"""WITH {_DEDUP_ROLLUP},
+k AS (SELECT snapshot_date, Customer_ID, Current_Outstanding_Balance AS b FROM rollup
+      WHERE Customer_ID IS NOT NULL AND Current_Outstanding_Balance > 0),
+t AS (SELECT snapshot_date, count(*) AS customers, sum(b) AS total, sum(b * b) AS sq FROM k GROUP BY 1),
+top AS (SELECT snapshot_date, Customer_ID, b,
+               row_number() OVER (PARTITION BY snapshot_date ORDER BY b DESC, Customer_ID) AS rn FROM k)
+SELECT t.snapshot_date, t.customers, t.total, t.sq / (t.total * t.total) AS hhi,
+       top.Customer_ID AS top_customer, top.b / t.total AS top_share
+FROM t JOIN top ON top.snapshot_date = t.snapshot_date AND top.rn = 1"""
+
+CUSTOMER_ROLLING_DELINQUENCY_SQL = f"""WITH {silver_loans_cte(ALL_MONTHS)},
+rollup AS ({ROLLUP_SELECT.format(source='silver')}),
+ri AS (SELECT *, year(snapshot_date) * 12 + month(snapshot_date) AS mi FROM rollup WHERE Customer_ID IS NOT NULL)
+SELECT a.Customer_ID, a.snapshot_date, max(b.Max_DPD) AS max_dpd_3m,
+       CAST(sum(b.Overdue_Count) AS BIGINT) AS overdue_count_3m, CAST(count(*) AS INTEGER) AS months_in_window,
+       a.Current_Outstanding_Balance - max(CASE WHEN b.mi = a.mi - 1 THEN b.Current_Outstanding_Balance END)
+         AS balance_change
+FROM ri a JOIN ri b ON a.Customer_ID = b.Customer_ID AND b.mi BETWEEN a.mi - 2 AND a.mi
+WHERE a.snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
+GROUP BY a.Customer_ID, a.snapshot_date, a.Current_Outstanding_Balance"""
+
+# Labels ------------------------------------------------------------------------------------
+
+LABEL_RULE_GRID_SQL = f"""WITH {silver_loans_cte()},
+rules AS (SELECT t, k FROM (VALUES (30), (60), (90)) a(t), (VALUES (3), (6), (12)) b(k))
+SELECT s.loan_id, s.Customer_ID, CASE WHEN s.dpd >= r.t THEN 1 ELSE 0 END AS label,
+       CAST(r.t AS VARCHAR) || 'dpd_' || CAST(r.k AS VARCHAR) || 'mob' AS label_def, s.snapshot_date
+FROM silver s JOIN rules r ON s.mob = r.k"""
+
+EVER_DELINQUENT_LABEL_SQL = f"""WITH {_DEDUP_ALL_SILVER},
+w AS (SELECT loan_id, max(dpd) AS max_dpd FROM silver WHERE mob <= 6 GROUP BY loan_id)
+SELECT s.loan_id, s.Customer_ID, w.max_dpd, CASE WHEN w.max_dpd >= 30 THEN 1 ELSE 0 END AS label,
+       '30dpd_ever_6mob' AS label_def, s.snapshot_date
+FROM silver s LEFT JOIN w ON s.loan_id = w.loan_id
+WHERE s.mob = 6 AND s.snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'"""
+
+LABEL_RATE_BY_MONTH_SQL = f"""WITH {silver_loans_cte()}
+SELECT snapshot_date, count(*) AS labels, count(*) FILTER (WHERE dpd >= 30) AS positives,
+       (count(*) FILTER (WHERE dpd >= 30)) / count(*) AS default_rate,
+       count(*) FILTER (WHERE dpd IS NULL) AS null_dpd, count(*) FILTER (WHERE dpd IN (28, 29)) AS feb_short
+FROM silver WHERE mob = 6 GROUP BY snapshot_date"""
+
+OCCUPATION_AGE_DEFAULT_RATE_SQL = f"""WITH {silver_loans_cte()}, {silver_attributes_cte()},
+l AS (SELECT Customer_ID, snapshot_date, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label FROM silver WHERE mob = 6)
+SELECT a.Occupation_Category, a.Age_Group, count(*) AS labels, CAST(sum(l.label) AS BIGINT) AS positives,
+       sum(l.label) / count(*) AS default_rate
+FROM l JOIN silver_attr a ON a.Customer_ID = l.Customer_ID AND a.snapshot_date = l.snapshot_date
+GROUP BY 1, 2"""
+
+_PIT = "snapshot_date BETWEEN DATE '2022-12-01' AND DATE '2025-02-01' AND day(snapshot_date) = 1"
+_PIT_FEATURES = ("Age, Annual_Income_Clean, debt_to_income_ratio, Credit_History_Age_Months, "
+                 "positive_behavior_score, negative_behavior_score, total_engagement_score, Max_DPD, Overdue_Rate")
+
+
+def _feature_rows_cte(where: str) -> str:
+    return f"""{silver_loans_cte(where)}, {silver_financials_cte(where)}, {silver_attributes_cte(where)},
+{silver_clickstream_cte(where)},
+rollup AS ({ROLLUP_SELECT.format(source='silver')}),
+fs AS (
+  SELECT c.Customer_ID, c.snapshot_date, c.positive_behavior_score, c.negative_behavior_score,
+         c.total_engagement_score, a.Age, f.Annual_Income_Clean, f.debt_to_income_ratio,
+         f.Credit_History_Age_Months, r.Max_DPD, r.Overdue_Rate
+  FROM silver_click c
+  JOIN silver_attr a ON a.Customer_ID = c.Customer_ID AND a.snapshot_date = c.snapshot_date
+  JOIN silver_fin f ON f.Customer_ID = c.Customer_ID AND f.snapshot_date = c.snapshot_date
+  JOIN rollup r ON r.Customer_ID = c.Customer_ID AND r.snapshot_date = c.snapshot_date
+),
+lab AS (SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, snapshot_date
+        FROM silver WHERE mob = 6)"""
+
+
+TRAINING_SET_POINT_IN_TIME_SQL = f"""WITH {_feature_rows_cte(_PIT)}
+SELECT l.loan_id, l.Customer_ID, l.label, l.snapshot_date, f.snapshot_date AS feature_date,
+       {', '.join('f.' + c.strip() for c in _PIT_FEATURES.split(','))}
+FROM lab l JOIN fs f
+  ON f.Customer_ID = l.Customer_ID AND f.snapshot_date = CAST(l.snapshot_date - INTERVAL 6 MONTH AS DATE)"""
+
+LABEL_STORE_FEATURE_LEAKAGE_CHECK_SQL = f"""WITH {_feature_rows_cte(_PIT)},
+pit AS (SELECT l.label, l.snapshot_date, f.snapshot_date AS feature_date, f.Max_DPD FROM lab l JOIN fs f
+          ON f.Customer_ID = l.Customer_ID AND f.snapshot_date = CAST(l.snapshot_date - INTERVAL 6 MONTH AS DATE)),
+same AS (SELECT l.label, l.snapshot_date, f.snapshot_date AS feature_date, f.Max_DPD FROM lab l JOIN fs f
+          ON f.Customer_ID = l.Customer_ID AND f.snapshot_date = l.snapshot_date)
+SELECT 'point_in_time' AS "check", count(*) AS rows,
+       count(*) FILTER (WHERE feature_date >= snapshot_date) AS leaking_rows,
+       count(*) FILTER (WHERE Max_DPD >= 30 AND label = 1) AS max_dpd_at_label FROM pit
+UNION ALL
+SELECT 'same_month', count(*), count(*) FILTER (WHERE feature_date >= snapshot_date),
+       count(*) FILTER (WHERE Max_DPD >= 30 AND label = 1) FROM same"""
+
+# Profiles -----------------------------------------------------------------------------------
+
+_SIGNAL_LIST = ", ".join(f"fe_{i}" for i in range(1, 21))
+
+CLICKSTREAM_SIGNAL_STATS_SQL = f"""
+WITH c AS (SELECT * FROM feature_clickstream WHERE {RANGE}),
+u AS (SELECT * FROM c UNPIVOT INCLUDE NULLS (v FOR signal IN ({_SIGNAL_LIST})))
+SELECT snapshot_date, signal, count(v) AS n, count(*) - count(v) AS nulls, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev, min(v) AS min, max(v) AS max
+FROM u GROUP BY snapshot_date, signal"""
+
+CLICKSTREAM_OUTLIER_ROWS_SQL = f"""
+WITH c AS (SELECT * FROM feature_clickstream WHERE {RANGE}),
+u AS (SELECT * FROM c UNPIVOT INCLUDE NULLS (v FOR signal IN ({_SIGNAL_LIST}))),
+s AS (SELECT snapshot_date, signal, avg(v) AS mu, stddev_pop(v) AS sd FROM u GROUP BY 1, 2)
+SELECT u.Customer_ID, u.snapshot_date, u.signal, u.v AS value, (u.v - s.mu) / s.sd AS z
+FROM u JOIN s ON s.snapshot_date = u.snapshot_date AND s.signal = u.signal
+WHERE u.v IS NOT NULL AND s.sd > 0 AND abs(u.v - s.mu) > 4 * s.sd"""
+
+_RATIO_MEASURES = ["Annual_Income_Clean", "debt_to_income_ratio", "savings_rate", "credit_card_intensity",
+                   "Credit_History_Age_Months"]
+
+FINANCIAL_RATIO_STATS_BY_MONTH_SQL = f"WITH {silver_financials_cte()}\n" + "\nUNION ALL\n".join(
+    f"""SELECT snapshot_date, '{m}' AS measure, count({m}) AS n, count(*) - count({m}) AS nulls,
+       avg(CAST({m} AS DOUBLE)) AS mean, min(CAST({m} AS DOUBLE)) AS min, max(CAST({m} AS DOUBLE)) AS max
+FROM silver_fin GROUP BY snapshot_date"""
+    for m in _RATIO_MEASURES
+)
+
+PAYMENT_BEHAVIOUR_MIX_SQL = f"""WITH {silver_financials_cte()},
+c AS (SELECT snapshot_date, Payment_Behaviour_Category, count(*) AS rows, count(DISTINCT Customer_ID) AS customers,
+             count(*) FILTER (WHERE NOT coalesce(Payment_Behaviour LIKE '%Low_spent%'
+                                                 OR Payment_Behaviour LIKE '%High_spent%', false)) AS from_junk
+      FROM silver_fin GROUP BY 1, 2)
+SELECT snapshot_date, Payment_Behaviour_Category, rows, customers, from_junk,
+       rows / sum(rows) OVER (PARTITION BY snapshot_date) AS share
+FROM c"""
+
+OCCUPATION_UNMAPPED_VALUES_SQL = rf"""WITH {silver_attributes_cte()},
+o AS (SELECT Occupation, count(*) AS rows, count(DISTINCT Customer_ID) AS customers
+      FROM silver_attr WHERE Occupation_Category = 'Other' GROUP BY Occupation),
+t AS (SELECT unnest(['Doctor', 'Engineer', 'Lawyer', 'Scientist', 'Teacher', 'Executive', 'Manager', 'Architect',
+                     'Developer', 'Business', 'Entrepreneur', 'Mechanic', 'Technician']) AS title)
+SELECT o.Occupation, o.rows, o.customers, t.title AS near_title
+FROM o LEFT JOIN t ON lower(regexp_replace(o.Occupation, '^\s+|\s+$', '', 'g')) = lower(t.title)"""
+
+CUSTOMER_FEED_COVERAGE_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT Customer_ID, snapshot_date, 'loans' AS feed FROM lms_loan_daily WHERE {RANGE}
+  UNION SELECT DISTINCT Customer_ID, snapshot_date, 'attributes' FROM features_attributes WHERE {RANGE}
+  UNION SELECT DISTINCT Customer_ID, snapshot_date, 'financials' FROM features_financials WHERE {RANGE}
+  UNION SELECT DISTINCT Customer_ID, snapshot_date, 'clickstream' FROM feature_clickstream WHERE {RANGE}
+),
+g AS (SELECT Customer_ID, snapshot_date, bool_or(feed = 'loans') AS in_loans,
+             bool_or(feed = 'attributes') AS in_attributes, bool_or(feed = 'financials') AS in_financials,
+             bool_or(feed = 'clickstream') AS in_clickstream
+      FROM k WHERE Customer_ID IS NOT NULL GROUP BY 1, 2)
+SELECT *, in_loans AND in_attributes AND in_financials AND in_clickstream AS complete FROM g"""
+
+FEED_JOIN_LOSS_SQL = f"""WITH {silver_loans_cte()}, {silver_financials_cte()}, {silver_attributes_cte()},
+{silver_clickstream_cte()},
+rollup AS ({ROLLUP_SELECT.format(source='silver')}),
+months AS (SELECT CAST(m AS DATE) AS snapshot_date
+           FROM range(DATE '2023-01-01', DATE '2024-12-02', INTERVAL 1 MONTH) t(m)),
+j1 AS (SELECT c.Customer_ID, c.snapshot_date FROM silver_click c
+       JOIN silver_attr a ON a.Customer_ID = c.Customer_ID AND a.snapshot_date = c.snapshot_date),
+j2 AS (SELECT j1.* FROM j1 JOIN silver_fin f ON f.Customer_ID = j1.Customer_ID AND f.snapshot_date = j1.snapshot_date),
+j3 AS (SELECT j2.* FROM j2 JOIN rollup r ON r.Customer_ID = j2.Customer_ID AND r.snapshot_date = j2.snapshot_date)
+SELECT m.snapshot_date,
+  (SELECT count(*) FROM silver_click x WHERE x.snapshot_date = m.snapshot_date) AS clickstream_rows,
+  (SELECT count(*) FROM silver_attr x WHERE x.snapshot_date = m.snapshot_date) AS attributes_rows,
+  (SELECT count(*) FROM silver_fin x WHERE x.snapshot_date = m.snapshot_date) AS financials_rows,
+  (SELECT count(*) FROM rollup x WHERE x.snapshot_date = m.snapshot_date) AS rollup_rows,
+  (SELECT count(*) FROM j1 x WHERE x.snapshot_date = m.snapshot_date) AS after_attributes,
+  (SELECT count(*) FROM j2 x WHERE x.snapshot_date = m.snapshot_date) AS after_financials,
+  (SELECT count(*) FROM j3 x WHERE x.snapshot_date = m.snapshot_date) AS after_rollup
+FROM months m"""
+
+# Customer histories ---------------------------------------------------------------------------
+
+OCCUPATION_HISTORY_SQL = f"""
+WITH m AS (SELECT Customer_ID, snapshot_date, max(Occupation) AS Occupation FROM features_attributes
+           WHERE {ALL_MONTHS} AND Customer_ID IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, CASE WHEN lag(Occupation) OVER w IS NOT DISTINCT FROM Occupation
+                      AND row_number() OVER w > 1 THEN 0 ELSE 1 END AS starts
+      FROM m WINDOW w AS (PARTITION BY Customer_ID ORDER BY snapshot_date)),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY Customer_ID ORDER BY snapshot_date) AS version FROM c),
+g AS (SELECT Customer_ID, version, any_value(Occupation) AS Occupation, min(snapshot_date) AS valid_from,
+             count(*) AS months FROM v GROUP BY 1, 2)
+SELECT Customer_ID, Occupation, valid_from,
+       lead(valid_from) OVER (PARTITION BY Customer_ID ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY Customer_ID ORDER BY valid_from) IS NULL AS is_current, months
+FROM g"""
+
+FINANCIALS_MONTH_OVER_MONTH_SQL = f"""WITH {silver_financials_cte(ALL_MONTHS)},
+d AS (SELECT DISTINCT * FROM silver_fin),
+u AS (SELECT Customer_ID, snapshot_date, any_value(Annual_Income_Clean) AS inc,
+             any_value(Monthly_Inhand_Salary) AS sal, any_value(debt_to_income_ratio) AS dti
+      FROM d WHERE Customer_ID IS NOT NULL GROUP BY 1, 2 HAVING count(*) = 1)
+SELECT a.Customer_ID, a.snapshot_date, CAST(a.inc AS DOUBLE) - CAST(b.inc AS DOUBLE) AS income_change,
+       a.sal - b.sal AS salary_change, a.dti - b.dti AS dti_change
+FROM u a JOIN u b ON a.Customer_ID = b.Customer_ID
+  AND b.snapshot_date = CAST(a.snapshot_date - INTERVAL 1 MONTH AS DATE)
+WHERE a.snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'"""
+
+CUSTOMER_LOAN_COUNT_MISMATCH_SQL = f"""WITH {silver_loans_cte()}, {silver_financials_cte()},
+l AS (SELECT Customer_ID, snapshot_date, count(DISTINCT loan_id) AS ledger_loans FROM silver GROUP BY 1, 2)
+SELECT f.Customer_ID, f.snapshot_date, f.Num_of_Loan_Clean AS reported,
+       coalesce(l.ledger_loans, 0) AS ledger_loans,
+       CAST(f.Num_of_Loan_Clean - coalesce(l.ledger_loans, 0) AS BIGINT) AS difference
+FROM silver_fin f LEFT JOIN l ON l.Customer_ID = f.Customer_ID AND l.snapshot_date = f.snapshot_date
+WHERE f.Num_of_Loan_Clean IS NULL OR f.Num_of_Loan_Clean <> coalesce(l.ledger_loans, 0)"""
+
+
 # Job name -> SQL stating its result.
 ORACLES: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
@@ -257,4 +614,36 @@ ORACLES: dict[str, str] = {
     "backfill": BACKFILL_SQL,
     "label_store_readback": LABEL_STORE_READBACK_SQL,
     "feature_store_readback": FEATURE_STORE_READBACK_SQL,
+    "ledger_dedup_latest": LEDGER_DEDUP_LATEST_SQL,
+    "duplicate_ledger_rows": DUPLICATE_LEDGER_ROWS_SQL,
+    "ledger_gap_detection": LEDGER_GAP_DETECTION_SQL,
+    "ledger_quarantine": LEDGER_QUARANTINE_SQL,
+    "off_cycle_snapshot_rows": OFF_CYCLE_SNAPSHOT_ROWS_SQL,
+    "customer_key_mismatch": CUSTOMER_KEY_MISMATCH_SQL,
+    "loan_current_state": LOAN_CURRENT_STATE_SQL,
+    "first_default_month": FIRST_DEFAULT_MONTH_SQL,
+    "cure_events": CURE_EVENTS_SQL,
+    "dpd_bucket_distribution": DPD_BUCKET_DISTRIBUTION_SQL,
+    "roll_rate_matrix": ROLL_RATE_MATRIX_SQL,
+    "vintage_default_curve": VINTAGE_DEFAULT_CURVE_SQL,
+    "portfolio_balance_by_month": PORTFOLIO_BALANCE_BY_MONTH_SQL,
+    "top_exposure_customers": TOP_EXPOSURE_CUSTOMERS_SQL,
+    "exposure_concentration": EXPOSURE_CONCENTRATION_SQL,
+    "customer_rolling_delinquency": CUSTOMER_ROLLING_DELINQUENCY_SQL,
+    "label_rule_grid": LABEL_RULE_GRID_SQL,
+    "ever_delinquent_label": EVER_DELINQUENT_LABEL_SQL,
+    "label_rate_by_month": LABEL_RATE_BY_MONTH_SQL,
+    "occupation_age_default_rate": OCCUPATION_AGE_DEFAULT_RATE_SQL,
+    "training_set_point_in_time": TRAINING_SET_POINT_IN_TIME_SQL,
+    "label_store_feature_leakage_check": LABEL_STORE_FEATURE_LEAKAGE_CHECK_SQL,
+    "clickstream_signal_stats": CLICKSTREAM_SIGNAL_STATS_SQL,
+    "clickstream_outlier_rows": CLICKSTREAM_OUTLIER_ROWS_SQL,
+    "financial_ratio_stats_by_month": FINANCIAL_RATIO_STATS_BY_MONTH_SQL,
+    "payment_behaviour_mix": PAYMENT_BEHAVIOUR_MIX_SQL,
+    "occupation_unmapped_values": OCCUPATION_UNMAPPED_VALUES_SQL,
+    "customer_feed_coverage": CUSTOMER_FEED_COVERAGE_SQL,
+    "feed_join_loss": FEED_JOIN_LOSS_SQL,
+    "occupation_history": OCCUPATION_HISTORY_SQL,
+    "financials_month_over_month": FINANCIALS_MONTH_OVER_MONTH_SQL,
+    "customer_loan_count_mismatch": CUSTOMER_LOAN_COUNT_MISMATCH_SQL,
 }
