@@ -7,6 +7,8 @@ month and column, so rows are never multiplied by the number of columns.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -282,3 +284,103 @@ def approx_quantiles(df: DataFrame, value: str, probabilities: list[float], accu
     )
     entries = [F.struct(F.lit(float(q)).alias("q"), F.col("values")[i].alias("value")) for i, q in enumerate(probabilities)]
     return agg.select("snapshot_date", F.inline(F.array(*entries)), "n")
+
+
+def numeric_columns(df: DataFrame, exclude: set[str] = frozenset()) -> list[str]:
+    """Integer and floating columns of `df`, in byte order of their names."""
+    kinds = ("tinyint", "smallint", "int", "bigint", "float", "double")
+    return sorted(
+        (f.name for f in df.schema.fields if f.dataType.simpleString() in kinds and f.name not in exclude),
+        key=lambda n: n.encode("utf-8"),
+    )
+
+
+def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every unordered pair of `columns` over the rows where both are non-null.
+
+    One pass over the data: each task turns its rows into a matrix and adds up,
+    for every pair at once, the pairwise-complete count, sums, sums of squares
+    and cross products (a few matrix products in numpy), plus each column's
+    range over the rows where the other is present. Values are centred on the
+    column means first (one small aggregate), which keeps the sums well
+    conditioned. Partial sums, one row per pair and task, are added by pair.
+    The correlation is NULL with fewer than two rows or when either column is
+    constant over them.
+    """
+    names = sorted(columns, key=lambda n: n.encode("utf-8"))
+    k = len(names)
+    values = df.select([F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(names)])
+    means = values.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(k)]).first()
+    shift = np.array([means[i] if means[i] is not None else 0.0 for i in range(k)])
+    upper_a, upper_b = np.triu_indices(k, 1)
+
+    def partial_sums(batches):
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            v = pdf.to_numpy(dtype="float64") - shift
+            present = ~np.isnan(v)
+            z = np.where(present, v, 0.0)
+            m = present.astype("float64")
+            lo = np.full((k, k), np.inf)
+            hi = np.full((k, k), -np.inf)
+            for b in range(k):
+                rows = v[present[:, b]]
+                if len(rows):
+                    lo[:, b] = np.fmin.reduce(rows, axis=0, initial=np.inf)
+                    hi[:, b] = np.fmax.reduce(rows, axis=0, initial=-np.inf)
+            part = [m.T @ m, z.T @ m, (z * z).T @ m, z.T @ z, lo, hi]
+            if acc is None:
+                acc = part
+            else:
+                acc = [x + y for x, y in zip(acc[:4], part[:4])] + [np.fmin(acc[4], lo), np.fmax(acc[5], hi)]
+        if acc is None:
+            return
+        n, s_xm, s_xxm, s_xy, lo, hi = acc
+        a, b = upper_a, upper_b
+        yield pd.DataFrame(
+            {
+                "a": a.astype("int32"),
+                "b": b.astype("int32"),
+                "n": n[a, b],
+                "sa": s_xm[a, b],
+                "sb": s_xm[b, a],
+                "saa": s_xxm[a, b],
+                "sbb": s_xxm[b, a],
+                "sab": s_xy[a, b],
+                "lo_a": lo[a, b],
+                "hi_a": hi[a, b],
+                "lo_b": lo[b, a],
+                "hi_b": hi[b, a],
+            }
+        )
+
+    schema = (
+        "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double, "
+        "lo_a double, hi_a double, lo_b double, hi_b double"
+    )
+    sums = (
+        values.mapInPandas(partial_sums, schema)
+        .groupBy("a", "b")
+        .agg(
+            *[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]],
+            F.min("lo_a").alias("lo_a"),
+            F.max("hi_a").alias("hi_a"),
+            F.min("lo_b").alias("lo_b"),
+            F.max("hi_b").alias("hi_b"),
+        )
+    )
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
+    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    varies = (F.col("hi_a") > F.col("lo_a")) & (F.col("hi_b") > F.col("lo_b")) & (var_a > 0) & (var_b > 0)
+    corr = F.least(F.greatest(cov / F.sqrt(var_a * var_b), F.lit(-1.0)), F.lit(1.0))
+    name = F.array(*[F.lit(c) for c in names])
+    return sums.select(
+        name[F.col("a")].alias("feature_a"),
+        name[F.col("b")].alias("feature_b"),
+        n.cast("bigint").alias("n"),
+        F.when((n >= 2) & varies, corr).alias("corr"),
+    )

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from creditmart.operators import history, labels, layers, ledger, portfolio, profiles, quantiles
+from creditmart.operators import history, labels, layers, ledger, models, portfolio, profiles, quantiles
 from creditmart.operators import months as month_ops
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, months_in_range
 from creditmart.plans import audit, pipeline
@@ -543,3 +543,127 @@ def rerun_month(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = _run(spark, source_dir, "rerun_month")
     pipeline.backfill(ctx)
     return pipeline.rerun_month(ctx, dt.date(2024, 3, 1))
+
+
+def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric feature-store columns over the default range."""
+    features = feature_store_frame(spark, source_dir)
+    columns = profiles.numeric_columns(features, {"snapshot_date", "feature_creation_timestamp"})
+    return profiles.correlation_matrix(features, columns)
+
+
+# Default model ------------------------------------------------------------------------------
+
+TRAIN_THROUGH = dt.date(2024, 6, 1)
+
+
+def written_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The point-in-time training table, written once to the shared folder so fitting and scoring
+    read a stored table instead of recomputing the feature store."""
+    root = fresh_dir(spark, "training_set")
+    training_set_frame(spark, source_dir).write.mode("overwrite").partitionBy("snapshot_date").parquet(root)
+    return spark.read.schema(TRAINING_SCHEMA).parquet(root).select(*TRAINING_SCHEMA.fieldNames())
+
+
+def _split(training: DataFrame, through: dt.date = TRAIN_THROUGH) -> tuple[DataFrame, DataFrame]:
+    earlier = training.where(F.col("snapshot_date") <= F.lit(through))
+    later = training.where(F.col("snapshot_date") > F.lit(through))
+    return earlier, later
+
+
+def _train_and_store(spark: SparkSession, source_dir: str):
+    training = written_training_set(spark, source_dir)
+    earlier, later = _split(training)
+    features = labels.POINT_IN_TIME_FEATURES
+    model_dir = fresh_dir(spark, "default_model")
+    models.save_model(models.fit_default_model(earlier, features), model_dir, features, TRAIN_THROUGH)
+    return model_dir, earlier, later
+
+
+MODEL_REPORT_SCHEMA = (
+    "term string, coefficient double, fill_value double, train_rows bigint, train_positives bigint, train_auc double"
+)
+
+
+def default_model_train(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fits the default model on label months through June 2024, stores it, and reports its terms.
+
+    One row per term (intercept and the nine features): coefficient on the
+    standardised feature, the training mean that replaces a missing value, and
+    the training rows, positives and ROC area of the stored model.
+    """
+    model_dir, earlier, _ = _train_and_store(spark, source_dir)
+    model, features = models.load_model(spark, model_dir)
+    fit = models.roc_auc(models.score(model, earlier, features, ["label"])).first()
+    terms = spark.createDataFrame(models.model_summary(model, features), "term string, coefficient double, fill_value double")
+    return terms.select(
+        "*",
+        F.lit(fit["positives"] + fit["negatives"]).cast("bigint").alias("train_rows"),
+        F.lit(fit["positives"]).cast("bigint").alias("train_positives"),
+        F.lit(fit["auc"]).cast("double").alias("train_auc"),
+    )
+
+
+SCORES_SCHEMA = StructType(
+    [
+        StructField("loan_id", StringType()),
+        StructField("Customer_ID", StringType()),
+        StructField("snapshot_date", DateType()),
+        StructField("label", IntegerType()),
+        StructField("score", DoubleType()),
+    ]
+)
+
+
+def scored_held_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out labels (after June 2024) scored by the stored model, written by label month and read back."""
+    model_dir, _, later = _train_and_store(spark, source_dir)
+    model, features = models.load_model(spark, model_dir)
+    scores = models.score(model, later, features, ["loan_id", "Customer_ID", "snapshot_date", "label"])
+    root = fresh_dir(spark, "default_scores")
+    scores.write.mode("overwrite").partitionBy("snapshot_date").parquet(root)
+    return spark.read.schema(SCORES_SCHEMA).parquet(root).select(*SCORES_SCHEMA.fieldNames())
+
+
+def default_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Default probability of every held-out six-month label, from a model trained on earlier months."""
+    return scored_held_out(spark, source_dir)
+
+
+def score_calibration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted versus observed default rate per score decile over the held-out months."""
+    return models.calibration_by_decile(scored_held_out(spark, source_dir))
+
+
+SEGMENT_FEATURES = [
+    "positive_behavior_score",
+    "negative_behavior_score",
+    "total_engagement_score",
+    "behavioral_variance",
+    "Annual_Income_Clean",
+    "debt_to_income_ratio",
+    "Credit_Utilization_Ratio",
+    "credit_card_intensity",
+]
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Behavioural segment of each customer month, from clickstream and financial features.
+
+    Repeated rows of a customer month are averaged first; one k-means model is
+    fitted over all months of the range so a segment means the same thing in
+    every month, then each customer month is assigned to its nearest segment.
+    """
+    key = ["Customer_ID", "snapshot_date"]
+    clicks = silver_clickstream_frame(spark, source_dir).groupBy(*key).agg(
+        *[F.avg(c).alias(c) for c in SEGMENT_FEATURES[:4]]
+    )
+    fin = silver_financials_frame(spark, source_dir).groupBy(*key).agg(
+        *[F.avg(c).alias(c) for c in SEGMENT_FEATURES[4:]]
+    )
+    rows = clicks.join(fin, key)
+    root = fresh_dir(spark, "segment_input")
+    rows.write.mode("overwrite").parquet(root)
+    stored = spark.read.parquet(root)
+    model = models.fit_segments(stored, SEGMENT_FEATURES, k=k)
+    return models.assign_segments(model, stored, SEGMENT_FEATURES, key + SEGMENT_FEATURES)

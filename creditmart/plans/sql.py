@@ -597,6 +597,34 @@ FROM silver_fin f LEFT JOIN l ON l.Customer_ID = f.Customer_ID AND l.snapshot_da
 WHERE f.Num_of_Loan_Clean IS NULL OR f.Num_of_Loan_Clean <> coalesce(l.ledger_loans, 0)"""
 
 
+# Numeric columns of the feature store: signals, scores, demographics, financials and loan rollup.
+_FEATURE_NUMERIC = (
+    [f"fe_{i}" for i in range(1, 21)]
+    + ["positive_behavior_score", "negative_behavior_score", "total_engagement_score", "Age", "Age_Risk_Score",
+       "Annual_Income_Clean", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card", "Interest_Rate",
+       "Credit_Utilization_Ratio", "Credit_History_Age_Months", "debt_to_income_ratio", "savings_rate",
+       "credit_card_intensity", "Total_Loan_Amount", "Current_Outstanding_Balance", "Active_Loans_Count", "Avg_DPD",
+       "Max_DPD", "Total_Overdue_Amount", "Max_Overdue_Amount", "Overdue_Rate", "Avg_Payment_Ratio",
+       "Avg_Overdue_Severity"]
+)
+
+FEATURE_CORRELATION_MATRIX_SQL = """
+WITH fs AS (SELECT row_number() OVER () AS rid, * FROM ({feature_store})),
+long AS (SELECT rid, feature, v
+         FROM (SELECT rid, {typed} FROM fs)
+         UNPIVOT INCLUDE NULLS (v FOR feature IN ({numeric}))),
+pairs AS (SELECT a.feature AS feature_a, b.feature AS feature_b, a.v AS x, b.v AS y
+          FROM long a JOIN long b ON a.rid = b.rid AND a.feature < b.feature)
+SELECT feature_a, feature_b, count(x * y) AS n,
+       CASE WHEN count(x * y) >= 2 AND var_pop(x) FILTER (WHERE y IS NOT NULL) > 0
+                 AND var_pop(y) FILTER (WHERE x IS NOT NULL) > 0 THEN corr(y, x) END AS corr
+FROM pairs GROUP BY feature_a, feature_b""".format(
+    feature_store=FEATURE_STORE_SQL,
+    typed=", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _FEATURE_NUMERIC),
+    numeric=", ".join(_FEATURE_NUMERIC),
+)
+
+
 # Job name -> SQL stating its result.
 ORACLES: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
@@ -646,4 +674,5 @@ ORACLES: dict[str, str] = {
     "occupation_history": OCCUPATION_HISTORY_SQL,
     "financials_month_over_month": FINANCIALS_MONTH_OVER_MONTH_SQL,
     "customer_loan_count_mismatch": CUSTOMER_LOAN_COUNT_MISMATCH_SQL,
+    "feature_correlation_matrix": FEATURE_CORRELATION_MATRIX_SQL,
 }
