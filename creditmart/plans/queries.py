@@ -28,7 +28,8 @@ from creditmart.operators.months import DEFAULT_END, DEFAULT_START, months_in_ra
 from creditmart.plans import audit, pipeline
 from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
 from creditmart.sources.feeds import compare_schema, feed_path, read_feed
-from creditmart.sources.lake import fresh_dir
+from creditmart.sources import csv_feed
+from creditmart.sources.lake import Lake, fresh_dir
 
 
 def _run(spark: SparkSession, source_dir: str, name: str, **kwargs) -> pipeline.RunContext:
@@ -170,11 +171,22 @@ def feature_store_frame(
     created_at: dt.datetime = pipeline.DEFAULT_CREATED_AT,
 ) -> DataFrame:
     """The feature store for the range, computed in one plan without writing."""
+    raw = {feed: read_feed(spark, source_dir, feed) for feed in FEEDS}
+    return feature_store_from(raw, start, end, created_at)
+
+
+def feature_store_from(
+    raw: dict[str, DataFrame],
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+    created_at: dt.datetime = pipeline.DEFAULT_CREATED_AT,
+) -> DataFrame:
+    """The feature store for the range from raw feeds given as DataFrames (feed name -> rows)."""
     return layers.feature_store(
-        silver_clickstream_frame(spark, source_dir, start, end),
-        silver_attributes_frame(spark, source_dir, start, end),
-        silver_financials_frame(spark, source_dir, start, end),
-        layers.customer_loan_rollup(silver_loans_frame(spark, source_dir, start, end)),
+        layers.silver_clickstream(_slice(raw["clickstream"], start, end)),
+        layers.silver_attributes(_slice(raw["attributes"], start, end)),
+        layers.silver_financials(_slice(raw["financials"], start, end)),
+        layers.customer_loan_rollup(layers.silver_loans(_slice(raw["loans"], start, end))),
         created_at,
     )
 
@@ -521,6 +533,23 @@ def customer_loan_count_mismatch(spark: SparkSession, source_dir: str) -> DataFr
 # Operations ---------------------------------------------------------------------------
 
 
+def ingest_csv_delivery(
+    spark: SparkSession, path: str, feed: str, lake_root: str, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """Lands a feed delivered as headered CSV text as its bronze table, and reads the months back.
+
+    Columns are bound by header name and cast to the declared types with no
+    inference pass; a delivery missing a declared column is rejected before
+    anything is written.
+    """
+    rows = csv_feed.read_csv_feed(spark, path, feed)
+    table = f"bronze_{feed}"
+    months = months_in_range(start, end)
+    lake = Lake(spark, lake_root)
+    lake.write_months(table, _slice(rows, start, end), months, pipeline.TABLES[table].schema)
+    return lake.read(table, pipeline.TABLES[table].schema)
+
+
 def feed_schema_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw feed's columns against its declared schema."""
     rows = []

@@ -30,7 +30,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def cast_by_name(feed: str, text: DataFrame) -> DataFrame:
     """Binds text columns to the declared schema by header name and casts them.
 
-    A value that does not parse as its declared type becomes NULL.
+    A value that does not parse as its declared type, or an empty field, becomes NULL.
     """
     _, declared = FEEDS[feed]
     missing = [f.name for f in declared.fields if f.name not in text.columns]
@@ -41,7 +41,8 @@ def cast_by_name(feed: str, text: DataFrame) -> DataFrame:
         c = F.col(f"`{field.name}`")
         kind = field.dataType.simpleString()
         if kind == "string":
-            out.append(c.alias(field.name))
+            # An empty field is a missing value, whether or not it was quoted.
+            out.append(F.when(c != "", c).alias(field.name))
         else:
             out.append(c.try_cast(field.dataType).alias(field.name))
     return text.select(out)

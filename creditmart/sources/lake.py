@@ -55,6 +55,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/creditmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with a known schema, or an empty frame of that schema if nothing was written yet.
+
+    A read with a given schema only finds out that the folder is missing when it
+    runs, so the folder is listed first (a footer read, no data).
+    """
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return spark.read.schema(schema).parquet(path).select([F.col(f.name) for f in schema.fields])
+
+
 def without_partition(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != PARTITION])
 
@@ -110,13 +125,7 @@ class Lake:
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """Every month of a table, with the partition column restored; empty if never written."""
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
-        return df.select([F.col(f.name) for f in schema.fields])
+        return read_or_empty(self.spark, self.path(table), schema)
 
     def read_months(self, table: str, schema: T.StructType, start: dt.date, end: dt.date) -> DataFrame:
         """Months `start`..`end` of a table; the date filter prunes partitions."""

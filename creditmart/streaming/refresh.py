@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmart import schemas
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, month_range_slice
 from creditmart.plans import pipeline
-from creditmart.sources.lake import Lake
+from creditmart.sources.lake import Lake, read_or_empty
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -93,15 +92,7 @@ def land_feed(
 def landed_feed(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
     """Every landed row of a feed (all micro-batches), with its declared columns; empty before any landing."""
     schema = schemas.FEEDS[feed][1]
-    try:
-        df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(
-            f"{landing_root}/{feed}"
-        )
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.select(*schema.fieldNames())
+    return read_or_empty(spark, f"{landing_root}/{feed}", schema)
 
 
 def refresh_feature_store(
