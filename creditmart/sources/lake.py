@@ -13,6 +13,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -114,8 +115,14 @@ class Lake:
             .partitionBy(PARTITION)
             .parquet(self.path(table))
         )
-        observed = observation.get
-        counts = {m: int(observed.get(m.isoformat(), 0) or 0) for m in months}
+        try:
+            observed = observation.get
+            counts = {m: int(observed.get(m.isoformat(), 0) or 0) for m in months}
+        except Py4JJavaError:
+            # An input the optimizer proves empty is written without running the
+            # observed plan, leaving no metrics; count the months directly instead.
+            found = {r[PARTITION]: int(r["n"]) for r in ordered.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()}
+            counts = {m: found.get(m, 0) for m in months}
         empty = self.spark.createDataFrame([], without_partition(schema))
         for month, rows in counts.items():
             if rows == 0:

@@ -1,29 +1,14 @@
-"""The core jobs agree with independently written SQL on the odd-rows tables."""
+"""Every job that has a SQL statement of its result agrees with it on the odd-rows tables."""
 
 import pytest
 
 from creditmart.plans import queries, sql
+from tests.compare import assert_same_rows
 
-CASES = [
-    ("bronze_loans", sql.BRONZE_LOANS_SQL),
-    ("bronze_attributes", sql.BRONZE_ATTRIBUTES_SQL),
-    ("bronze_financials", sql.BRONZE_FINANCIALS_SQL),
-    ("bronze_clickstream", sql.BRONZE_CLICKSTREAM_SQL),
-    ("silver_loans", sql.SILVER_LOANS_SQL),
-    ("silver_financials", sql.SILVER_FINANCIALS_SQL),
-    ("silver_attributes", sql.SILVER_ATTRIBUTES_SQL),
-    ("silver_clickstream", sql.SILVER_CLICKSTREAM_SQL),
-    ("label_store", sql.LABEL_STORE_SQL),
-    ("customer_loan_rollup", sql.CUSTOMER_LOAN_ROLLUP_SQL),
-    ("feature_store", sql.FEATURE_STORE_SQL),
-    ("month_range_slice", sql.MONTH_RANGE_SLICE_SQL),
-    ("backfill", sql.BACKFILL_SQL),
-]
+CASES = sorted(sql.ORACLES.items())
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, odd_dir, odd_duck, name, statement):
-    from tests.compare import assert_same_rows
-
     result = getattr(queries, name)(spark, odd_dir)
     assert_same_rows(result, odd_duck.execute(statement).df())
