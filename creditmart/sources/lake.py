@@ -4,7 +4,7 @@ Each table lives under `<root>/<table>/snapshot_date=YYYY-MM-DD/`. A write
 replaces exactly the months of the requested range: months that have rows are
 swapped in by dynamic partition overwrite, months of the range that are now
 empty are overwritten with an empty file, and months outside the range are
-never touched. Row counts per month are taken during the write itself.
+never touched. Row counts per month are read back from the write's own files.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ import datetime as dt
 import tempfile
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION = "snapshot_date"
+# Hidden column naming the write that produced a row; readers never select it.
+WRITTEN_BY = "_written_by"
 MANIFEST = "_manifest"
 
 MANIFEST_SCHEMA = T.StructType(
@@ -96,33 +97,27 @@ class Lake:
     ) -> dict[dt.date, int]:
         """Replaces `months` of `table` with the rows of `df` and returns rows per month.
 
-        `df` must hold only rows of those months. Rows per month are counted by an
-        observation on the write, so the data is scanned once.
+        `df` must hold only rows of those months; it is evaluated once. Rows per
+        month are then counted from the write-token column of the written files
+        (one constant, dictionary-encoded column), and months of the range the
+        write did not reach are cleared.
         """
         ordered = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if not months:
             return {}
-        observation = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
-        counters = [
-            F.count_if(F.col(PARTITION) == F.lit(m)).alias(m.isoformat()) for m in months
-        ]
-        counted = ordered.observe(observation, *counters)
+        # Every row carries the token of the write that made it, so the months this
+        # write replaced, and their rows, can be told apart from months it left alone.
+        token = uuid.uuid4().hex
+        stamped = ordered.withColumn(WRITTEN_BY, F.lit(token))
         if self.rebalance:
-            counted = counted.hint("rebalance", PARTITION)
+            stamped = stamped.hint("rebalance", PARTITION)
         (
-            counted.write.mode("overwrite")
+            stamped.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.path(table))
         )
-        try:
-            observed = observation.get
-            counts = {m: int(observed.get(m.isoformat(), 0) or 0) for m in months}
-        except Py4JJavaError:
-            # An input the optimizer proves empty is written without running the
-            # observed plan, leaving no metrics; count the months directly instead.
-            found = {r[PARTITION]: int(r["n"]) for r in ordered.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()}
-            counts = {m: found.get(m, 0) for m in months}
+        counts = self._rows_written(table, months, token)
         empty = self.spark.createDataFrame([], without_partition(schema))
         for month, rows in counts.items():
             if rows == 0:
@@ -130,6 +125,20 @@ class Lake:
         self.record(table, counts, run_id)
         return counts
 
+    def _rows_written(self, table: str, months: list[dt.date], token: str) -> dict[dt.date, int]:
+        stamps = T.StructType([T.StructField(WRITTEN_BY, T.StringType()), T.StructField(PARTITION, T.DateType())])
+        found = (
+            self.spark.read.schema(stamps)
+            .parquet(self.path(table))
+            .where(F.col(PARTITION).isin(months) & (F.col(WRITTEN_BY) == token))
+            .groupBy(PARTITION)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        # At most one row per month of the range.
+        by_month = {r[PARTITION]: int(r["n"]) for r in found}
+        return {m: by_month.get(m, 0) for m in months}
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """Every month of a table, with the partition column restored; empty if never written."""
         return read_or_empty(self.spark, self.path(table), schema)
