@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditmart.functions import financials as fin
 from creditmart.functions.attributes import near_title
-from creditmart.functions.casts import INTEGER_TEXT
+from creditmart.functions.casts import lenient_int
 from creditmart.schemas import SIGNALS
 
 
@@ -122,8 +122,7 @@ def _dirty_flags(name: str) -> tuple[Column, Column]:
         unusable = c.isNotNull() & fin.annual_income_clean(c).isNull()
         return repaired, unusable
     if name == "Num_of_Loan":
-        parses = F.trim(c).rlike(INTEGER_TEXT) & fin.num_of_loan_clean(c).isNotNull()
-        repaired = c.endswith("_") & ~F.trim(c).rlike(INTEGER_TEXT) & parses
+        repaired = c.endswith("_") & lenient_int(c).isNull() & fin.num_of_loan_clean(c).isNotNull()
         unusable = c.isNotNull() & fin.num_of_loan_clean(c).isNull()
         return repaired, unusable
     if name == "Credit_History_Age":

@@ -8,6 +8,8 @@ run them next to the Spark jobs and compare the results row for row.
 
 from __future__ import annotations
 
+from creditmart.schemas import FEATURE_STORE_COLUMNS
+
 RANGE = "snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(snapshot_date) = 1"
 ALL_MONTHS = "day(snapshot_date) = 1"
 INT_TEXT = r"'^([+-]?[0-9]+)([.][0-9]*)?$'"
@@ -625,6 +627,72 @@ FROM pairs GROUP BY feature_a, feature_b""".format(
 )
 
 
+_DIRTY = {
+    "Annual_Income": (
+        f"suffix(Annual_Income, '_') AND {_num('Annual_Income', 'FLOAT')} IS NULL "
+        f"AND {_num('inc', 'FLOAT')} IS NOT NULL",
+        "Annual_Income IS NOT NULL AND Annual_Income_Clean IS NULL",
+    ),
+    "Num_of_Loan": (
+        f"suffix(Num_of_Loan, '_') AND {_lint('Num_of_Loan')} IS NULL AND {_lint('nol')} IS NOT NULL",
+        "Num_of_Loan IS NOT NULL AND Num_of_Loan_Clean IS NULL",
+    ),
+    "Credit_History_Age": (
+        "false",
+        "Credit_History_Age IS NOT NULL AND NOT regexp_matches(Credit_History_Age, '([0-9]+) Years and ([0-9]+) Months')",
+    ),
+    "Amount_invested_monthly": (
+        "false",
+        f"Amount_invested_monthly IS NOT NULL AND {_num('Amount_invested_monthly', 'DOUBLE')} IS NULL",
+    ),
+    "Monthly_Inhand_Salary": ("false", "false"),
+    "Payment_Behaviour": (
+        "false",
+        "Payment_Behaviour IS NOT NULL AND NOT (Payment_Behaviour LIKE '%Low_spent%' "
+        "OR Payment_Behaviour LIKE '%High_spent%')",
+    ),
+}
+
+FINANCIAL_DIRTY_VALUE_PROFILE_SQL = (
+    f"WITH {silver_financials_cte()},\nd AS (SELECT f.*, "
+    f"{_num('inc', 'FLOAT')} AS Annual_Income_Clean, {_lint('nol')} AS Num_of_Loan_Clean FROM fin_repaired f)\n"
+) + "\nUNION ALL\n".join(
+    f"""SELECT snapshot_date, '{column}' AS "column", count(*) AS total, count(*) - count({column}) AS nulls,
+       count(*) FILTER (WHERE {repaired}) AS repaired, count(*) FILTER (WHERE {unusable}) AS unusable
+FROM d GROUP BY snapshot_date"""
+    for column, (repaired, unusable) in _DIRTY.items()
+)
+
+_NULL_PROFILE_COLUMNS = [
+    c for c in FEATURE_STORE_COLUMNS
+    if c not in ("Customer_ID", "snapshot_date", "feature_creation_timestamp", "feature_store_version")
+]
+
+FEATURE_NULL_PROFILE_SQL = f"WITH fs AS ({FEATURE_STORE_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT snapshot_date, '{c}' AS "column", count(*) AS rows, count(*) - count({c}) AS nulls,
+       (count(*) - count({c})) / count(*) AS null_share FROM fs GROUP BY snapshot_date"""
+    for c in _NULL_PROFILE_COLUMNS
+)
+
+ROW_COUNT_AUDIT_SQL = BACKFILL_SQL.replace(
+    "counts AS (",
+    """counts AS (
+  SELECT 'raw_loans' AS t, CAST(date_trunc('month', snapshot_date) AS DATE) AS snapshot_date FROM lms_loan_daily
+  UNION ALL SELECT 'raw_attributes', CAST(date_trunc('month', snapshot_date) AS DATE) FROM features_attributes
+  UNION ALL SELECT 'raw_financials', CAST(date_trunc('month', snapshot_date) AS DATE) FROM features_financials
+  UNION ALL SELECT 'raw_clickstream', CAST(date_trunc('month', snapshot_date) AS DATE) FROM feature_clickstream
+  UNION ALL SELECT 'customer_loan_rollup', snapshot_date FROM rollup
+  UNION ALL""",
+).replace(
+    "'label_store', 'feature_store']) AS t)",
+    "'label_store', 'feature_store', 'raw_loans', 'raw_attributes', 'raw_financials', 'raw_clickstream',\n"
+    "                          'customer_loan_rollup']) AS t)",
+).replace('SELECT tables.t AS "table", months.snapshot_date,', "SELECT tables.t AS stage, months.snapshot_date,")
+
+RERUN_MONTH_SQL = f"""SELECT "table", rows, rows AS rows_before FROM ({BACKFILL_SQL}) AS full_run
+WHERE snapshot_date = DATE '2024-03-01'"""
+
+
 # Job name -> SQL stating its result.
 ORACLES: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
@@ -675,4 +743,8 @@ ORACLES: dict[str, str] = {
     "financials_month_over_month": FINANCIALS_MONTH_OVER_MONTH_SQL,
     "customer_loan_count_mismatch": CUSTOMER_LOAN_COUNT_MISMATCH_SQL,
     "feature_correlation_matrix": FEATURE_CORRELATION_MATRIX_SQL,
+    "financial_dirty_value_profile": FINANCIAL_DIRTY_VALUE_PROFILE_SQL,
+    "feature_null_profile": FEATURE_NULL_PROFILE_SQL,
+    "row_count_audit": ROW_COUNT_AUDIT_SQL,
+    "rerun_month": RERUN_MONTH_SQL,
 }
