@@ -693,6 +693,71 @@ RERUN_MONTH_SQL = f"""SELECT "table", rows, rows AS rows_before FROM ({BACKFILL_
 WHERE snapshot_date = DATE '2024-03-01'"""
 
 
+
+def _decile_bins(values: str, keys: str) -> str:
+    """CTEs `ranked`, `edges`: exact decile edges of the non-null `v` of `values` per feature.
+
+    Edge k is the least value with at least k/10 of the values at or below it.
+    """
+    return f"""
+ranked AS (SELECT feature, v,
+                  count(*) OVER (PARTITION BY feature ORDER BY v RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+                  count(*) OVER (PARTITION BY feature) AS n
+           FROM ({values}) WHERE v IS NOT NULL),
+edges AS (SELECT feature, k, min(v) FILTER (WHERE le * 10 >= k * n) AS e
+          FROM ranked, range(1, 10) t(k) GROUP BY feature, k)"""
+
+
+def _bin(long: str) -> str:
+    return (f"CASE WHEN {long}.v IS NULL THEN 11 ELSE 1 + (SELECT count(*) FROM edges "
+            f"WHERE edges.feature = {long}.feature AND {long}.v > edges.e) END")
+
+
+_PSI_FEATURES = ["Annual_Income_Clean", "debt_to_income_ratio", "Credit_History_Age_Months",
+                 "total_engagement_score", "Max_DPD", "Overdue_Rate"]
+
+FEATURE_DRIFT_PSI_SQL = f"""
+WITH fs AS ({FEATURE_STORE_SQL}),
+long AS (SELECT snapshot_date, feature, v
+         FROM (SELECT snapshot_date, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _PSI_FEATURES)} FROM fs)
+         UNPIVOT INCLUDE NULLS (v FOR feature IN ({", ".join(_PSI_FEATURES)}))),
+{_decile_bins("SELECT feature, v FROM long WHERE snapshot_date = DATE '2023-01-01'", "feature")},
+binned AS (SELECT snapshot_date, feature, {_bin("long")} AS bin FROM long),
+counts AS (SELECT snapshot_date, feature, bin, count(*) AS c FROM binned GROUP BY ALL),
+totals AS (SELECT snapshot_date, feature, sum(c) AS rows FROM counts GROUP BY ALL),
+grid AS (SELECT t.snapshot_date, t.feature, t.rows, b.bin,
+                coalesce(c.c, 0) / t.rows AS m
+         FROM totals t CROSS JOIN range(1, 12) b(bin)
+         LEFT JOIN counts c ON c.snapshot_date = t.snapshot_date AND c.feature = t.feature AND c.bin = b.bin),
+base AS (SELECT feature, bin, m AS b FROM grid WHERE snapshot_date = DATE '2023-01-01')
+SELECT g.snapshot_date, g.feature, CAST(max(g.rows) AS BIGINT) AS rows,
+       sum((greatest(g.m, 0.0001) - greatest(coalesce(base.b, 0), 0.0001))
+           * ln(greatest(g.m, 0.0001) / greatest(coalesce(base.b, 0), 0.0001))) AS psi
+FROM grid g LEFT JOIN base ON base.feature = g.feature AND base.bin = g.bin
+GROUP BY g.snapshot_date, g.feature"""
+
+_IV_FEATURES = ["Age", "Annual_Income_Clean", "debt_to_income_ratio", "Credit_History_Age_Months",
+                "positive_behavior_score", "negative_behavior_score", "total_engagement_score", "Max_DPD",
+                "Overdue_Rate"]
+
+INFORMATION_VALUE_BY_FEATURE_SQL = f"""
+WITH ts AS ({TRAINING_SET_POINT_IN_TIME_SQL}),
+long AS (SELECT label, feature, v
+         FROM (SELECT label, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _IV_FEATURES)} FROM ts)
+         UNPIVOT INCLUDE NULLS (v FOR feature IN ({", ".join(_IV_FEATURES)}))),
+{_decile_bins("SELECT feature, v FROM long", "feature")},
+binned AS (SELECT feature, label, {_bin("long")} AS bin FROM long),
+counts AS (SELECT feature, bin, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1
+           FROM binned GROUP BY ALL),
+totals AS (SELECT feature, sum(n0) AS t0, sum(n1) AS t1 FROM counts GROUP BY ALL)
+SELECT c.feature, CAST(max(t.t0 + t.t1) AS BIGINT) AS rows, CAST(max(t.t1) AS BIGINT) AS positives,
+       CASE WHEN max(t.t0) > 0 AND max(t.t1) > 0 THEN
+         sum((greatest(c.n0 / nullif(t.t0, 0), 0.0001) - greatest(c.n1 / nullif(t.t1, 0), 0.0001))
+             * ln(greatest(c.n0 / nullif(t.t0, 0), 0.0001) / greatest(c.n1 / nullif(t.t1, 0), 0.0001))) END AS iv
+FROM counts c JOIN totals t USING (feature)
+GROUP BY c.feature"""
+
+
 # Job name -> SQL stating its result.
 ORACLES: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
@@ -747,4 +812,6 @@ ORACLES: dict[str, str] = {
     "feature_null_profile": FEATURE_NULL_PROFILE_SQL,
     "row_count_audit": ROW_COUNT_AUDIT_SQL,
     "rerun_month": RERUN_MONTH_SQL,
+    "feature_drift_psi": FEATURE_DRIFT_PSI_SQL,
+    "information_value_by_feature": INFORMATION_VALUE_BY_FEATURE_SQL,
 }
