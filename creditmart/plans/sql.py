@@ -758,6 +758,18 @@ FROM counts c JOIN totals t USING (feature)
 GROUP BY c.feature"""
 
 
+_LATEST = ["Age_Group", "Payment_Behaviour_Category", "debt_to_income_ratio", "Max_DPD", "Overdue_Rate",
+           "total_engagement_score"]
+
+# Among several rows of a customer's latest month the pick is the greatest by the listed columns in order.
+CUSTOMER_LATEST_FEATURES_SQL = f"""
+SELECT Customer_ID, snapshot_date, {", ".join(_LATEST)}
+FROM ({FEATURE_STORE_SQL}) AS fs
+WHERE Customer_ID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Customer_ID
+                           ORDER BY snapshot_date DESC, {", ".join(c + " DESC NULLS LAST" for c in _LATEST)}) = 1"""
+
+
 # Job name -> SQL stating its result.
 ORACLES: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
@@ -814,4 +826,5 @@ ORACLES: dict[str, str] = {
     "rerun_month": RERUN_MONTH_SQL,
     "feature_drift_psi": FEATURE_DRIFT_PSI_SQL,
     "information_value_by_feature": INFORMATION_VALUE_BY_FEATURE_SQL,
+    "customer_latest_features": CUSTOMER_LATEST_FEATURES_SQL,
 }
