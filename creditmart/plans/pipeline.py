@@ -197,11 +197,17 @@ def context(
     mob: int = layers.DEFAULT_MOB,
     created_at: dt.datetime = DEFAULT_CREATED_AT,
     raw: dict[str, DataFrame] | None = None,
+    bronze_as_csv: bool = False,
 ) -> RunContext:
-    """A run over raw feeds read from `source_dir` (or given directly) into `lake_root`."""
+    """A run over raw feeds read from `source_dir` (or given directly) into `lake_root`.
+
+    With `bronze_as_csv` the four bronze tables are stored as headered CSV text,
+    as a landing zone that other tools read; silver reads them back by header name.
+    """
     if raw is None:
         raw = {feed: read_feed(spark, source_dir, feed) for feed in schemas.FEEDS}
-    return RunContext(spark, Lake(spark, lake_root), raw, dpd, mob, created_at)
+    csv_tables = frozenset(BACKFILL_TABLES[:4]) if bronze_as_csv else frozenset()
+    return RunContext(spark, Lake(spark, lake_root, csv_tables=csv_tables), raw, dpd, mob, created_at)
 
 
 def build_table(ctx: RunContext, table: str, months: list[dt.date]) -> dict[dt.date, int]:

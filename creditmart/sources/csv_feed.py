@@ -14,11 +14,15 @@ from creditmart.schemas import FEEDS
 from creditmart.sources.feeds import FeedSchemaError
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All-text read of a headered, quoted CSV delivery; empty fields become NULL."""
+def read_csv_text(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Headered, quoted CSV read with every field as text; empty fields become NULL.
+
+    `infer_types=True` adds Spark's type-inference pass over the data (an extra
+    full scan); columns are still bound by header name afterwards.
+    """
     return (
         spark.read.option("header", True)
-        .option("inferSchema", False)
+        .option("inferSchema", infer_types)
         .option("mode", "FAILFAST")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -28,14 +32,19 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cast_by_name(feed: str, text: DataFrame) -> DataFrame:
-    """Binds text columns to the declared schema by header name and casts them.
+    """Binds text columns to the feed's declared schema by header name and casts them.
 
     A value that does not parse as its declared type, or an empty field, becomes NULL.
     """
-    _, declared = FEEDS[feed]
+    table, declared = FEEDS[feed]
+    return cast_to_schema(text, declared, f"CSV delivery of {table}")
+
+
+def cast_to_schema(text: DataFrame, declared, what: str = "CSV table") -> DataFrame:
+    """The declared columns of `text`, found by name and cast; a missing column is an error."""
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
-        raise FeedSchemaError(f"CSV delivery of {FEEDS[feed][0]} lacks declared columns: {', '.join(missing)}")
+        raise FeedSchemaError(f"{what} lacks declared columns: {', '.join(missing)}")
     out = []
     for field in declared.fields:
         c = F.col(f"`{field.name}`")
@@ -50,3 +59,29 @@ def cast_by_name(feed: str, text: DataFrame) -> DataFrame:
 
 def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return cast_by_name(feed, read_csv_text(spark, path))
+
+
+def text_columns(df: DataFrame) -> DataFrame:
+    """Every column as text, for landing: dates ISO, timestamps ISO with microseconds (session time zone)."""
+    out = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        kind = field.dataType.simpleString()
+        if kind == "timestamp":
+            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        elif kind != "string":
+            c = c.cast("string")
+        out.append(c.alias(field.name))
+    return df.select(out)
+
+
+def csv_writer(df: DataFrame):
+    """A headered CSV writer that quotes every field and keeps spaces, so text lands verbatim."""
+    return (
+        text_columns(df)
+        .write.option("header", True)
+        .option("quoteAll", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditmart.sources import csv_feed
+
 PARTITION = "snapshot_date"
 # Hidden column naming the write that produced a row; readers never select it.
 WRITTEN_BY = "_written_by"
@@ -77,12 +79,18 @@ def without_partition(schema: T.StructType) -> T.StructType:
 
 
 class Lake:
-    """A folder of month-partitioned tables plus a manifest of completed table months."""
+    """A folder of month-partitioned tables plus a manifest of completed table months.
+
+    Tables are Parquet, except those named in `csv_tables`, which are stored as
+    headered CSV text (every field quoted, spaces kept) and read back by header
+    name with their declared types.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, rebalance: bool = True):
+    def __init__(self, spark: SparkSession, root: str, rebalance: bool = True, csv_tables: frozenset = frozenset()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rebalance = rebalance
+        self.csv_tables = frozenset(csv_tables)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -111,25 +119,33 @@ class Lake:
         stamped = ordered.withColumn(WRITTEN_BY, F.lit(token))
         if self.rebalance:
             stamped = stamped.hint("rebalance", PARTITION)
-        (
-            stamped.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path(table))
+        if table in self.csv_tables:
+            writer = csv_feed.csv_writer(stamped).format("csv")
+        else:
+            writer = stamped.write.format("parquet")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).save(
+            self.path(table)
         )
         counts = self._rows_written(table, months, token)
         empty = self.spark.createDataFrame([], without_partition(schema))
         for month, rows in counts.items():
             if rows == 0:
-                empty.write.mode("overwrite").parquet(f"{self.path(table)}/{PARTITION}={month.isoformat()}")
+                target = f"{self.path(table)}/{PARTITION}={month.isoformat()}"
+                if table in self.csv_tables:
+                    csv_feed.csv_writer(empty).mode("overwrite").csv(target)
+                else:
+                    empty.write.mode("overwrite").parquet(target)
         self.record(table, counts, run_id)
         return counts
 
     def _rows_written(self, table: str, months: list[dt.date], token: str) -> dict[dt.date, int]:
         stamps = T.StructType([T.StructField(WRITTEN_BY, T.StringType()), T.StructField(PARTITION, T.DateType())])
+        if table in self.csv_tables:
+            written = csv_feed.cast_to_schema(csv_feed.read_csv_text(self.spark, self.path(table)), stamps)
+        else:
+            written = self.spark.read.schema(stamps).parquet(self.path(table))
         found = (
-            self.spark.read.schema(stamps)
-            .parquet(self.path(table))
+            written
             .where(F.col(PARTITION).isin(months) & (F.col(WRITTEN_BY) == token))
             .groupBy(PARTITION)
             .agg(F.count(F.lit(1)).alias("n"))
@@ -141,8 +157,22 @@ class Lake:
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """Every month of a table, with the partition column restored; empty if never written."""
+        if table in self.csv_tables:
+            try:
+                text = csv_feed.read_csv_text(self.spark, self.path(table))
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                    return self.spark.createDataFrame([], schema)
+                raise
+            if PARTITION not in text.columns:
+                return self.spark.createDataFrame([], schema)
+            return csv_feed.cast_to_schema(text, schema, f"table {table}")
         return read_or_empty(self.spark, self.path(table), schema)
 
+    def preview(self, table: str, schema: T.StructType, keys: list[str], rows: int = 20) -> DataFrame:
+        """A repeatable preview: the first `rows` rows of a table in `keys` order (a top-k, not a sort of it all)."""
+        return self.read(table, schema).orderBy(*keys).limit(rows)
+
     def read_months(self, table: str, schema: T.StructType, start: dt.date, end: dt.date) -> DataFrame:
         """Months `start`..`end` of a table; the date filter prunes partitions."""
         return self.read(table, schema).where(F.col(PARTITION).between(F.lit(start), F.lit(end)))

@@ -102,3 +102,21 @@ def test_late_rows_rebuild_only_their_months(spark, raw, full_run):
     tables = _tables(now)
     for table in ["bronze_loans", "silver_loans", "label_store", "feature_store"]:
         assert tables[table] == expected[table]
+
+
+def test_csv_bronze_lands_text_and_gives_the_same_tables(spark, raw, full_run):
+    _, _, expected = full_run
+    ctx = pipeline.context(spark, "", fresh_dir(spark, "csv_bronze"), raw=raw, bronze_as_csv=True)
+    pipeline.backfill(ctx, START, END)
+    assert _tables(ctx) == expected
+    landed = spark.read.text(ctx.lake.path("bronze_loans")).limit(1).collect()[0]["value"]
+    assert landed.startswith('"loan_id","Customer_ID"')
+
+
+def test_preview_is_repeatable(spark, full_run):
+    ctx, _, _ = full_run
+    schema = pipeline.TABLES["label_store"].schema
+    first = ctx.lake.preview("label_store", schema, ["snapshot_date", "loan_id"]).collect()
+    again = ctx.lake.preview("label_store", schema, ["snapshot_date", "loan_id"]).collect()
+    assert first == again and len(first) == min(20, ctx.lake.read("label_store", schema).count())
+    assert [(r["snapshot_date"], r["loan_id"]) for r in first] == sorted((r["snapshot_date"], r["loan_id"]) for r in first)
