@@ -23,6 +23,30 @@ def dpd_bucket_distribution(silver: DataFrame) -> DataFrame:
     )
 
 
+def payment_shortfall_by_month(silver: DataFrame) -> DataFrame:
+    """Collections per month and days-past-due bucket, over loan months with an instalment due.
+
+    loans = loan months with an amount due; due and paid = their sums; shortfall =
+    the sum of what each loan paid short of its instalment (overpayments do not
+    offset other loans); short_loans = loan months that paid less than due;
+    collection_rate = paid / due. One partial-then-final aggregation.
+    """
+    due = F.col("due_amt").cast("double")
+    paid = F.col("paid_amt").cast("double")
+    owing = silver.where(F.col("due_amt") > 0)
+    sums = owing.groupBy("snapshot_date", dpd_bucket(F.col("dpd")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(due).alias("due"),
+        F.sum(paid).alias("paid"),
+        F.sum(F.greatest(due - paid, F.lit(0.0))).alias("shortfall"),
+        F.count_if(paid < due).alias("short_loans"),
+    )
+    return sums.select(
+        "snapshot_date", "bucket", "loans", "due", "paid", "shortfall", "short_loans",
+        F.try_divide(F.col("paid"), F.col("due")).alias("collection_rate"),
+    )
+
+
 def roll_rate_matrix(silver: DataFrame) -> DataFrame:
     """Loans moving from one bucket in month m to another in month m + 1.
 

@@ -275,6 +275,11 @@ def dpd_bucket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.dpd_bucket_distribution(_dedup_silver(spark, source_dir))
 
 
+def payment_shortfall_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instalments due against amounts paid per month and days-past-due bucket, with the collection rate."""
+    return portfolio.payment_shortfall_by_month(_dedup_silver(spark, source_dir))
+
+
 def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans moving between days-past-due buckets from one month to the next."""
     return portfolio.roll_rate_matrix(_dedup_silver(spark, source_dir))

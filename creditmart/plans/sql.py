@@ -357,6 +357,14 @@ c AS (SELECT snapshot_date, {BUCKET} AS bucket, count(*) AS loans, sum(CAST(bala
       FROM silver GROUP BY 1, 2)
 SELECT snapshot_date, bucket, loans, balance, loans / sum(loans) OVER (PARTITION BY snapshot_date) AS share FROM c"""
 
+PAYMENT_SHORTFALL_BY_MONTH_SQL = f"""WITH {_DEDUP_RANGE_SILVER}
+SELECT snapshot_date, {BUCKET} AS bucket, count(*) AS loans,
+       sum(CAST(due_amt AS DOUBLE)) AS due, sum(CAST(paid_amt AS DOUBLE)) AS paid,
+       sum(greatest(CAST(due_amt AS DOUBLE) - CAST(paid_amt AS DOUBLE), 0)) AS shortfall,
+       count(*) FILTER (WHERE CAST(paid_amt AS DOUBLE) < CAST(due_amt AS DOUBLE)) AS short_loans,
+       sum(CAST(paid_amt AS DOUBLE)) / nullif(sum(CAST(due_amt AS DOUBLE)), 0) AS collection_rate
+FROM silver WHERE due_amt > 0 GROUP BY 1, 2"""
+
 ROLL_RATE_MATRIX_SQL = f"""WITH {_DEDUP_RANGE_SILVER},
 b AS (SELECT loan_id, snapshot_date, {BUCKET} AS bucket FROM silver),
 c AS (SELECT x.snapshot_date AS from_month, x.bucket AS from_bucket, y.bucket AS to_bucket, count(*) AS loans
@@ -827,4 +835,5 @@ ORACLES: dict[str, str] = {
     "feature_drift_psi": FEATURE_DRIFT_PSI_SQL,
     "information_value_by_feature": INFORMATION_VALUE_BY_FEATURE_SQL,
     "customer_latest_features": CUSTOMER_LATEST_FEATURES_SQL,
+    "payment_shortfall_by_month": PAYMENT_SHORTFALL_BY_MONTH_SQL,
 }
