@@ -374,6 +374,33 @@ SELECT from_month, from_bucket, to_bucket, loans,
        loans / sum(loans) OVER (PARTITION BY from_month, from_bucket) AS rate
 FROM c"""
 
+_FORECAST_BUCKETS = "['0', '1-29', '30-59', '60-89', '90+', 'unknown']"
+
+
+def _forecast_steps(horizon: int = 12) -> str:
+    """CTEs s1..s<horizon>: each step's shares are the previous shares times the pooled rates."""
+    return ",\n".join(
+        f"""s{k} AS (SELECT bk.bucket, coalesce(sum(prev.share * p.p), 0) AS share
+       FROM buckets bk LEFT JOIN p ON p.c = bk.bucket LEFT JOIN s{k - 1} prev ON prev.bucket = p.a
+       GROUP BY bk.bucket)"""
+        for k in range(1, horizon + 1)
+    )
+
+
+ROLL_RATE_FORECAST_SQL = f"""WITH {_DEDUP_RANGE_SILVER},
+b AS (SELECT loan_id, snapshot_date, {BUCKET} AS bucket FROM silver),
+moves AS (SELECT x.bucket AS a, y.bucket AS c, count(*) AS n
+          FROM b x JOIN b y ON x.loan_id = y.loan_id AND y.snapshot_date = CAST(x.snapshot_date + INTERVAL 1 MONTH AS DATE)
+          WHERE x.snapshot_date BETWEEN DATE '2023-12-01' AND DATE '2024-11-01' GROUP BY 1, 2),
+buckets AS (SELECT unnest({_FORECAST_BUCKETS}) AS bucket),
+p AS (SELECT a, c, n / sum(n) OVER (PARTITION BY a) AS p FROM moves
+      UNION ALL SELECT bucket, bucket, 1.0 FROM buckets WHERE bucket NOT IN (SELECT a FROM moves)),
+last_month AS (SELECT bucket, count(*) AS c FROM b WHERE snapshot_date = DATE '2024-12-01' GROUP BY 1),
+s0 AS (SELECT bk.bucket, coalesce(l.c, 0) / (SELECT sum(c) FROM last_month) AS share
+       FROM buckets bk LEFT JOIN last_month l USING (bucket)),
+{_forecast_steps()}
+""" + "\nUNION ALL\n".join(f"SELECT {k} AS horizon, bucket, share FROM s{k}" for k in range(13))
+
 VINTAGE_DEFAULT_CURVE_SQL = f"""WITH {_DEDUP_ALL_SILVER},
 r AS (SELECT loan_start_date AS vintage, loan_id, mob, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS bad
       FROM silver WHERE loan_start_date IS NOT NULL),
@@ -836,4 +863,5 @@ ORACLES: dict[str, str] = {
     "information_value_by_feature": INFORMATION_VALUE_BY_FEATURE_SQL,
     "customer_latest_features": CUSTOMER_LATEST_FEATURES_SQL,
     "payment_shortfall_by_month": PAYMENT_SHORTFALL_BY_MONTH_SQL,
+    "roll_rate_forecast": ROLL_RATE_FORECAST_SQL,
 }
