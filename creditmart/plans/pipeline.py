@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -216,11 +217,35 @@ def build_table(ctx: RunContext, table: str, months: list[dt.date]) -> dict[dt.d
     return ctx.lake.write_months(table, spec.build(ctx, months), months, spec.schema, ctx.run_id)
 
 
+def dependency_levels(tables: list[str]) -> list[list[str]]:
+    """`tables` in levels: each level depends only on earlier levels or on tables outside the list."""
+    wanted, done, levels = set(tables), set(), []
+    remaining = list(tables)
+    while remaining:
+        level = [t for t in remaining if all(p in done or p not in wanted for p in TABLES[t].upstream)]
+        levels.append(level)
+        done |= set(level)
+        remaining = [t for t in remaining if t not in done]
+    return levels
+
+
 def build_tables(ctx: RunContext, tables: list[str], months: list[dt.date]) -> dict[tuple[str, dt.date], int]:
+    """Builds the tables level by level; tables of one level run as concurrent Spark jobs.
+
+    Independent tables (the four bronze feeds, the four silver tables, the two
+    stores) share the cluster instead of waiting for each other; every table
+    writes only to its own folders.
+    """
     counts: dict[tuple[str, dt.date], int] = {}
-    for table in tables:
-        for month, rows in build_table(ctx, table, months).items():
-            counts[(table, month)] = rows
+    for level in dependency_levels(tables):
+        if len(level) == 1:
+            results = [(level[0], build_table(ctx, level[0], months))]
+        else:
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                results = list(zip(level, pool.map(lambda t: build_table(ctx, t, months), level)))
+        for table, per_month in results:
+            for month, rows in per_month.items():
+                counts[(table, month)] = rows
     return counts
 
 

@@ -178,12 +178,17 @@ class Lake:
         return self.read(table, schema).where(F.col(PARTITION).between(F.lit(start), F.lit(end)))
 
     def record(self, table: str, counts: dict[dt.date, int], run_id: str | None) -> None:
-        """Appends completed table months to the manifest, after their data is committed."""
+        """Appends completed table months to the manifest, after their data is committed.
+
+        Each table appends under its own `table=<name>` folder, so tables written by
+        concurrent jobs never share a staging folder.
+        """
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(table, m, int(n), run_id or "", now) for m, n in counts.items()]
+        rows = [(m, int(n), run_id or "", now) for m, n in counts.items()]
         if rows:
-            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self.path(MANIFEST)
+            entries = T.StructType([f for f in MANIFEST_SCHEMA.fields if f.name != "table"])
+            self.spark.createDataFrame(rows, entries).coalesce(1).write.mode("append").parquet(
+                f"{self.path(MANIFEST)}/table={table}"
             )
 
     def manifest(self) -> DataFrame:
