@@ -29,7 +29,7 @@ from creditmart.plans import audit, pipeline
 from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
 from creditmart.sources.feeds import compare_schema, feed_path, read_feed
 from creditmart.sources import csv_feed
-from creditmart.sources.lake import Lake, fresh_dir
+from creditmart.sources.lake import Lake, fresh_dir, shared_root
 
 
 def _run(spark: SparkSession, source_dir: str, name: str, **kwargs) -> pipeline.RunContext:
@@ -499,8 +499,14 @@ PSI_FEATURES = [
 
 
 def feature_drift_psi(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Population stability index of key features per month against January 2023."""
-    return quantiles.population_stability(feature_store_frame(spark, source_dir), PSI_FEATURES, DEFAULT_START)
+    """Population stability index of key features per month against January 2023.
+
+    The feature store is read several times (baseline edges, then every month's
+    bins), so it is computed once and checkpointed to the shared folder.
+    """
+    shared_root(spark)
+    features = feature_store_frame(spark, source_dir).checkpoint()
+    return quantiles.population_stability(features, PSI_FEATURES, DEFAULT_START)
 
 
 def information_value_by_feature(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -580,8 +586,13 @@ def rerun_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pearson correlation of every pair of numeric feature-store columns over the default range."""
-    features = feature_store_frame(spark, source_dir)
+    """Pearson correlation of every pair of numeric feature-store columns over the default range.
+
+    Two passes read the features (column means, then the pair sums), so the
+    feature store is computed once and checkpointed to the shared folder.
+    """
+    shared_root(spark)
+    features = feature_store_frame(spark, source_dir).checkpoint()
     columns = profiles.numeric_columns(features, {"snapshot_date", "feature_creation_timestamp"})
     return profiles.correlation_matrix(features, columns)
 
