@@ -806,7 +806,7 @@ QUALIFY row_number() OVER (PARTITION BY Customer_ID
 
 
 # Job name -> SQL stating its result.
-ORACLES: dict[str, str] = {
+RESULT_SQL: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
     "bronze_attributes": BRONZE_ATTRIBUTES_SQL,
     "bronze_financials": BRONZE_FINANCIALS_SQL,

@@ -5,7 +5,7 @@ import pytest
 from creditmart.plans import queries, sql
 from tests.compare import assert_same_rows
 
-CASES = sorted(sql.ORACLES.items())
+CASES = sorted(sql.RESULT_SQL.items())
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
