@@ -8,7 +8,7 @@ run them next to the Spark jobs and compare the results row for row.
 
 from __future__ import annotations
 
-from creditmart.schemas import FEATURE_STORE_COLUMNS
+from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
 
 RANGE = "snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(snapshot_date) = 1"
 ALL_MONTHS = "day(snapshot_date) = 1"
@@ -805,6 +805,25 @@ QUALIFY row_number() OVER (PARTITION BY Customer_ID
                            ORDER BY snapshot_date DESC, {", ".join(c + " DESC NULLS LAST" for c in _LATEST)}) = 1"""
 
 
+# DuckDB's names of the column types the feeds use, as Spark names them.
+_SPARK_TYPE = """CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+  WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date'
+  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END"""
+
+
+def _feed_check(table: str, declared) -> str:
+    values = ", ".join(f"('{f.name}', '{f.dataType.simpleString()}')" for f in declared.fields)
+    return f"""SELECT '{table}' AS feed, coalesce(d.c, f.column_name) AS "column", d.t AS declared_type,
+       f.found_type,
+       CASE WHEN d.c IS NULL THEN 'extra' WHEN f.column_name IS NULL THEN 'missing'
+            WHEN d.t <> f.found_type THEN 'type_mismatch' ELSE 'ok' END AS status
+FROM (VALUES {values}) AS d(c, t)
+FULL JOIN (SELECT column_name, {_SPARK_TYPE} AS found_type FROM (DESCRIBE {table})) AS f ON f.column_name = d.c"""
+
+
+FEED_SCHEMA_VALIDATION_SQL = "\nUNION ALL\n".join(_feed_check(table, declared) for table, declared in FEEDS.values())
+
+
 # Job name -> SQL stating its result.
 RESULT_SQL: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
@@ -864,4 +883,5 @@ RESULT_SQL: dict[str, str] = {
     "customer_latest_features": CUSTOMER_LATEST_FEATURES_SQL,
     "payment_shortfall_by_month": PAYMENT_SHORTFALL_BY_MONTH_SQL,
     "roll_rate_forecast": ROLL_RATE_FORECAST_SQL,
+    "feed_schema_validation": FEED_SCHEMA_VALIDATION_SQL,
 }

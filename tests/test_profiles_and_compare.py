@@ -89,3 +89,19 @@ def test_csv_delivery_missing_column_is_rejected(spark):
     spark.createDataFrame([('"loan_id","snapshot_date"\n"LN1","2023-01-01"',)], "value string").write.text(f"{root}/d")
     with pytest.raises(FeedSchemaError):
         csv_feed.read_csv_feed(spark, f"{root}/d", "loans")
+
+
+def test_feed_missing_a_column_is_not_landed(spark, odd_dir):
+    from creditmart.plans import pipeline
+    from creditmart.sources.feeds import read_feed
+
+    root = fresh_dir(spark, "broken_feed")
+    for feed, (table, _) in schemas.FEEDS.items():
+        df = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        if feed == "loans":
+            df = df.drop("balance")
+        df.write.parquet(f"{root}/{table}.parquet")
+    with pytest.raises(FeedSchemaError):
+        read_feed(spark, root, "loans")
+    with pytest.raises(FeedSchemaError):
+        pipeline.context(spark, root, fresh_dir(spark, "never_written"))
