@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.operators.layers import label_def
@@ -80,14 +80,22 @@ def label_rate_by_month(silver: DataFrame, threshold: int = 30, mob: int = 6) ->
 def stratified_label_sample(labels: DataFrame, fractions: dict[int, float], seed: int) -> DataFrame:
     """A reproducible sample keeping each row independently with its label's fraction.
 
-    The draw is a seeded per-row random number evaluated where the rows are
-    read, so the same seed over the same input keeps the same rows.
+    Each row's draw is a seeded 64-bit hash of its content and of its copy number
+    among identical rows, scaled to [0, 1). Repeated rows are thus separate draws,
+    and the same seed over the same input keeps the same rows however the data
+    is split into partitions. Numbering the copies groups identical rows only
+    (one shuffle, no hot key: a group is the repeats of one label row).
     """
     weight = None
     for label, fraction in fractions.items():
         w = F.lit(1.0 / fraction)
         weight = F.when(F.col("label") == label, w) if weight is None else weight.when(F.col("label") == label, w)
-    drawn = labels.withColumn("u", F.rand(seed))
+    columns = labels.columns
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(1)))
+    numbered = labels.withColumn("_copy", copy)
+    hashed = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns], F.col("_copy"))
+    unit = hashed.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2**63))
+    drawn = numbered.withColumn("u", unit)
     keep = None
     for label, fraction in fractions.items():
         cond = (F.col("label") == label) & (F.col("u") < F.lit(float(fraction)))
