@@ -78,22 +78,37 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def _first_alert(key, batches, state: GroupState):
-    """Per loan: emit the earliest qualifying row once, then remember that the loan has alerted."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    frame = pd.concat(list(batches), ignore_index=True)
-    if frame.empty:
-        return
-    first = frame.sort_values(["alert_at", "snapshot_date", "dpd"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[ALERT_SCHEMA.fieldNames()]
+def _alert_once(retention_months: int):
+    def first_alert(key, batches, state: GroupState):
+        """Per loan: emit the earliest qualifying row once, then remember that the loan has alerted."""
+        if state.hasTimedOut:
+            # The loan's alert is older than any row it can still produce: forget it.
+            state.remove()
+            return
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        frame = pd.concat(list(batches), ignore_index=True)
+        if frame.empty:
+            return
+        first = frame.sort_values(["alert_at", "snapshot_date", "dpd"], kind="mergesort").head(1)
+        state.update((True,))
+        alerted = pd.Timestamp(first["alert_at"].iloc[0])
+        expiry = alerted + pd.DateOffset(months=retention_months)
+        state.setTimeoutTimestamp(int(expiry.timestamp() * 1000))
+        yield first[ALERT_SCHEMA.fieldNames()]
+
+    return first_alert
 
 
 def dpd_alerts(
-    arrivals: DataFrame, alerts_dir: str, checkpoint: str, threshold: int = 30, available_now: bool = True
+    arrivals: DataFrame,
+    alerts_dir: str,
+    checkpoint: str,
+    threshold: int = 30,
+    available_now: bool = True,
+    retention_months: int = 36,
 ) -> StreamingQuery:
     """One alert per loan, the first time an arriving month snapshot shows it `threshold`+ days past due.
 
@@ -102,17 +117,25 @@ def dpd_alerts(
     loan; because arrivals come in `ingested_at` order, the first micro-batch
     holding a qualifying row decides the alert, and within it the earliest row
     (by arrival, then snapshot, then days past due) is chosen.
+
+    The watermark follows arrival time, which only moves forward, so rows about
+    old months are never dropped as late. A loan's flag is dropped
+    `retention_months` after its alert, longer than any loan keeps reporting
+    (tenures run to 24 months and rows arrive at most months late), so state
+    stays bounded by the loans alerted in that window.
     """
     silver = layers.silver_loans(arrivals.where(is_month_snapshot(F.col("snapshot_date"))))
-    qualifying = silver.where(F.col("dpd") >= threshold).select(
-        "loan_id", "Customer_ID", "snapshot_date", "dpd", F.col("ingested_at").alias("alert_at")
+    qualifying = (
+        silver.where(F.col("dpd") >= threshold)
+        .select("loan_id", "Customer_ID", "snapshot_date", "dpd", F.col("ingested_at").alias("alert_at"))
+        .withWatermark("alert_at", "1 day")
     )
     alerts = qualifying.groupBy("loan_id").applyInPandasWithState(
-        _first_alert,
+        _alert_once(retention_months),
         outputStructType=ALERT_SCHEMA,
         stateStructType="alerted boolean",
         outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     writer = alerts.writeStream.format("parquet").outputMode("append").option("path", alerts_dir)
     return _start(writer, checkpoint, "ledger_dpd_alerts", available_now)
