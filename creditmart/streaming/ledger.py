@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from creditmart import schemas
 from creditmart.operators import layers
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, is_month_snapshot, month_range_slice
-from creditmart.streaming.sinks import latest_by_key, write_changes
+from creditmart.streaming.sinks import BATCH, latest_by_key, since_snapshot, write_changes, write_snapshot
 
 PARTITION = "snapshot_date"
 
@@ -185,10 +185,19 @@ LOAN_STATE_SCHEMA = T.StructType(
 )
 
 
-def read_loan_state(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current state table: per loan, its newest row in the change log."""
-    log = spark.read.schema(LOAN_STATE_SCHEMA).parquet(log_dir)
-    return latest_by_key(log, ["loan_id"], _recency()).select(*STATE_COLUMNS)
+def _newest_loan_rows(log: DataFrame) -> DataFrame:
+    return latest_by_key(log, ["loan_id"], _recency(), keep_batch=True)
+
+
+def read_loan_state(spark: SparkSession, log_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The current state table: per loan, its newest row in the change log (after its newest snapshot)."""
+    log = since_snapshot(spark, spark.read.schema(LOAN_STATE_SCHEMA).parquet(log_dir), snapshot_dir)
+    return _newest_loan_rows(log).select(*STATE_COLUMNS)
+
+
+def compact_loan_state(spark: SparkSession, log_dir: str, snapshot_dir: str) -> int | None:
+    """Snapshots the loan state change log up to its newest batch; returns that batch id."""
+    return write_snapshot(spark, spark.read.schema(LOAN_STATE_SCHEMA).parquet(log_dir), snapshot_dir, _newest_loan_rows)
 
 
 # On-time portfolio totals -------------------------------------------------------------------------
@@ -249,14 +258,31 @@ def portfolio_on_time(
     return [q_on_time, q_late]
 
 
-def read_portfolio_on_time(spark: SparkSession, on_time_dir: str, late_dir: str) -> DataFrame:
+ON_TIME_LOG = "snapshot_date date, on_time_rows bigint, on_time_balance double, batch_id bigint"
+LATE_ROWS_LOG = "snapshot_date date, late_rows bigint, batch_id bigint"
+
+
+def _on_time_totals(log: DataFrame) -> DataFrame:
+    return latest_by_key(log, ["snapshot_date"], keep_batch=True)
+
+
+def _late_row_totals(log: DataFrame) -> DataFrame:
+    """Late rows are counted per batch, so a month's total is the sum over batches."""
+    return log.groupBy("snapshot_date").agg(
+        F.sum("late_rows").cast("bigint").alias("late_rows"), F.max(BATCH).alias(BATCH)
+    )
+
+
+def read_portfolio_on_time(
+    spark: SparkSession, on_time_dir: str, late_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Per snapshot month: final on-time totals joined with all late rows counted so far."""
-    on_time_log = spark.read.schema(
-        "snapshot_date date, on_time_rows bigint, on_time_balance double, batch_id bigint"
-    ).parquet(on_time_dir)
-    late_log = spark.read.schema("snapshot_date date, late_rows bigint, batch_id bigint").parquet(late_dir)
-    on_time = latest_by_key(on_time_log, ["snapshot_date"])
-    late = late_log.groupBy("snapshot_date").agg(F.sum("late_rows").alias("late_rows"))
+    on_time_log = spark.read.schema(ON_TIME_LOG).parquet(on_time_dir)
+    late_log = spark.read.schema(LATE_ROWS_LOG).parquet(late_dir)
+    on_time_snaps = None if snapshot_dir is None else f"{snapshot_dir}/on_time"
+    late_snaps = None if snapshot_dir is None else f"{snapshot_dir}/late"
+    on_time = _on_time_totals(since_snapshot(spark, on_time_log, on_time_snaps)).drop(BATCH)
+    late = _late_row_totals(since_snapshot(spark, late_log, late_snaps)).drop(BATCH)
     return on_time.join(late, "snapshot_date", "full").select(
         "snapshot_date",
         F.coalesce("on_time_rows", F.lit(0)).cast("bigint").alias("on_time_rows"),
@@ -265,6 +291,13 @@ def read_portfolio_on_time(spark: SparkSession, on_time_dir: str, late_dir: str)
     )
 
 
+def compact_portfolio_on_time(spark: SparkSession, on_time_dir: str, late_dir: str, snapshot_dir: str) -> None:
+    """Snapshots both change logs of the on-time portfolio job up to their newest batches."""
+    on_time_log = spark.read.schema(ON_TIME_LOG).parquet(on_time_dir)
+    write_snapshot(spark, on_time_log, f"{snapshot_dir}/on_time", _on_time_totals)
+    write_snapshot(spark, spark.read.schema(LATE_ROWS_LOG).parquet(late_dir), f"{snapshot_dir}/late", _late_row_totals)
+
+
 # Late-arrival monitor -----------------------------------------------------------------------------
 
 
@@ -303,8 +336,18 @@ def late_arrival_monitor(
     return _start(writer, checkpoint, "ledger_late_arrival_monitor", available_now)
 
 
-def read_late_arrivals(spark: SparkSession, log_dir: str) -> DataFrame:
-    log = spark.read.schema(
-        "arrival_date date, late_rows bigint, oldest_snapshot date, months_touched bigint, batch_id bigint"
-    ).parquet(log_dir)
-    return latest_by_key(log, ["arrival_date"])
+LATE_ARRIVALS_LOG = "arrival_date date, late_rows bigint, oldest_snapshot date, months_touched bigint, batch_id bigint"
+
+
+def _latest_per_day(log: DataFrame) -> DataFrame:
+    return latest_by_key(log, ["arrival_date"], keep_batch=True)
+
+
+def read_late_arrivals(spark: SparkSession, log_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    log = since_snapshot(spark, spark.read.schema(LATE_ARRIVALS_LOG).parquet(log_dir), snapshot_dir)
+    return _latest_per_day(log).drop(BATCH)
+
+
+def compact_late_arrivals(spark: SparkSession, log_dir: str, snapshot_dir: str) -> int | None:
+    """Snapshots the late-arrival monitor's change log up to its newest batch."""
+    return write_snapshot(spark, spark.read.schema(LATE_ARRIVALS_LOG).parquet(log_dir), snapshot_dir, _latest_per_day)
