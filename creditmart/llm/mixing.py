@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creditmart.llm.tables import WORD, stored, unwrapped, wrapped
 
 #: Remaining budget, in words, below which the knapsack takes over from taking one more document of each length.
-KNAPSACK_WORDS = 1 << 15
+KNAPSACK_WORDS = 1 << 16
 #: Parts into which documents of one source and length are dealt by their hash, so that none is ranked as a whole.
 PARTS = 4096
 
@@ -53,12 +53,27 @@ def weights_in_turn(sizes: DataFrame, turn: tuple[int, ...] = (1, 2, 3)) -> Data
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.ndarray:
-    """How many documents of each length to take, at most `counts`, so that their words come closest to `budget`."""
+    """How many documents of each length to take, at most `counts`, so that their words come closest to `budget`.
+
+    An even share of every length comes first. Where the knapsack can't meet the rest
+    exactly, it gets back up to `KNAPSACK_WORDS` of that share to choose anew.
+    """
     total = int((lengths * counts).sum())
-    taken = np.zeros(len(lengths), np.int64)
+    best = np.zeros(len(lengths), np.int64)
     if total == 0 or budget <= 0:
-        return taken
-    taken = np.floor(counts * min(1.0, budget / total)).astype(np.int64)
+        return best
+    for given_back in (0, KNAPSACK_WORDS):
+        share = min(1.0, max(0.0, budget - given_back) / total)
+        taken = _fill(lengths, counts, budget, np.floor(counts * share).astype(np.int64))
+        if abs((taken * lengths).sum() - budget) < abs((best * lengths).sum() - budget):
+            best = taken
+        if abs((best * lengths).sum() - budget) <= 0.5:
+            break
+    return best
+
+
+def _fill(lengths: np.ndarray, counts: np.ndarray, budget: float, taken: np.ndarray) -> np.ndarray:
+    """`taken` with more documents, whose words come closest to what is left of the budget."""
     left = budget - int((lengths * taken).sum())
     longest_first = np.argsort(-lengths, kind="stable")
     before = None
@@ -71,37 +86,37 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.nda
     spare = np.flatnonzero((lengths > 0) & (taken < counts))
     if not len(spare):
         return taken
-    shortest = spare[np.argmin(lengths[spare])]
     if left > KNAPSACK_WORDS:  # all that is left is longer than the rest of the budget
+        shortest = spare[np.argmin(lengths[spare])]
         taken[shortest] += abs(int(lengths[shortest]) - left) < left
         return taken
 
-    # reached[w] tells the item that first made a sum of w words. A sum past the budget may be the closest.
-    size = int(left + min(left, int(lengths[shortest]))) + 1
+    # reached[w] tells the item that first made a sum of w words. Past twice the budget, taking nothing is closer.
+    size = int(2 * left) + 1
     reached = np.full(size, -1, np.int64)
-    reached[0] = len(lengths)
+    reached[0] = 0
     items: list[tuple[int, int]] = []
-    goal = min(int(round(left)), size - 1)
+    goal = int(round(left))
     for i in spare:
         copies, chunk = int(min(counts[i] - taken[i], size // lengths[i])), 1
-        while copies > 0 and reached[goal] < 0:
+        while copies > 0 and reached[min(goal, size - 1)] < 0:
             chunk = min(chunk, copies)
             words = int(lengths[i]) * chunk
             if words < size:
-                new = np.flatnonzero((reached[:-words] >= 0) & (reached[words:] < 0)) + words
-                reached[new] = len(lengths) + 1 + len(items)
+                reached[np.flatnonzero((reached[:-words] >= 0) & (reached[words:] < 0)) + words] = len(items)
                 items.append((i, chunk))
             copies, chunk = copies - chunk, chunk * 2
     sums = np.flatnonzero(reached >= 0)
     at = int(sums[np.argmin(np.abs(sums - left))])
     while at:
-        i, chunk = items[reached[at] - len(lengths) - 1]
+        i, chunk = items[reached[at]]
         taken[i] += chunk
         at -= int(lengths[i]) * chunk
     return taken
 
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("size")
     whole, size, target = 0, int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     if size:
         whole = int(target // size)

@@ -32,7 +32,8 @@ def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(seen) > BUFFER:
                 yield pd.DataFrame({"unit": list(seen.keys()), "n": list(seen.values())})
                 seen = Counter()
-    yield pd.DataFrame({"unit": list(seen.keys()), "n": list(seen.values())})
+    if seen:
+        yield pd.DataFrame({"unit": list(seen.keys()), "n": list(seen.values())})
 
 
 def unit_pieces(docs: DataFrame, content: str) -> DataFrame:
