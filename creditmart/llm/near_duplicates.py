@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ BLOCK = 1 << 12
 MAX_MATCHES = 4
 #: Comparing two sets costs about as much as reading so many entries of the lists.
 COMPARE = 20
-#: Identifiers sent to every executor at most; more are joined by a shuffle.
+#: Pairs of identifiers sent to every executor at most; more are joined by a shuffle.
 MAX_SENT = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -166,16 +167,17 @@ def _lists(docs: DataFrame, firsts: DataFrame, counters: np.ndarray, words: int,
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").mapInPandas(prefixes, f"id {doc_id}, n long, tokens array<long>, matches int, common double")
-    rows = rows.join(firsts, "id", "left_semi")
+    rows = stored(rows.join(firsts, "id", "left_semi"), "prefixes")
     return rows.select("id", "n", "matches", "common", F.posexplode("tokens").alias("position", "token"))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of `pairs` (a, b) whose whole sets are similar."""
+def _compared(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """`pairs` (a, b) with the distance of their whole sets, 1 less their similarity, and whether they are `similar`."""
     pairs = stored(pairs.select("a", "b"), "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = stored(ids, "candidates")
-    ids = F.broadcast(ids) if ids.count() <= MAX_SENT else ids
+    sides = pairs.select("a", "b", F.posexplode(F.array("a", "b")).alias("side", "id"))
+    ids = sides.select(F.col("id").alias("doc_id")).distinct()
+    if pairs.count() <= MAX_SENT:
+        sides, ids = F.broadcast(sides), F.broadcast(ids)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,18 +185,24 @@ def _similar(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch["found_a"], batch["found_b"]):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.loc[keep, ["a", "b"]]
+            distances, similar = [], []
+            for sets_a, sets_b in zip(batch["sets_a"], batch["sets_b"]):
+                nearest, links = 1.0, False
+                for a, b in itertools.product(sets_a, sets_b):
+                    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                    shared = len(np.intersect1d(a, b, assume_unique=True))
+                    union = len(a) + len(b) - shared
+                    nearest = min(nearest, 1 - shared / max(1, union))
+                    links |= shared > 0 and 100 * shared >= percent * union
+                distances.append(nearest)
+                similar.append(links)
+            yield batch[["a", "b"]].assign(distance=distances, similar=similar)
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInPandas(sets, f"id {doc_id}, found binary")
-    found = stored(found, "candidate-sets")
-    both = pairs.join(found.toDF("b", "found_b"), "b").join(found.toDF("a", "found_a"), "a")
-    return stored(both.mapInPandas(compare, f"a {doc_id}, b {doc_id}"), "similar-pairs")
+    of = found.join(sides, "id").groupBy("a", "b")
+    both = of.agg(*[F.collect_list(F.when(F.col("side") == side, F.col("found"))).alias(c) for side, c in enumerate(("sets_a", "sets_b"))])
+    return stored(both.mapInPandas(compare, f"a {doc_id}, b {doc_id}, distance double, similar boolean"), "compared-pairs")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,23 +224,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Only shingles that several documents list can lead to a link. The most common set among those is their hub.
     shared = lists.groupBy("token").agg(F.count(F.lit(1)).alias("docs"), F.max_by("id", "common").alias("hub")).where("docs > 1")
     lists = stored(lists.drop("common").join(shared.drop("docs"), "token"), "shared-shingles")
-    hubs = lists.where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"))
-    nearest = hubs.groupBy("id").agg(F.max_by("hub", "shared").alias("hub"))
-    links = _similar(docs, nearest.select(F.col("id").alias("a"), F.col("hub").alias("b")), words, percent)
-
-    tied = components(links)
-    lists = lists.drop("hub").join(tied.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    hubs = lists.where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"), F.first("matches").alias("matches"))
+    nearest = hubs.where("shared >= matches").groupBy("id").agg(F.max_by("hub", "shared").alias("hub"))
+    to_hub = _compared(docs, nearest.select(F.col("id").alias("a"), F.col("hub").alias("b")), words, percent)
+    links = to_hub.where("similar").select("a", "b")
+
+    tied = components(links).withColumnRenamed("node", "id")
+    known = to_hub.select(F.col("a").alias("id"), F.col("b").alias("hub"), "distance").join(tied, "id", "full")
+    lists = lists.drop("hub").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     lists = stored(lists, "shared-shingles")
     open_tokens = lists.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
     lists = lists.join(open_tokens, "token", "left_semi")
-    a, b = (lists.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "matches", "position", "component")]) for side in "ab")
+    a, b = (lists.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "matches", "position", "component", "hub", "distance")]) for side in "ab")
     need = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
     matches = F.least("matches_a", "matches_b")
     within = (F.col("position_a") < F.col("n_a") - need + matches) & (F.col("position_b") < F.col("n_b") - need + matches)
     sizes = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    met = a.join(b, (a["token"] == b["token"]) & (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & sizes & within)
+    # Distances from one hub that differ by more than the limit rule a pair out: a third distance can't be less than their difference.
+    apart = (F.col("hub_a") == F.col("hub_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - percent / 100 + 1e-9)
+    untied = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & ~F.coalesce(apart, F.lit(False))
+    met = a.join(b, (a["token"] == b["token"]) & untied & sizes & within)
     pairs = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(matches).alias("matches"))
-    more = _similar(docs, pairs.where("shared >= matches"), words, percent)
+    more = _compared(docs, pairs.where("shared >= matches"), words, percent).where("similar").select("a", "b")
 
     tied = components(links.unionByName(more)).withColumnRenamed("node", "keep_id")
     linked = grouped.join(tied, "keep_id", "left")
