@@ -33,11 +33,6 @@ def strip_trailing_underscores(text: Column) -> Column:
     return F.when(text.endswith("_"), F.replace(text, F.lit("_"), F.lit(""))).otherwise(text)
 
 
-def is_integer_text(text: Column) -> Column:
-    """True when the trimmed text is an integer with an optional fraction."""
-    return F.trim(text).rlike(INTEGER_TEXT)
-
-
 def zero_if_missing(value: Column) -> Column:
     """NULL, and NaN for floating values, become 0."""
     return F.coalesce(F.nanvl(value, F.lit(None)), F.lit(0))

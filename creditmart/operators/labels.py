@@ -165,7 +165,3 @@ def leakage_check(training: DataFrame, labels: DataFrame, features: DataFrame) -
     ).select(F.lit("same_month").alias("check"), "*")
     zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["rows", "leaking_rows", "max_dpd_at_label"]}
     return pit.unionByName(same).select("check", *zero.values())
-
-
-def label_def_text(threshold: int, mob: int) -> str:
-    return label_def(threshold, mob)

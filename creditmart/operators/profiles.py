@@ -259,11 +259,12 @@ def approx_distinct_customers(feed: DataFrame, feed_name: str, lg_entries: int =
 
     A theta sketch per month: exact while the month has fewer distinct keys than
     its nominal entries (4096 by default), about 1.6% relative error beyond.
-    Sketches are merged map-side, so each task sends one small sketch per month.
+    Sketches are merged map-side, so each task sends one small sketch per month. They
+    skip empty text, so every key enters with a sign before it.
     """
     agg = feed.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.col("Customer_ID"), lg_entries)).alias("distinct_customers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "Customer_ID"), lg_entries)).alias("distinct_customers"),
     )
     return agg.select(
         F.lit(feed_name).alias("feed"), "snapshot_date", "rows", F.col("distinct_customers").cast("bigint")

@@ -50,8 +50,14 @@ class RunContext:
     created_at: dt.datetime = DEFAULT_CREATED_AT
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def stored_as(self, table: str) -> str:
+        """The lake's name of a table. Labels of another rule than the usual one have a store of their own."""
+        if table == "label_store" and (self.dpd, self.mob) != (layers.DEFAULT_DPD, layers.DEFAULT_MOB):
+            return f"label_store_{self.dpd}dpd_{self.mob}mob"
+        return table
+
     def read(self, table: str, months: list[dt.date]) -> DataFrame:
-        return self.lake.read(table, TABLES[table].schema).where(F.col("snapshot_date").isin(months))
+        return self.lake.read(self.stored_as(table), TABLES[table].schema).where(F.col("snapshot_date").isin(months))
 
 
 @dataclass(frozen=True)
@@ -59,6 +65,7 @@ class TableSpec:
     schema: T.StructType
     upstream: tuple[str, ...]
     build: Callable[[RunContext, list[dt.date]], DataFrame]
+    rebalance: bool = True
 
 
 def _bronze(feed: str) -> Callable[[RunContext, list[dt.date]], DataFrame]:
@@ -156,15 +163,18 @@ TABLES: dict[str, TableSpec] = {
     "bronze_attributes": TableSpec(schemas.ATTRIBUTES, (), _bronze("attributes")),
     "bronze_financials": TableSpec(schemas.FINANCIALS, (), _bronze("financials")),
     "bronze_clickstream": TableSpec(schemas.CLICKSTREAM, (), _bronze("clickstream")),
-    "silver_loans": TableSpec(schemas.SILVER_LOANS, ("bronze_loans",), _silver("bronze_loans", layers.silver_loans)),
+    # Silver rows stay in the month they are read from, so their writes need no shuffle.
+    "silver_loans": TableSpec(
+        schemas.SILVER_LOANS, ("bronze_loans",), _silver("bronze_loans", layers.silver_loans), rebalance=False
+    ),
     "silver_financials": TableSpec(
-        schemas.SILVER_FINANCIALS, ("bronze_financials",), _silver("bronze_financials", layers.silver_financials)
+        schemas.SILVER_FINANCIALS, ("bronze_financials",), _silver("bronze_financials", layers.silver_financials), rebalance=False
     ),
     "silver_attributes": TableSpec(
-        schemas.SILVER_ATTRIBUTES, ("bronze_attributes",), _silver("bronze_attributes", layers.silver_attributes)
+        schemas.SILVER_ATTRIBUTES, ("bronze_attributes",), _silver("bronze_attributes", layers.silver_attributes), rebalance=False
     ),
     "silver_clickstream": TableSpec(
-        schemas.SILVER_CLICKSTREAM, ("bronze_clickstream",), _silver("bronze_clickstream", layers.silver_clickstream)
+        schemas.SILVER_CLICKSTREAM, ("bronze_clickstream",), _silver("bronze_clickstream", layers.silver_clickstream), rebalance=False
     ),
     "label_store": TableSpec(schemas.LABEL_STORE, ("silver_loans",), _label_store),
     "customer_loan_rollup": TableSpec(ROLLUP_SCHEMA, ("silver_loans",), _rollup),
@@ -214,7 +224,7 @@ def context(
 def build_table(ctx: RunContext, table: str, months: list[dt.date]) -> dict[dt.date, int]:
     """Builds `months` of one table from its upstream and replaces them in the lake."""
     spec = TABLES[table]
-    return ctx.lake.write_months(table, spec.build(ctx, months), months, spec.schema, ctx.run_id)
+    return ctx.lake.write_months(ctx.stored_as(table), spec.build(ctx, months), months, spec.schema, ctx.run_id, spec.rebalance)
 
 
 def dependency_levels(tables: list[str]) -> list[list[str]]:
@@ -274,16 +284,27 @@ def stored_counts(ctx: RunContext, table: str, months: list[dt.date]) -> dict[dt
 
 
 def completed_months(ctx: RunContext, table: str, months: list[dt.date]) -> set[dt.date]:
-    """Months whose latest manifest entry matches the rows actually stored.
+    """Months that are stored as their latest write left them, and written after every table they are built from.
 
-    A month with no entry was never committed; one whose stored rows differ
-    from its entry was partly written or altered. Neither counts as complete.
+    A month with no manifest entry was never committed. One whose rows or write token
+    differ from its entry was partly written or altered. One older than the same month
+    of an upstream table is stale. None of these is complete.
     """
-    manifest = ctx.lake.manifest().where((F.col("table") == table) & F.col("snapshot_date").isin(months))
-    latest = manifest.groupBy("snapshot_date").agg(F.max_by("rows", "written_at").alias("rows")).collect()
-    recorded = {r["snapshot_date"]: int(r["rows"]) for r in latest}
-    stored = stored_counts(ctx, table, months)
-    return {m for m in months if m in recorded and recorded[m] == stored[m]}
+    names = {t: ctx.stored_as(t) for t in (table, *TABLES[table].upstream)}
+    entries = ctx.lake.manifest().where(F.col("table").isin(list(names.values())) & F.col("snapshot_date").isin(months))
+    newest = F.max_by(F.struct("rows", "written_by", "written_at"), "written_at").alias("write")
+    latest = {(r["table"], r["snapshot_date"]): r["write"] for r in entries.groupBy("table", "snapshot_date").agg(newest).collect()}
+    stored = ctx.lake.stored_writes(names[table], months)
+    done = set()
+    for month in months:
+        write = latest.get((names[table], month))
+        upstream = [latest[key] for t in TABLES[table].upstream if (key := (names[t], month)) in latest]
+        if write is None or any(w["written_at"] > write["written_at"] for w in upstream):
+            continue
+        rows, first, last = stored[month]
+        if rows == write["rows"] and (rows == 0 or first == last == write["written_by"]):
+            done.add(month)
+    return done
 
 
 RESUME_SCHEMA = T.StructType(AUDIT_SCHEMA.fields + [T.StructField("rebuilt", T.BooleanType())])

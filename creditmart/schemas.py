@@ -199,8 +199,3 @@ FEATURE_STORE_COLUMNS = (
     + FEATURE_METADATA
     + ["snapshot_date"]
 )
-
-
-def ddl(schema: T.StructType) -> str:
-    """Schema as a DDL string, for readers and for messages."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -65,7 +65,3 @@ def conform(feed: str, df: DataFrame) -> DataFrame:
 def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     """Reads a raw feed with its declared schema; fails before landing if the schema differs."""
     return conform(feed, spark.read.parquet(feed_path(source_dir, feed)))
-
-
-def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {feed: read_feed(spark, source_dir, feed) for feed in FEEDS}

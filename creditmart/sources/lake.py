@@ -10,6 +10,7 @@ never touched. Row counts per month are read back from the write's own files.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
@@ -31,6 +32,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("snapshot_date", T.DateType()),
         T.StructField("rows", T.LongType()),
         T.StructField("run_id", T.StringType()),
+        T.StructField("written_by", T.StringType()),
         T.StructField("written_at", T.TimestampType()),
     ]
 )
@@ -39,8 +41,9 @@ MANIFEST_SCHEMA = T.StructType(
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: `spark.checkpoint.dir`.
 
-    When the session names none (a local session, as in tests) a fresh local
-    folder is created and registered as the session's checkpoint folder.
+    When a local session names none, a fresh local folder is created and registered
+    as its checkpoint folder. On a cluster such a folder would not be shared, so the
+    setting is required there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -49,6 +52,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="creditmart-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -86,10 +91,9 @@ class Lake:
     name with their declared types.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rebalance: bool = True, csv_tables: frozenset = frozenset()):
+    def __init__(self, spark: SparkSession, root: str, csv_tables: frozenset = frozenset()):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rebalance = rebalance
         self.csv_tables = frozenset(csv_tables)
 
     def path(self, table: str) -> str:
@@ -102,9 +106,13 @@ class Lake:
         months: list[dt.date],
         schema: T.StructType,
         run_id: str | None = None,
+        rebalance: bool = True,
     ) -> dict[dt.date, int]:
         """Replaces `months` of `table` with the rows of `df` and returns rows per month.
 
+        `rebalance` brings the rows of a month together, so that few files hold it. Rows
+        that were read month by month already lie that way and need no shuffle.
+
         `df` must hold only rows of those months; it is evaluated once. Rows per
         month are then counted from the write-token column of the written files
         (one constant, dictionary-encoded column), and months of the range the
@@ -117,7 +125,7 @@ class Lake:
         # write replaced, and their rows, can be told apart from months it left alone.
         token = uuid.uuid4().hex
         stamped = ordered.withColumn(WRITTEN_BY, F.lit(token))
-        if self.rebalance:
+        if rebalance:
             stamped = stamped.hint("rebalance", PARTITION)
         if table in self.csv_tables:
             writer = csv_feed.csv_writer(stamped).format("csv")
@@ -126,7 +134,8 @@ class Lake:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).save(
             self.path(table)
         )
-        counts = self._rows_written(table, months, token)
+        written = self.stored_writes(table, months)
+        counts = {m: rows if last == token else 0 for m, (rows, _, last) in written.items()}
         empty = self.spark.createDataFrame([], without_partition(schema))
         for month, rows in counts.items():
             if rows == 0:
@@ -135,25 +144,25 @@ class Lake:
                     csv_feed.csv_writer(empty).mode("overwrite").csv(target)
                 else:
                     empty.write.mode("overwrite").parquet(target)
-        self.record(table, counts, run_id)
+        self.record(table, counts, run_id, token)
         return counts
 
-    def _rows_written(self, table: str, months: list[dt.date], token: str) -> dict[dt.date, int]:
+    def stored_writes(self, table: str, months: list[dt.date]) -> dict[dt.date, tuple[int, str | None, str | None]]:
+        """Per month the rows stored, and the least and greatest token of the writes that made them.
+
+        Both tokens are the same where a single write made all rows that carry one.
+        """
         stamps = T.StructType([T.StructField(WRITTEN_BY, T.StringType()), T.StructField(PARTITION, T.DateType())])
-        if table in self.csv_tables:
-            written = csv_feed.cast_to_schema(csv_feed.read_csv_text(self.spark, self.path(table)), stamps)
-        else:
-            written = self.spark.read.schema(stamps).parquet(self.path(table))
         found = (
-            written
-            .where(F.col(PARTITION).isin(months) & (F.col(WRITTEN_BY) == token))
+            self.read(table, stamps)
+            .where(F.col(PARTITION).isin(months))
             .groupBy(PARTITION)
-            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(WRITTEN_BY).alias("first"), F.max(WRITTEN_BY).alias("last"))
             .collect()
         )
         # At most one row per month of the range.
-        by_month = {r[PARTITION]: int(r["n"]) for r in found}
-        return {m: by_month.get(m, 0) for m in months}
+        by_month = {r[PARTITION]: (int(r["n"]), r["first"], r["last"]) for r in found}
+        return {m: by_month.get(m, (0, None, None)) for m in months}
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """Every month of a table, with the partition column restored; empty if never written."""
@@ -177,14 +186,14 @@ class Lake:
         """Months `start`..`end` of a table; the date filter prunes partitions."""
         return self.read(table, schema).where(F.col(PARTITION).between(F.lit(start), F.lit(end)))
 
-    def record(self, table: str, counts: dict[dt.date, int], run_id: str | None) -> None:
+    def record(self, table: str, counts: dict[dt.date, int], run_id: str | None, written_by: str | None = None) -> None:
         """Appends completed table months to the manifest, after their data is committed.
 
         Each table appends under its own `table=<name>` folder, so tables written by
         concurrent jobs never share a staging folder.
         """
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(m, int(n), run_id or "", now) for m, n in counts.items()]
+        rows = [(m, int(n), run_id or "", written_by, now) for m, n in counts.items()]
         if rows:
             entries = T.StructType([f for f in MANIFEST_SCHEMA.fields if f.name != "table"])
             self.spark.createDataFrame(rows, entries).coalesce(1).write.mode("append").parquet(

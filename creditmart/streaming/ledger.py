@@ -3,19 +3,19 @@
 The ledger arrives in `ingested_at` order; late rows can belong to months long
 closed. Every job keeps its progress in a checkpoint folder and writes to an
 idempotent sink, so it can be stopped and restarted at any point without losing
-or repeating rows. Start a job, then wait with `run_until_caught_up`.
+or repeating rows. Except for the landed table, every job reduces each micro-batch by
+itself and its reader combines the batches. No row is ever too late, in whatever order
+rows arrive. Start a job, then wait with `run_until_caught_up`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditmart import schemas
 from creditmart.operators import layers
@@ -78,71 +78,50 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def _alert_once(retention_months: int):
-    def first_alert(key, batches, state: GroupState):
-        """Per loan: emit the earliest qualifying row once, then remember that the loan has alerted."""
-        if state.hasTimedOut:
-            # The loan's alert is older than any row it can still produce: forget it.
-            state.remove()
-            return
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        frame = pd.concat(list(batches), ignore_index=True)
-        if frame.empty:
-            return
-        first = frame.sort_values(["alert_at", "snapshot_date", "dpd"], kind="mergesort").head(1)
-        state.update((True,))
-        alerted = pd.Timestamp(first["alert_at"].iloc[0])
-        expiry = alerted + pd.DateOffset(months=retention_months)
-        state.setTimeoutTimestamp(int(expiry.timestamp() * 1000))
-        yield first[ALERT_SCHEMA.fieldNames()]
-
-    return first_alert
+def _earliness() -> Column:
+    """Earliest arrival first, then oldest snapshot, then fewest days past due; the key settles the rest."""
+    return F.struct("alert_at", "snapshot_date", "dpd", "Customer_ID")
 
 
 def dpd_alerts(
-    arrivals: DataFrame,
-    alerts_dir: str,
-    checkpoint: str,
-    threshold: int = 30,
-    available_now: bool = True,
-    retention_months: int = 36,
+    arrivals: DataFrame, alerts_dir: str, checkpoint: str, threshold: int = 30, available_now: bool = True
 ) -> StreamingQuery:
     """One alert per loan, the first time an arriving month snapshot shows it `threshold`+ days past due.
 
-    Days past due follow the silver rules on the arriving row alone. Only
-    qualifying rows reach the per-loan state, which holds one flag per alerted
-    loan; because arrivals come in `ingested_at` order, the first micro-batch
-    holding a qualifying row decides the alert, and within it the earliest row
-    (by arrival, then snapshot, then days past due) is chosen.
-
-    The watermark follows arrival time, which only moves forward, so rows about
-    old months are never dropped as late. A loan's flag is dropped
-    `retention_months` after its alert, longer than any loan keeps reporting
-    (tenures run to 24 months and rows arrive at most months late), so state
-    stays bounded by the loans alerted in that window.
+    Days past due follow the silver rules on the arriving row alone. Each micro-batch
+    writes the earliest qualifying row of each of its loans to the alert log.
+    `read_alerts` returns the earliest of these per loan, so a loan that falls overdue
+    again, however much later, has no second alert, and one that arrives out of order
+    takes the place of a later one.
     """
     silver = layers.silver_loans(arrivals.where(is_month_snapshot(F.col("snapshot_date"))))
-    qualifying = (
-        silver.where(F.col("dpd") >= threshold)
-        .select("loan_id", "Customer_ID", "snapshot_date", "dpd", F.col("ingested_at").alias("alert_at"))
-        .withWatermark("alert_at", "1 day")
-    )
-    alerts = qualifying.groupBy("loan_id").applyInPandasWithState(
-        _alert_once(retention_months),
-        outputStructType=ALERT_SCHEMA,
-        stateStructType="alerted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", alerts_dir)
-    return _start(writer, checkpoint, "ledger_dpd_alerts", available_now)
+    qualifying = silver.where(F.col("dpd") >= threshold).withColumn("alert_at", F.col("ingested_at"))
+
+    def earliest(batch: DataFrame, batch_id: int) -> None:
+        write_changes(alerts_dir)(_earliest_alerts(batch.select(*ALERT_SCHEMA.fieldNames())), batch_id)
+
+    return _start(qualifying.writeStream.foreachBatch(earliest), checkpoint, "ledger_dpd_alerts", available_now)
+
+
+def _earliest_alerts(alerts: DataFrame) -> DataFrame:
+    values = [c for c in alerts.columns if c != "loan_id"]
+    picked = alerts.groupBy("loan_id").agg(F.min_by(F.struct(*values), _earliness()).alias("v"))
+    return picked.select("loan_id", *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_dir).select(*ALERT_SCHEMA.fieldNames())
+def _alert_log(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    return spark.read.schema(T.StructType(ALERT_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])).parquet(alerts_dir)
+
+
+def read_alerts(spark: SparkSession, alerts_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The alert of each loan that has one."""
+    log = since_snapshot(spark, _alert_log(spark, alerts_dir), snapshot_dir)
+    return _earliest_alerts(log).select(*ALERT_SCHEMA.fieldNames())
+
+
+def compact_alerts(spark: SparkSession, alerts_dir: str, snapshot_dir: str) -> int | None:
+    """Snapshots the alert log up to its newest batch; returns that batch id."""
+    return write_snapshot(spark, _alert_log(spark, alerts_dir), snapshot_dir, _earliest_alerts)
 
 
 # Current loan state --------------------------------------------------------------------------
@@ -159,17 +138,16 @@ def _recency() -> Column:
 def loan_state(arrivals: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Upserts each arriving month snapshot into a loan-keyed state table.
 
-    A streaming aggregation keeps, per loan, the row with the greatest
-    (snapshot_date, ingested_at): a late correction replaces the state only when it
-    is newer. Changed loans of each micro-batch go to the change log.
+    Each micro-batch writes, per loan, its row with the greatest (snapshot_date,
+    ingested_at) to the change log. `read_loan_state` picks the newest of these, so a
+    late correction replaces the state only when it is newer.
     """
     silver = layers.silver_loans(arrivals.where(is_month_snapshot(F.col("snapshot_date"))))
-    latest = silver.groupBy("loan_id").agg(
-        F.max_by(F.struct(*STATE_COLUMNS[1:]), _recency()).alias("s")
-    )
-    changed = latest.select("loan_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
-    writer = changed.writeStream.outputMode("update").foreachBatch(write_changes(log_dir))
-    return _start(writer, checkpoint, "ledger_loan_state", available_now)
+
+    def newest(batch: DataFrame, batch_id: int) -> None:
+        write_changes(log_dir)(latest_by_key(batch.select(*STATE_COLUMNS), ["loan_id"], _recency()), batch_id)
+
+    return _start(silver.writeStream.foreachBatch(newest), checkpoint, "ledger_loan_state", available_now)
 
 
 LOAN_STATE_SCHEMA = T.StructType(
@@ -209,93 +187,45 @@ def closes_at(snapshot_date: Column, limit_days: int) -> Column:
 
 
 def portfolio_on_time(
-    arrivals: DataFrame,
-    on_time_dir: str,
-    late_dir: str,
-    checkpoint_root: str,
-    limit_days: int = 5,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
+    arrivals: DataFrame, log_dir: str, checkpoint: str, limit_days: int = 5, available_now: bool = True
+) -> StreamingQuery:
     """Monthly totals of on-time rows, closed at the lateness limit, plus a separate count of late rows.
 
-    On-time rows feed a streaming aggregation per snapshot month whose event time is
-    the month's closing time. The watermark trails the newest closing time seen by
-    one long month plus the limit, which (with arrivals in `ingested_at` order) never
-    passes a month before its closing time; once it does, that month's state is
-    dropped and its totals are final. Rows past the limit never reach that state:
-    they are counted per micro-batch in their own change log.
+    Whether a row is on time depends on its own arrival alone: late rows never change
+    a month's totals, and no month has to be held open for them. Each micro-batch adds
+    its counts per snapshot month to the log; `read_portfolio_on_time` adds them up.
     """
-    months = arrivals.where(is_month_snapshot(F.col("snapshot_date"))).withColumn(
-        "close_at", closes_at(F.col("snapshot_date"), limit_days)
-    )
-    on_time = months.where(F.col("ingested_at") < F.col("close_at"))
-    late = months.where(~(F.col("ingested_at") < F.col("close_at")))
-    totals = (
-        on_time.withWatermark("close_at", f"{31 + limit_days} days")
-        .groupBy("close_at", "snapshot_date")
-        .agg(
-            F.count(F.lit(1)).alias("on_time_rows"),
-            F.sum(F.col("balance").cast("double")).alias("on_time_balance"),
+    months = arrivals.where(is_month_snapshot(F.col("snapshot_date")))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        on_time = F.col("ingested_at") < closes_at(F.col("snapshot_date"), limit_days)
+        totals = batch.groupBy("snapshot_date").agg(
+            F.count_if(on_time).alias("on_time_rows"),
+            F.count_if(~on_time).alias("late_rows"),
+            F.sum(F.when(on_time, F.col("balance").cast("double"))).alias("on_time_balance"),
         )
-        .drop("close_at")
-    )
-    q_on_time = _start(
-        totals.writeStream.outputMode("update").foreachBatch(write_changes(on_time_dir)),
-        f"{checkpoint_root}/on_time",
-        "ledger_portfolio_on_time",
-        available_now,
-    )
+        write_changes(log_dir)(totals, batch_id)
 
-    def count_late(batch: DataFrame, batch_id: int) -> None:
-        write_changes(late_dir)(batch.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("late_rows")), batch_id)
+    return _start(months.writeStream.foreachBatch(count), checkpoint, "ledger_portfolio_on_time", available_now)
 
-    q_late = _start(
-        late.writeStream.outputMode("append").foreachBatch(count_late),
-        f"{checkpoint_root}/late",
-        "ledger_portfolio_late_rows",
-        available_now,
-    )
-    return [q_on_time, q_late]
 
-
-ON_TIME_LOG = "snapshot_date date, on_time_rows bigint, on_time_balance double, batch_id bigint"
-LATE_ROWS_LOG = "snapshot_date date, late_rows bigint, batch_id bigint"
+ON_TIME_LOG = "snapshot_date date, on_time_rows bigint, late_rows bigint, on_time_balance double, batch_id bigint"
 
 
 def _on_time_totals(log: DataFrame) -> DataFrame:
-    return latest_by_key(log, ["snapshot_date"], keep_batch=True)
-
+    sums = [F.sum(c).alias(c) for c in ("on_time_rows", "late_rows", "on_time_balance")]
+    return log.groupBy("snapshot_date").agg(*sums, F.max(BATCH).alias(BATCH))
 
-def _late_row_totals(log: DataFrame) -> DataFrame:
-    """Late rows are counted per batch, so a month's total is the sum over batches."""
-    return log.groupBy("snapshot_date").agg(
-        F.sum("late_rows").cast("bigint").alias("late_rows"), F.max(BATCH).alias(BATCH)
-    )
 
+def read_portfolio_on_time(spark: SparkSession, log_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Per snapshot month: totals of its on-time rows, and the late rows counted so far."""
+    log = since_snapshot(spark, spark.read.schema(ON_TIME_LOG).parquet(log_dir), snapshot_dir)
+    return _on_time_totals(log).drop(BATCH)
 
-def read_portfolio_on_time(
-    spark: SparkSession, on_time_dir: str, late_dir: str, snapshot_dir: str | None = None
-) -> DataFrame:
-    """Per snapshot month: final on-time totals joined with all late rows counted so far."""
-    on_time_log = spark.read.schema(ON_TIME_LOG).parquet(on_time_dir)
-    late_log = spark.read.schema(LATE_ROWS_LOG).parquet(late_dir)
-    on_time_snaps = None if snapshot_dir is None else f"{snapshot_dir}/on_time"
-    late_snaps = None if snapshot_dir is None else f"{snapshot_dir}/late"
-    on_time = _on_time_totals(since_snapshot(spark, on_time_log, on_time_snaps)).drop(BATCH)
-    late = _late_row_totals(since_snapshot(spark, late_log, late_snaps)).drop(BATCH)
-    return on_time.join(late, "snapshot_date", "full").select(
-        "snapshot_date",
-        F.coalesce("on_time_rows", F.lit(0)).cast("bigint").alias("on_time_rows"),
-        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
-        "on_time_balance",
-    )
 
-
-def compact_portfolio_on_time(spark: SparkSession, on_time_dir: str, late_dir: str, snapshot_dir: str) -> None:
-    """Snapshots both change logs of the on-time portfolio job up to their newest batches."""
-    on_time_log = spark.read.schema(ON_TIME_LOG).parquet(on_time_dir)
-    write_snapshot(spark, on_time_log, f"{snapshot_dir}/on_time", _on_time_totals)
-    write_snapshot(spark, spark.read.schema(LATE_ROWS_LOG).parquet(late_dir), f"{snapshot_dir}/late", _late_row_totals)
+def compact_portfolio_on_time(spark: SparkSession, log_dir: str, snapshot_dir: str) -> int | None:
+    """Snapshots the log of the on-time portfolio job up to its newest batch; returns that batch id."""
+    return write_snapshot(spark, spark.read.schema(ON_TIME_LOG).parquet(log_dir), snapshot_dir, _on_time_totals)
 
 
 # Late-arrival monitor -----------------------------------------------------------------------------
@@ -311,43 +241,39 @@ def late_arrival_monitor(
 ) -> StreamingQuery:
     """Per arrival day: rows whose snapshot month is older than the month before the arrival month.
 
-    A day-long event-time window on `ingested_at` (UTC days) groups the rows; the
-    watermark closes a day one day after it ends, dropping its state.
+    Each micro-batch adds its counts per arrival day (in UTC) and snapshot month to the
+    log; `read_late_arrivals` combines them.
     """
     arrival_date = utc_date(F.col("ingested_at"))
     month = F.trunc(F.col("snapshot_date"), "month")
-    late = arrivals.where(month < F.add_months(F.trunc(arrival_date, "month"), -1)).withColumn("month", month)
-    per_day = (
-        late.withWatermark("ingested_at", "1 day")
-        .groupBy(F.window("ingested_at", "1 day").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("late_rows"),
-            F.min("snapshot_date").alias("oldest_snapshot"),
-            F.collect_set("month").alias("months"),
-        )
-        .select(
-            utc_date(F.col("w.start")).alias("arrival_date"),
-            "late_rows",
-            "oldest_snapshot",
-            F.size("months").cast("bigint").alias("months_touched"),
-        )
-    )
-    writer = per_day.writeStream.outputMode("update").foreachBatch(write_changes(log_dir))
-    return _start(writer, checkpoint, "ledger_late_arrival_monitor", available_now)
+    late = arrivals.where(month < F.add_months(F.trunc(arrival_date, "month"), -1))
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        per_day = batch.groupBy(arrival_date.alias("arrival_date"), month.alias("month"))
+        totals = per_day.agg(F.count(F.lit(1)).alias("late_rows"), F.min("snapshot_date").alias("oldest_snapshot"))
+        write_changes(log_dir)(totals, batch_id)
 
-LATE_ARRIVALS_LOG = "arrival_date date, late_rows bigint, oldest_snapshot date, months_touched bigint, batch_id bigint"
+    return _start(late.writeStream.foreachBatch(count), checkpoint, "ledger_late_arrival_monitor", available_now)
 
 
-def _latest_per_day(log: DataFrame) -> DataFrame:
-    return latest_by_key(log, ["arrival_date"], keep_batch=True)
+LATE_ARRIVALS_LOG = "arrival_date date, month date, late_rows bigint, oldest_snapshot date, batch_id bigint"
+
+
+def _per_day_and_month(log: DataFrame) -> DataFrame:
+    return log.groupBy("arrival_date", "month").agg(
+        F.sum("late_rows").alias("late_rows"), F.min("oldest_snapshot").alias("oldest_snapshot"), F.max(BATCH).alias(BATCH)
+    )
 
 
 def read_late_arrivals(spark: SparkSession, log_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     log = since_snapshot(spark, spark.read.schema(LATE_ARRIVALS_LOG).parquet(log_dir), snapshot_dir)
-    return _latest_per_day(log).drop(BATCH)
+    return _per_day_and_month(log).groupBy("arrival_date").agg(
+        F.sum("late_rows").alias("late_rows"),
+        F.min("oldest_snapshot").alias("oldest_snapshot"),
+        F.count(F.lit(1)).alias("months_touched"),
+    )
 
 
 def compact_late_arrivals(spark: SparkSession, log_dir: str, snapshot_dir: str) -> int | None:
     """Snapshots the late-arrival monitor's change log up to its newest batch."""
-    return write_snapshot(spark, spark.read.schema(LATE_ARRIVALS_LOG).parquet(log_dir), snapshot_dir, _latest_per_day)
+    return write_snapshot(spark, spark.read.schema(LATE_ARRIVALS_LOG).parquet(log_dir), snapshot_dir, _per_day_and_month)

@@ -120,3 +120,32 @@ def test_preview_is_repeatable(spark, full_run):
     again = ctx.lake.preview("label_store", schema, ["snapshot_date", "loan_id"]).collect()
     assert first == again and len(first) == min(20, ctx.lake.read("label_store", schema).count())
     assert [(r["snapshot_date"], r["loan_id"]) for r in first] == sorted((r["snapshot_date"], r["loan_id"]) for r in first)
+
+
+def test_resume_rebuilds_what_an_unfinished_second_backfill_made_stale(spark, raw, full_run):
+    _, _, expected = full_run
+    root = fresh_dir(spark, "stale")
+    old = dict(raw, loans=raw["loans"].withColumn("overdue_amt", F.lit(0.0)))
+    pipeline.build_tables(pipeline.context(spark, "", root, raw=old), pipeline.BACKFILL_TABLES, MONTHS)
+    now = pipeline.context(spark, "", root, raw=raw)
+    pipeline.build_tables(now, pipeline.BACKFILL_TABLES[:4], MONTHS)  # stopped after bronze
+    pipeline.resume_backfill(now, START, END)
+    assert _tables(now) == expected
+
+
+def test_labels_of_another_rule_have_their_own_store(spark, raw, full_run):
+    _, _, expected = full_run
+    root = fresh_dir(spark, "rules")
+    usual = pipeline.context(spark, "", root, raw=raw)
+    pipeline.build_tables(usual, pipeline.BACKFILL_TABLES, MONTHS)
+    stricter = pipeline.context(spark, "", root, dpd=60, raw=raw)
+    pipeline.rerun_month(stricter, MONTHS[1])
+    assert _tables(usual)["label_store"] == expected["label_store"]
+    rules = {r[0] for r in stricter.read("label_store", MONTHS).select("label_def").distinct().collect()}
+    assert rules <= {"60dpd_6mob"}
+
+
+def test_silver_writes_do_not_shuffle():
+    assert [t for t, spec in pipeline.TABLES.items() if not spec.rebalance] == [
+        "silver_loans", "silver_financials", "silver_attributes", "silver_clickstream"
+    ]
