@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.operators.layers import label_def
 
 POINT_IN_TIME_FEATURES = [
     "Age",
