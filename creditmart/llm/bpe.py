@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 
@@ -19,36 +20,42 @@ def vocabulary(path: str) -> str:
         return f.read()
 
 
-class Words(dict):
-    """Results per word, computed on first use and dropped together when they are too many."""
-
-    def __init__(self, of):
-        super().__init__()
-        self.of = of
-
-    def __missing__(self, word: str):
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        found = self[word] = self.of(word)
-        return found
-
-
 @functools.lru_cache(maxsize=2)
 def tokenizer(content: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_str(content)
 
 
-@functools.lru_cache(maxsize=2)
-def word_ids(content: str) -> Words:
-    """Token ids of a text without spaces or line feeds, as little-endian 32-bit numbers."""
-    encode = tokenizer(content).encode
-    return Words(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+class Words:
+    """Token ids of words, as little-endian 32-bit numbers. Each is computed once, and all are dropped when they are too many."""
 
+    def __init__(self, content: str):
+        self.encode = tokenizer(content).encode_batch_fast
+        self.known: dict[str, bytes] = {}
 
-def ids_of(text: str, words: Words) -> bytes:
-    """Token ids of a text, for a tokenizer that drops white space and never joins across it."""
-    return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+    def ids_of(self, text: str) -> bytes:
+        """Token ids of a text, for a tokenizer that drops white space and never joins across it."""
+        words = text.replace("\n", " ").split(" ")
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > MAX_WORDS:
+            self.known.clear()
+            new = set(words)
+        if new:
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.encode(words, add_special_tokens=False)]
+        ids, at = np.array(list(itertools.chain.from_iterable(found)), "<u4").tobytes(), 0
+        for word, own in zip(words, found):
+            self.known[word] = ids[at : at + 4 * len(own)]
+            at += 4 * len(own)
+
+
+@functools.lru_cache(maxsize=2)
+def words_of(content: str) -> Words:
+    """The words that this Python worker remembers of a tokenizer."""
+    return Words(content)
 
 
 _UNIT = re.compile(r"(?<=\S)(?= \S)")

@@ -37,11 +37,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
     content, end = bpe.vocabulary(tokenizer_file), np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = bpe.word_ids(content)
+        words = bpe.words_of(content)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = memoryview(bpe.ids_of(text or "", words) + end)
+                ids = memoryview(words.ids_of(text or "") + end)
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at : at + 4 * max_tokens]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

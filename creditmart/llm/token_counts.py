@@ -40,9 +40,9 @@ def unit_pieces(docs: DataFrame, content: str) -> DataFrame:
     """Each distinct pre-token of `docs` with its occurrences `n` and the number of its `pieces`."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = bpe.tokenizer(content).encode
+        encode = bpe.tokenizer(content).encode_batch_fast
         for batch in batches:
-            yield batch.assign(pieces=[len(encode(u, add_special_tokens=False)) for u in batch["unit"]])
+            yield batch.assign(pieces=[len(e) for e in encode(batch["unit"].to_list(), add_special_tokens=False)])
 
     units = docs.select("text").mapInPandas(_frequencies, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
     return units.mapInPandas(pieces, "unit string, n long, pieces long")
