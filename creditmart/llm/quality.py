@@ -109,8 +109,11 @@ def train(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Model:
     bytes are left out.
     """
     known = labels.where(F.col("quality").isNotNull() & ~held_out()).select("doc_id", "quality")
-    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAIN_BYTES).select("doc_id", "text")
-    chosen = short.join(known, "doc_id").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "quality", "text").limit(TRAIN_DOCS)
+    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAIN_BYTES)
+    order = F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "quality"
+    # The sample is chosen by id, so that only its own texts travel.
+    ids = short.select("doc_id").join(known, "doc_id").distinct().orderBy(*order).limit(TRAIN_DOCS)
+    chosen = short.select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy(*order, "text").limit(TRAIN_DOCS)
     table = chosen.select("text", "quality").toArrow()
     return fit(table["text"].to_pylist(), np.array(table["quality"].to_pylist(), np.float32), seed=seed)
 
