@@ -10,8 +10,10 @@ result is exact whatever its collisions.
 
 Groups of copies are kept from making a pair of every two members. Documents with equal
 sets count as one. Each document is then compared with the most ordinary one of those
-that share its rare shingles, which links most groups in one step. Only documents that
-are not yet in one component are joined after that.
+that share its rare shingles, their hub, which links most groups in one step. Only
+documents that are not yet in one component are joined after that. Those with one hub are
+joined on the shingles in which they differ from it: most of a group shares the hub's
+shingles, but few share the same changes.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,10 +142,14 @@ def _counters(described: DataFrame) -> np.ndarray:
     return counters.ravel()
 
 
+def _rarest_first(found: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    return np.lexsort((found, counters[_slots(found)]))
+
+
 def prefix(found: np.ndarray, counters: np.ndarray, background: float, percent: int) -> tuple[np.ndarray, int, float]:
     """A set's rarest shingles in order, how many of them a similar set must share, and how common the whole set is."""
     common = counters[_slots(found)]
-    order = np.lexsort((found, common))
+    order = _rarest_first(found, counters)
     base = len(found) - -(-percent * len(found) // 100)
     matches = np.arange(1, min(MAX_MATCHES, len(found) - base) + 1)
     expected = np.cumsum(np.maximum(common[order] - background, 0.0) + 1)[base + matches - 1]
@@ -150,9 +157,8 @@ def prefix(found: np.ndarray, counters: np.ndarray, background: float, percent:
     return found[order[: base + best]].view(np.int64), best, float(np.log2(common + 1.0).mean())
 
 
-def _lists(docs: DataFrame, firsts: DataFrame, counters: np.ndarray, words: int, percent: int) -> DataFrame:
+def _lists(docs: DataFrame, firsts: DataFrame, sent: Broadcast, words: int, percent: int) -> DataFrame:
     """One row per document and shingle of its prefix, for the first document of each set."""
-    sent = docs.sparkSession.sparkContext.broadcast(counters)
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = sent.value
@@ -171,8 +177,12 @@ def _lists(docs: DataFrame, firsts: DataFrame, counters: np.ndarray, words: int,
     return rows.select("id", "n", "matches", "common", F.posexplode("tokens").alias("position", "token"))
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """`pairs` (a, b) with the distance of their whole sets, 1 less their similarity, and whether they are `similar`."""
+def _compared(docs: DataFrame, pairs: DataFrame, sent: Broadcast, words: int, percent: int) -> DataFrame:
+    """`pairs` (a, b) with whether their whole sets are `similar`, the size n of a's set and the `difference` of the two.
+
+    The difference lists the shingles that only one of them has, rarest first. It is null
+    where it isn't smaller than a's set or where a doc_id has several texts.
+    """
     pairs = stored(pairs.select("a", "b"), "candidate-pairs")
     sides = pairs.select("a", "b", F.posexplode(F.array("a", "b")).alias("side", "id"))
     ids = sides.select(F.col("id").alias("doc_id")).distinct()
@@ -184,25 +194,50 @@ def _compared(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
             yield pd.DataFrame({"id": batch["doc_id"], "found": [shingles(t, words).tobytes() for t in batch["text"]]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = sent.value
         for batch in batches:
-            distances, similar = [], []
+            similar, sizes, differences = [], [], []
             for sets_a, sets_b in zip(batch["sets_a"], batch["sets_b"]):
-                nearest, links = 1.0, False
+                links, difference = False, None
                 for a, b in itertools.product(sets_a, sets_b):
                     a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                     shared = len(np.intersect1d(a, b, assume_unique=True))
                     union = len(a) + len(b) - shared
-                    nearest = min(nearest, 1 - shared / max(1, union))
                     links |= shared > 0 and 100 * shared >= percent * union
-                distances.append(nearest)
+                    if len(sets_a) == len(sets_b) == 1 and union - shared < len(a):
+                        only_one = np.setxor1d(a, b, assume_unique=True)
+                        difference = only_one[_rarest_first(only_one, counters)].view(np.int64)
                 similar.append(links)
-            yield batch[["a", "b"]].assign(distance=distances, similar=similar)
+                sizes.append(len(a))
+                differences.append(difference)
+            yield batch[["a", "b"]].assign(similar=similar, n=sizes, difference=differences)
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInPandas(sets, f"id {doc_id}, found binary")
     of = found.join(sides, "id").groupBy("a", "b")
     both = of.agg(*[F.collect_list(F.when(F.col("side") == side, F.col("found"))).alias(c) for side, c in enumerate(("sets_a", "sets_b"))])
-    return stored(both.mapInPandas(compare, f"a {doc_id}, b {doc_id}, distance double, similar boolean"), "compared-pairs")
+    return stored(both.mapInPandas(compare, f"a {doc_id}, b {doc_id}, similar boolean, n long, difference array<long>"), "compared-pairs")
+
+
+def _differing_alike(near: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents with one hub, not yet in one component, that may be similar.
+
+    `near` has a row per document and shingle of its difference from its hub. Similar sets
+    differ in at most (100 - percent) / (100 + percent) of the sum of their sizes, so two
+    differences from one hub must share `need` shingles, and the rarest ones of both
+    without the last need - 1 have one in common. As at most one of the two is similar to
+    the hub, `need` is large enough to leave only the first 100 / (100 + percent) of the
+    smaller difference.
+    """
+    several = near.groupBy("hub", "token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    near = near.join(several.select("hub", "token"), ["hub", "token"], "left_semi")
+    a, b = (near.select("hub", "token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "size", "position", "component")]) for side in "ab")
+    a = a.where(F.col("position_a") * (100 + percent) < 100 * F.col("size_a"))
+    ordered = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
+    need = F.ceil(((100 + percent) * F.expr("size_a + size_b") - (100 - percent) * F.expr("n_a + n_b")) / (2 * (100 + percent)))
+    within = (F.col("position_a") <= F.col("size_a") - need) & (F.col("position_b") <= F.col("size_b") - need)
+    met = a.join(b, (a["hub"] == b["hub"]) & (a["token"] == b["token"]) & ordered & (F.col("component_a") != F.col("component_b")) & within)
+    return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -215,37 +250,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     of all its texts.
     """
     described = _described(docs, words)
-    counters = _counters(described)
+    sent = docs.sparkSession.sparkContext.broadcast(_counters(described))
     sets = described.where("block IS NULL").select("id", "digest", F.col("n_shingles").alias("n_bytes"))
     grouped = stored(group_copies(sets, keep="smallest"), "equal-sets")
     firsts = grouped.where("n_bytes > 0 AND id = keep_id").select("id").distinct()
 
-    lists = _lists(docs, firsts, counters, words, percent)
+    lists = _lists(docs, firsts, sent, words, percent)
     # Only shingles that several documents list can lead to a link. The most common set among those is their hub.
     shared = lists.groupBy("token").agg(F.count(F.lit(1)).alias("docs"), F.max_by("id", "common").alias("hub")).where("docs > 1")
     lists = stored(lists.drop("common").join(shared.drop("docs"), "token"), "shared-shingles")
     hubs = lists.where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"), F.first("matches").alias("matches"))
     nearest = hubs.where("shared >= matches").groupBy("id").agg(F.max_by("hub", "shared").alias("hub"))
-    to_hub = _compared(docs, nearest.select(F.col("id").alias("a"), F.col("hub").alias("b")), words, percent)
+    to_hub = _compared(docs, nearest.select(F.col("id").alias("a"), F.col("hub").alias("b")), sent, words, percent)
     links = to_hub.where("similar").select("a", "b")
 
     tied = components(links).withColumnRenamed("node", "id")
-    known = to_hub.select(F.col("a").alias("id"), F.col("b").alias("hub"), "distance").join(tied, "id", "full")
+    close = to_hub.where("difference IS NOT NULL").withColumnsRenamed({"a": "id", "b": "hub"}).join(tied, "id", "left")
+    near = close.select("id", "hub", "n", F.coalesce("component", "id").alias("component"), F.size("difference").alias("size"), F.posexplode("difference").alias("position", "token"))
+    changed_alike = _differing_alike(near, percent)
+
+    known = close.select("id", "hub").join(tied, "id", "full")
     lists = lists.drop("hub").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     lists = stored(lists, "shared-shingles")
-    open_tokens = lists.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
+    spread = lists.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("hub").alias("hub"), F.max("hub").alias("other_hub"), F.count_if(F.col("hub").isNull()).alias("no_hub")
+    )
+    open_tokens = spread.where("low <> high AND (no_hub > 0 OR hub <> other_hub)").select("token")
     lists = lists.join(open_tokens, "token", "left_semi")
-    a, b = (lists.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "matches", "position", "component", "hub", "distance")]) for side in "ab")
+    a, b = (lists.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "matches", "position", "component", "hub")]) for side in "ab")
     need = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
     matches = F.least("matches_a", "matches_b")
     within = (F.col("position_a") < F.col("n_a") - need + matches) & (F.col("position_b") < F.col("n_b") - need + matches)
     sizes = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    # Distances from one hub that differ by more than the limit rule a pair out: a third distance can't be less than their difference.
-    apart = (F.col("hub_a") == F.col("hub_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - percent / 100 + 1e-9)
-    untied = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & ~F.coalesce(apart, F.lit(False))
+    one_hub = F.coalesce(F.col("hub_a") == F.col("hub_b"), F.lit(False))
+    untied = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & ~one_hub
     met = a.join(b, (a["token"] == b["token"]) & untied & sizes & within)
     pairs = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(matches).alias("matches"))
-    more = _compared(docs, pairs.where("shared >= matches"), words, percent).where("similar").select("a", "b")
+    pairs = pairs.where("shared >= matches").select("a", "b").unionByName(changed_alike)
+    more = _compared(docs, pairs, sent, words, percent).where("similar").select("a", "b")
 
     tied = components(links.unionByName(more)).withColumnRenamed("node", "keep_id")
     linked = grouped.join(tied, "keep_id", "left")

@@ -58,6 +58,23 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, words, percent):
     assert found == expected(rows, words, percent)
 
 
+def test_versions_far_from_the_common_original_still_meet(spark):
+    """Most documents change little of one text; some change much of it, and a few of those change it alike."""
+    rng, original, rows = random.Random(8), prose(200, 77).split(" "), []
+    for branch in range(60):
+        text = list(original)
+        for _ in range(rng.choice([0, 1, 2, 6, 7, 9])):
+            text[rng.randrange(len(text))] = f"b{branch}n{rng.randrange(10**6)}"
+        for _ in range(rng.choice([1, 1, 1, 2, 3])):
+            changed = list(text)
+            changed[rng.randrange(len(text))] = f"n{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(changed)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == expected(rows, 5, 80)
+    assert len({component for _, _, component in found}) > 10
+
+
 def test_no_documents(spark):
     assert near_duplicates.near_duplicates(nothing(spark)).count() == 0
 
