@@ -7,7 +7,7 @@ copies of a row are collapsed map-side however many of them there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.functions.casts import is_integer_text
@@ -129,26 +129,24 @@ def loan_state_rows(silver: DataFrame) -> DataFrame:
     return silver.select(
         "loan_id",
         F.struct(*STATE_FIELDS).alias("last"),
-        F.array("snapshot_date").alias("months"),
-        F.coalesce(F.col("dpd") >= 30, F.lit(False)).alias("ever_30dpd"),
+        F.array(F.struct("snapshot_date", "ingested_at", F.coalesce(F.col("dpd") >= 30, F.lit(False)).alias("bad"))).alias("months"),
     )
 
 
 def merge_loan_state(*parts: DataFrame) -> DataFrame:
-    """Merges state rows by loan: latest snapshot wins, months are a set, the 30-day flag is an OR.
+    """Merges state rows by loan: the latest snapshot wins, and so does the latest version of each month.
 
-    Every part of the merge is idempotent and order-free, so applying a month
-    twice or out of order yields the same table. The months set of a loan is
-    bounded by its life in months.
+    Applying a month twice or out of order yields the same table, and a re-sent month
+    replaces what its earlier version said. The months of a loan are bounded by its life.
     """
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("loan_id").agg(
-        F.max("last").alias("last"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"),
-        F.bool_or("ever_30dpd").alias("ever_30dpd"),
+    merged = union.groupBy("loan_id").agg(
+        F.max("last").alias("last"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months")
     )
+    newest = F.expr("filter(months, (m, i) -> NOT (m.snapshot_date <=> get(months, i + 1).snapshot_date))")
+    return merged.withColumn("months", newest)
 
 
 def loan_current_state(state: DataFrame) -> DataFrame:
@@ -163,7 +161,7 @@ def loan_current_state(state: DataFrame) -> DataFrame:
         "last.overdue_amt",
         "last.ingested_at",
         F.size("months").cast("bigint").alias("months_seen"),
-        "ever_30dpd",
+        F.exists("months", lambda m: m["bad"]).alias("ever_30dpd"),
     )
 
 
@@ -190,18 +188,16 @@ def first_default(silver: DataFrame, threshold: int = 30) -> DataFrame:
 def cure_events(silver: DataFrame) -> DataFrame:
     """Loans overdue in one month snapshot and fully current in the next calendar month.
 
-    Both sides hold one row per loan month, so the self-join on
-    (loan, month) cannot multiply rows.
+    `silver` holds one row per loan month, so a loan's next row tells what came next.
     """
-    overdue = silver.where(F.col("is_overdue") == 1).select(
-        "loan_id",
-        F.add_months("snapshot_date", 1).alias("cure_month"),
-        F.col("dpd").alias("dpd_before"),
-        F.col("overdue_amt").alias("arrears_cleared"),
-    )
-    current = silver.where(F.col("is_current") == 1).select("loan_id", F.col("snapshot_date").alias("cure_month"))
-    return overdue.join(current, ["loan_id", "cure_month"], "inner").select(
-        "loan_id", "cure_month", "dpd_before", "arrears_cleared"
+    w = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    following = silver.where(F.col("loan_id").isNotNull()).select(
+        "loan_id", "snapshot_date", "is_overdue", "dpd", "overdue_amt",
+        F.lead(F.struct("snapshot_date", "is_current")).over(w).alias("next"),
+    )
+    cured = (F.col("is_overdue") == 1) & (F.col("next.is_current") == 1)
+    return following.where(cured & (F.col("next.snapshot_date") == F.add_months("snapshot_date", 1))).select(
+        "loan_id", F.col("next.snapshot_date").alias("cure_month"), F.col("dpd").alias("dpd_before"), F.col("overdue_amt").alias("arrears_cleared")
     )
 
 

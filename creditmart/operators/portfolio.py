@@ -50,15 +50,16 @@ def payment_shortfall_by_month(silver: DataFrame) -> DataFrame:
 def roll_rate_matrix(silver: DataFrame) -> DataFrame:
     """Loans moving from one bucket in month m to another in month m + 1.
 
-    One row per loan month on each side, so the self-join never multiplies rows.
+    `silver` holds one row per loan month, so a loan's next row tells where it moved.
     """
-    bucketed = silver.select("loan_id", "snapshot_date", dpd_bucket(F.col("dpd")).alias("bucket"))
-    source = bucketed.select("loan_id", F.col("snapshot_date").alias("from_month"), F.col("bucket").alias("from_bucket"))
-    target = bucketed.select(
-        "loan_id", F.add_months("snapshot_date", -1).alias("from_month"), F.col("bucket").alias("to_bucket")
+    w = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    bucketed = silver.where(F.col("loan_id").isNotNull()).select("loan_id", "snapshot_date", dpd_bucket(F.col("dpd")).alias("from_bucket"))
+    moves = bucketed.withColumn("next", F.lead(F.struct("snapshot_date", "from_bucket")).over(w)).where(
+        F.col("next.snapshot_date") == F.add_months("snapshot_date", 1)
+    )
+    counts = moves.groupBy(F.col("snapshot_date").alias("from_month"), "from_bucket", F.col("next.from_bucket").alias("to_bucket")).agg(
+        F.count(F.lit(1)).alias("loans")
     )
-    moves = source.join(target, ["loan_id", "from_month"], "inner")
-    counts = moves.groupBy("from_month", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
     total = F.sum("loans").over(Window.partitionBy("from_month", "from_bucket"))
     return counts.select("from_month", "from_bucket", "to_bucket", "loans", (F.col("loans") / total).alias("rate"))
 
@@ -70,36 +71,24 @@ def roll_rate_forecast(
 
     Rates pool the transitions of the twelve from-months before `last_month`;
     a bucket with no transitions stays where it is. Start shares are those of
-    `last_month`. Each step is a join of at most six shares with at most
-    thirty-six rates, evaluated on Spark.
+    `last_month`. Only the pooled counts, one per pair of buckets, and the start
+    shares, one per bucket, are brought to the driver and multiplied there.
     """
-    spark = matrix.sparkSession
-    buckets = spark.createDataFrame([(b,) for b in DPD_BUCKETS], "bucket string")
     window = matrix.where(F.col("from_month").between(F.lit(add_months(last_month, -12)), F.lit(add_months(last_month, -1))))
-    pooled = window.groupBy("from_bucket", "to_bucket").agg(F.sum("loans").alias("loans"))
-    observed = pooled.select(
-        "from_bucket", "to_bucket", (F.col("loans") / F.sum("loans").over(Window.partitionBy("from_bucket"))).alias("p")
-    )
-    stay = buckets.join(observed.select(F.col("from_bucket").alias("bucket")).distinct(), "bucket", "left_anti").select(
-        F.col("bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket"), F.lit(1.0).alias("p")
-    )
-    rates = observed.unionByName(stay).checkpoint()
-    start = distribution.where(F.col("snapshot_date") == F.lit(last_month)).select("bucket", "share")
-    state = buckets.join(start, "bucket", "left").select("bucket", F.coalesce("share", F.lit(0.0)).alias("share"))
-    state = state.checkpoint()
-    steps = [state.select(F.lit(0).alias("horizon"), "bucket", "share")]
-    for k in range(1, horizon + 1):
-        moved = state.join(rates, state.bucket == rates.from_bucket).groupBy("to_bucket").agg(
-            F.sum(F.col("share") * F.col("p")).alias("share")
-        )
-        state = buckets.join(moved.withColumnRenamed("to_bucket", "bucket"), "bucket", "left").select(
-            "bucket", F.coalesce("share", F.lit(0.0)).alias("share")
-        ).checkpoint()
-        steps.append(state.select(F.lit(k).alias("horizon"), "bucket", "share"))
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out
+    pooled = window.groupBy("from_bucket", "to_bucket").agg(F.sum("loans").alias("loans")).collect()
+    moved = {(r["from_bucket"], r["to_bucket"]): r["loans"] for r in pooled}
+    leaving = {b: sum(n for (source, _), n in moved.items() if source == b) for b in DPD_BUCKETS}
+    start = distribution.where(F.col("snapshot_date") == F.lit(last_month)).select("bucket", "share").collect()
+    shares = {b: 0.0 for b in DPD_BUCKETS} | {r["bucket"]: r["share"] for r in start}
+
+    def rate(source: str, target: str) -> float:
+        return moved.get((source, target), 0) / leaving[source] if leaving[source] else float(source == target)
+
+    rows = []
+    for step in range(horizon + 1):
+        rows += [(step, b, shares[b]) for b in DPD_BUCKETS]
+        shares = {target: sum(shares[b] * rate(b, target) for b in DPD_BUCKETS) for target in DPD_BUCKETS}
+    return matrix.sparkSession.createDataFrame(rows, "horizon int, bucket string, share double")
 
 
 def vintage_default_curve(silver: DataFrame, threshold: int = 30) -> DataFrame:
@@ -115,7 +104,7 @@ def vintage_default_curve(silver: DataFrame, threshold: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("loans"), F.sum("bad").cast("bigint").alias("bad")
     )
     first_bad = (
-        rows.where(F.col("bad") == 1)
+        per_loan_mob.where(F.col("bad") == 1)
         .groupBy("vintage", "loan_id")
         .agg(F.min("mob").alias("mob"))
         .groupBy("vintage", "mob")

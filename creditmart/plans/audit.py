@@ -1,82 +1,31 @@
-"""Row counts per stage and month, from raw input to the published stores.
-
-Counts come from a few aggregates over the raw feeds: raw and bronze counts of
-a feed share one grouping pass (silver keeps bronze's row count), label counts
-reuse the ledger pass, and the feature store's row count is derived from
-per-key row counts of its inputs instead of materialising the joins.
-"""
+"""Row counts per stage and month, from raw input to the published stores."""
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.functions.casts import lenient_int
-from creditmart.operators import layers, profiles
-from creditmart.operators.months import as_date, month_floor, month_range_slice
+from creditmart.operators.months import add_months, month_floor, months_in_range
+from creditmart.plans.pipeline import TABLES, RunContext
 
-STAGES = [
-    "raw_loans", "raw_attributes", "raw_financials", "raw_clickstream",
-    "bronze_loans", "bronze_attributes", "bronze_financials", "bronze_clickstream",
-    "silver_loans", "silver_attributes", "silver_financials", "silver_clickstream",
-    "label_store", "customer_loan_rollup", "feature_store",
-]
 
+def row_count_audit(ctx: RunContext, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Rows per stage and month of the range; 0 where a stage has none.
 
-def _feed_counts(raw: DataFrame, feed: str, start: dt.date, end: dt.date, mob: int | None = None) -> DataFrame:
-    month = F.trunc("snapshot_date", "month")
-    last = as_date(end)
-    in_range = raw.where(
-        (F.col("snapshot_date") >= F.lit(month_floor(start))) & (month <= F.lit(last))
-    )
-    snapshot = (F.dayofmonth("snapshot_date") == 1) & (F.col("snapshot_date") <= F.lit(last))
-    aggs = [F.count(F.lit(1)).alias("raw"), F.count_if(snapshot).alias("bronze")]
-    if mob is not None:
-        at_mob = F.coalesce(lenient_int(F.col("installment_num")), F.lit(0)) == mob
-        aggs.append(F.count_if(snapshot & at_mob).alias("labels"))
-    counts = in_range.groupBy(month.alias("snapshot_date")).agg(*aggs)
-    entries = [
-        F.struct(F.lit(f"raw_{feed}").alias("stage"), F.col("raw").alias("rows")),
-        F.struct(F.lit(f"bronze_{feed}").alias("stage"), F.col("bronze").alias("rows")),
-        F.struct(F.lit(f"silver_{feed}").alias("stage"), F.col("bronze").alias("rows")),
+    Raw rows count in the calendar month of their date. Every other stage is counted as it
+    is stored in the lake, so rows lost on the way show.
+    """
+    months = months_in_range(start, end)
+    day = F.col("snapshot_date")
+    in_range = (day >= F.lit(month_floor(start))) & (day < F.lit(add_months(month_floor(end), 1)))
+    stages = {f"raw_{feed}": rows.where(in_range).select(F.trunc(day, "month").alias("snapshot_date")) for feed, rows in ctx.raw.items()}
+    stages |= {table: ctx.read(table, months) for table in TABLES}
+    counts = [
+        rows.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit(stage)) for stage, rows in stages.items()
     ]
-    if mob is not None:
-        entries.append(F.struct(F.lit("label_store").alias("stage"), F.col("labels").alias("rows")))
-    return counts.select("snapshot_date", F.inline(F.array(*entries)))
-
-
-def row_count_audit(
-    raw: dict[str, DataFrame],
-    months: DataFrame,
-    start: dt.date,
-    end: dt.date,
-    mob: int = layers.DEFAULT_MOB,
-) -> DataFrame:
-    """Rows per stage and month of the range; 0 where a stage has none."""
-    parts = [_feed_counts(raw["loans"], "loans", start, end, mob)]
-    for feed in ["attributes", "financials", "clickstream"]:
-        parts.append(_feed_counts(raw[feed], feed, start, end))
-    silver = {feed: month_range_slice(raw[feed], start, end) for feed in raw}
-    silver_loans = layers.silver_loans(silver["loans"])
-    rollup_keys = silver["loans"].groupBy("snapshot_date", "Customer_ID").agg(F.lit(1).alias("one"))
-    parts.append(
-        rollup_keys.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows")).select(
-            "snapshot_date", F.lit("customer_loan_rollup").alias("stage"), "rows"
-        )
-    )
-    loss = profiles.feed_join_loss(
-        layers.silver_clickstream(silver["clickstream"]),
-        layers.silver_attributes(silver["attributes"]),
-        layers.silver_financials(silver["financials"]),
-        layers.customer_loan_rollup(silver_loans),
-        months,
-    )
-    parts.append(loss.select("snapshot_date", F.lit("feature_store").alias("stage"), F.col("after_rollup").alias("rows")))
-    counts = parts[0].select("stage", "snapshot_date", "rows")
-    for p in parts[1:]:
-        counts = counts.unionByName(p.select("stage", "snapshot_date", "rows"))
-    grid = months.select("snapshot_date", F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage"))
-    joined = grid.join(counts, ["stage", "snapshot_date"], "left")
+    grid = ctx.spark.createDataFrame([(s, m) for s in stages for m in months], "stage string, snapshot_date date")
+    joined = grid.join(functools.reduce(DataFrame.unionByName, counts), ["stage", "snapshot_date"], "left")
     return joined.select("stage", "snapshot_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditmart import schemas
-from creditmart.operators import layers
+from creditmart.operators import layers, profiles
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, months_in_range
 from creditmart.sources.feeds import read_feed
 from creditmart.sources.lake import Lake
@@ -29,6 +29,9 @@ from creditmart.sources.lake import Lake
 # Default stamp of feature rows, so that rebuilds of the same inputs are identical.
 DEFAULT_CREATED_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
+# Table of the lake that tells, per run and month, how many rows each join of the feature store keeps.
+JOIN_LOSS = "_join_loss"
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),
@@ -66,6 +69,7 @@ class TableSpec:
     upstream: tuple[str, ...]
     build: Callable[[RunContext, list[dt.date]], DataFrame]
     rebalance: bool = True
+    log: Callable[[RunContext, list[dt.date]], None] | None = None
 
 
 def _bronze(feed: str) -> Callable[[RunContext, list[dt.date]], DataFrame]:
@@ -101,6 +105,18 @@ def _feature_store(ctx: RunContext, months: list[dt.date]) -> DataFrame:
     )
 
 
+def _log_join_loss(ctx: RunContext, months: list[dt.date]) -> None:
+    """Appends the rows that each join of the feature store keeps, per month of this run, to the lake's log."""
+    loss = profiles.feed_join_loss(
+        ctx.read("silver_clickstream", months),
+        ctx.read("silver_attributes", months),
+        ctx.read("silver_financials", months),
+        layers.customer_loan_rollup(ctx.read("silver_loans", months)),
+        ctx.spark.createDataFrame([(m,) for m in months], "snapshot_date date"),
+    )
+    loss.withColumn("run_id", F.lit(ctx.run_id)).write.mode("append").parquet(ctx.lake.path(JOIN_LOSS))
+
+
 ROLLUP_SCHEMA = T.StructType(
     [
         T.StructField("Customer_ID", T.StringType()),
@@ -182,6 +198,7 @@ TABLES: dict[str, TableSpec] = {
         FEATURE_STORE_SCHEMA,
         ("silver_clickstream", "silver_attributes", "silver_financials", "silver_loans"),
         _feature_store,
+        log=_log_join_loss,
     ),
 }
 
@@ -224,7 +241,12 @@ def context(
 def build_table(ctx: RunContext, table: str, months: list[dt.date]) -> dict[dt.date, int]:
     """Builds `months` of one table from its upstream and replaces them in the lake."""
     spec = TABLES[table]
-    return ctx.lake.write_months(ctx.stored_as(table), spec.build(ctx, months), months, spec.schema, ctx.run_id, spec.rebalance)
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        logged = beside.submit(spec.log, ctx, months) if spec.log and months else None
+        counts = ctx.lake.write_months(ctx.stored_as(table), spec.build(ctx, months), months, spec.schema, ctx.run_id, spec.rebalance)
+        if logged:
+            logged.result()
+    return counts
 
 
 def dependency_levels(tables: list[str]) -> list[list[str]]:

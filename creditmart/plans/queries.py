@@ -29,7 +29,7 @@ from creditmart.plans import audit, pipeline
 from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
 from creditmart.sources.feeds import compare_schema, feed_path, read_feed
 from creditmart.sources import csv_feed
-from creditmart.sources.lake import Lake, fresh_dir, shared_root
+from creditmart.sources.lake import Lake, fresh_dir, read_or_empty, shared_root, upsert
 
 
 def _run(spark: SparkSession, source_dir: str, name: str, **kwargs) -> pipeline.RunContext:
@@ -230,8 +230,11 @@ def ledger_gap_detection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ledger month snapshots of the range that fail their declared types, one row per bad field."""
-    return ledger.quarantine(_slice(_raw(spark, source_dir, "loans")))
+    """Ledger month snapshots of the range that fail their declared types, one row per bad field, stored by month."""
+    bad = ledger.quarantine(_slice(_raw(spark, source_dir, "loans")))
+    root = fresh_dir(spark, "ledger_quarantine")
+    bad.write.partitionBy("snapshot_date").parquet(root)
+    return read_or_empty(spark, root, bad.schema)
 
 
 def off_cycle_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,9 +255,9 @@ def customer_key_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loan_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current-state row per loan from its latest month snapshot."""
-    state = ledger.merge_loan_state(ledger.loan_state_rows(_dedup_silver(spark, source_dir, in_range=False)))
-    return ledger.loan_current_state(state)
+    """One current-state row per loan from its latest month snapshot, kept in a loan-keyed table."""
+    rows = ledger.loan_state_rows(_dedup_silver(spark, source_dir, in_range=False))
+    return ledger.loan_current_state(upsert(spark, fresh_dir(spark, "loan_state"), rows, ledger.merge_loan_state))
 
 
 def first_default_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -518,9 +521,9 @@ def information_value_by_feature(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def occupation_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validity periods of each customer's occupation."""
-    monthly = history.occupation_by_month(month_ops.all_month_snapshots(_raw(spark, source_dir, "attributes")))
-    return history.occupation_history(monthly)
+    """Validity periods of each customer's occupation, from a stored table of one occupation per customer and month."""
+    rows = month_ops.all_month_snapshots(_raw(spark, source_dir, "attributes")).select("Customer_ID", "snapshot_date", "Occupation")
+    return history.occupation_history(upsert(spark, fresh_dir(spark, "occupation_months"), rows, history.merge_occupation_months))
 
 
 def financials_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -573,9 +576,10 @@ def feed_schema_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per stage and month from raw input through bronze, silver and gold."""
-    raw = {feed: _raw(spark, source_dir, feed) for feed in FEEDS}
-    return audit.row_count_audit(raw, _range_months(spark), DEFAULT_START, DEFAULT_END)
+    """Builds every table, then counts the rows stored per stage and month, from raw input through bronze, silver and gold."""
+    ctx = _run(spark, source_dir, "row_count_audit")
+    pipeline.build_tables(ctx, list(pipeline.TABLES), months_in_range(DEFAULT_START, DEFAULT_END))
+    return audit.row_count_audit(ctx, DEFAULT_START, DEFAULT_END)
 
 
 def rerun_month(spark: SparkSession, source_dir: str) -> DataFrame:

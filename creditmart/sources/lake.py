@@ -13,6 +13,7 @@ import datetime as dt
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path).select([F.col(f.name) for f in schema.fields])
 
 
+def upsert(spark: SparkSession, path: str, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merges `rows` into the keyed table at `path` and returns it as stored.
+
+    Each merge writes a new `version=<n>` folder from the newest one, so readers keep a whole
+    table meanwhile and a failed merge leaves the last version in force. Removing old versions
+    is up to the table's owner. One job at a time may write to a table.
+    """
+    newest = read_or_empty(spark, path, T.StructType([T.StructField("version", T.IntegerType())])).agg(F.max("version")).first()[0]
+    version = 0 if newest is None else newest + 1
+    merged = merge(rows.where("false") if newest is None else spark.read.schema(rows.schema).parquet(f"{path}/version={newest}"), rows)
+    merged.write.parquet(f"{path}/version={version}")
+    return spark.read.schema(merged.schema).parquet(f"{path}/version={version}")
+
+
 def without_partition(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != PARTITION])
 
