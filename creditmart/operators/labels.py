@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +104,29 @@ def stratified_label_sample(labels: DataFrame, fractions: dict[int, float], seed
     return drawn.where(keep).select(*labels.columns, weight.alias("sample_weight"))
 
 
+def missing_labels(silver: DataFrame, start: dt.date, end: dt.date, mob: int = 6) -> DataFrame:
+    """Loans due for a label between `start` and `end` that have none, with the reason.
+
+    A loan is due `mob` months after its first month, which its rows tell by their months
+    on book. 'other_mob': its row of that month has another number of months on book.
+    'ended': it was last reported before. 'gap': that month alone is missing. `silver` holds
+    the rows of the range; one aggregate per loan keeps no more than its distinct months.
+    """
+    loans = silver.groupBy("loan_id").agg(
+        F.min(F.add_months("snapshot_date", -F.col("mob"))).alias("first_month"),
+        F.max("snapshot_date").alias("last_snapshot"),
+        F.collect_set("snapshot_date").alias("months"),
+        F.max(F.col("mob") == mob).alias("labelled"),
+    )
+    reason = (
+        F.when(F.array_contains("months", F.col("due_month")), "other_mob")
+        .when(F.col("last_snapshot") < F.col("due_month"), "ended")
+        .otherwise("gap")
+    )
+    due = loans.withColumn("due_month", F.add_months("first_month", mob)).where(F.col("due_month").between(F.lit(start), F.lit(end)))
+    return due.where(~F.col("labelled")).select("loan_id", "first_month", "due_month", "last_snapshot", reason.alias("reason"))
+
+
 def occupation_age_default_rate(labels: DataFrame, silver_attributes: DataFrame) -> DataFrame:
     """Default rate by the borrower's occupation class and age band in the label month.
 

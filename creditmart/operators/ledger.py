@@ -10,21 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.casts import is_integer_text
+from creditmart.functions.casts import is_integer_text, lenient_double, lenient_int
 from creditmart.schemas import LEDGER
 
 LEDGER_COLUMNS = LEDGER.fieldNames()
 LOAN_MONTH = ["loan_id", "snapshot_date"]
 
 
+def version() -> Column:
+    """A ledger row without its loan and month; of two versions of a loan month the greater is the later one sent."""
+    return F.struct("ingested_at", *[c for c in LEDGER_COLUMNS if c not in (*LOAN_MONTH, "ingested_at")])
+
+
 def dedup_latest(ledger: DataFrame) -> DataFrame:
     """One row per loan and month snapshot: the version with the greatest `ingested_at`.
 
     Rows tied on `ingested_at` are ordered by their remaining columns, so the
     result is one whole input row and running it on its own output changes nothing.
     """
-    others = [c for c in LEDGER_COLUMNS if c not in ("loan_id", "snapshot_date", "ingested_at")]
-    latest = ledger.groupBy(*LOAN_MONTH).agg(F.max(F.struct("ingested_at", *others)).alias("v"))
+    latest = ledger.groupBy(*LOAN_MONTH).agg(F.max(version()).alias("v"))
     return latest.select(*[F.col(f"v.{c}").alias(c) if c not in LOAN_MONTH else F.col(c) for c in LEDGER_COLUMNS])
 
 
@@ -233,3 +237,21 @@ def off_cycle_rows(feed: DataFrame, feed_name: str, key: str) -> DataFrame:
     return per_key.groupBy("month").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count("k").alias("distinct_keys")
     ).select(F.lit(feed_name).alias("feed"), "month", "rows", "distinct_keys")
+
+
+def early_repayments(flex_months: DataFrame) -> DataFrame:
+    """Flexible loans repaid in full before their tenure ends: the first such month, the months left and the amount prepaid.
+
+    Only the latest version of a loan month counts, as a closing may first be sent as open.
+    A missing status, balance, tenure or instalment number rules a month out. The amount
+    prepaid is what was paid beyond that month's instalment.
+    """
+    fields = ["Customer_ID", "tenure", "installment_num", "due_amt", "paid_amt", "balance", "loan_status"]
+    latest = flex_months.groupBy(*LOAN_MONTH).agg(F.max(F.struct("ingested_at", *fields)).alias("v")).select(*LOAN_MONTH, "v.*")
+    months_early = F.col("tenure") - lenient_int(F.col("installment_num"))
+    repaid = latest.where((F.lower(F.trim("loan_status")) == "closed") & (F.col("balance") == 0) & (months_early > 0))
+    event = F.struct(
+        "snapshot_date", "Customer_ID", months_early.alias("months_early"), (lenient_double(F.col("paid_amt")) - F.col("due_amt")).alias("prepaid_amt")
+    )
+    first = repaid.groupBy("loan_id").agg(F.min(event).alias("e"))
+    return first.select("loan_id", "e.Customer_ID", "e.snapshot_date", "e.months_early", "e.prepaid_amt")

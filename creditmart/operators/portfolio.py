@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.loans import DPD_BUCKETS, dpd_bucket
+from creditmart.functions.loans import DPD_BUCKETS, add_delinquency, dpd_bucket, type_ledger
+from creditmart.operators.ledger import LOAN_MONTH, version
 from creditmart.operators.months import add_months, month_index
 
 
@@ -213,3 +214,35 @@ def customer_rolling_delinquency(rollup: DataFrame) -> DataFrame:
             "balance_change"
         ),
     )
+
+
+def restatement_history(ledger_months: DataFrame, through: int = 12) -> DataFrame:
+    """Each month's totals as known 1 to `through` months later, when late and corrected rows had arrived.
+
+    A month's totals after k months count the rows that arrived before the day k calendar months
+    after it, midnight UTC, and of these each loan's latest version. `late_loans` were not known
+    after the first month. Every version counts over the span of k in which it was the latest;
+    versions of equal spans are summed before the spans are spread over their values of k.
+    """
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    known_from = F.greatest(F.lit(1), month_index(arrived) - month_index(F.col("snapshot_date")) + 1)
+    # One shuffle by loan month serves both the latest versions and their order.
+    known = ledger_months.withColumn("known_from", known_from).where(F.col("known_from") <= through).repartition(*LOAN_MONTH)
+    versions = known.groupBy(*LOAN_MONTH, "known_from").agg(F.max(version()).alias("v"))
+    in_order = Window.partitionBy(*LOAN_MONTH).orderBy("known_from")
+    spans = versions.select(
+        *LOAN_MONTH, "v.*", "known_from",
+        (F.lead("known_from", 1, through + 1).over(in_order) - 1).alias("known_to"),
+        (F.min("known_from").over(in_order) > 1).alias("late"),
+    )
+    overdue = F.col("overdue_amt").cast("double")
+    alike = add_delinquency(type_ledger(spans)).groupBy("snapshot_date", "known_from", "known_to").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(F.col("balance").cast("double")).alias("outstanding"),
+        F.sum(F.when(overdue > 0, overdue).otherwise(0.0)).alias("overdue"),
+        F.sum(F.col("paid_amt").cast("double")).alias("paid"),
+        F.count_if("late").alias("late_loans"),
+    )
+    totals = ["loans", "outstanding", "overdue", "paid", "late_loans"]
+    by_month = alike.select("snapshot_date", F.explode(F.sequence("known_from", "known_to")).alias("months_after"), *totals)
+    return by_month.groupBy("snapshot_date", "months_after").agg(*[F.sum(c).alias(c) for c in totals])

@@ -305,6 +305,47 @@ def stored_counts(ctx: RunContext, table: str, months: list[dt.date]) -> dict[dt
     return {m: found.get(m, 0) for m in months}
 
 
+def count_stored(ctx: RunContext, start: str | dt.date = DEFAULT_START, end: str | dt.date = DEFAULT_END) -> DataFrame:
+    """Rows per table and month of the range, counted by reading the ten tables of a backfill."""
+    months = months_in_range(start, end)
+    return _audit(ctx.spark, {(t, m): n for t in BACKFILL_TABLES for m, n in stored_counts(ctx, t, months).items()})
+
+
+ERASURE_SCHEMA = "table string, snapshot_date date, rows_erased bigint, rows_left bigint"
+
+
+def erase_customers(ctx: RunContext, customers: list[str]) -> DataFrame:
+    """Removes the rows of `customers` from every table of the lake; rows erased and left per table and month.
+
+    Keys match whatever their case and the spaces around them. Months that hold such rows are
+    written anew without them, which replaces their files; other months are left alone. Tables
+    are treated in the order in which they are built, so a later resume finds them complete.
+    A second run erases nothing.
+    """
+    key = F.upper(F.trim("Customer_ID"))
+    theirs = F.coalesce(key.isin([c.strip(" ").upper() for c in customers]), F.lit(False))
+    # One row per table and month.
+    written = {tuple(r) for r in ctx.lake.manifest().select("table", "snapshot_date").distinct().collect()}
+    order = [*TABLES]
+    report = []
+    for name in sorted({t for t, _ in written}, key=lambda t: order.index(_spec_name(t))):
+        spec = TABLES[_spec_name(name)]
+        rows = ctx.lake.read(name, spec.schema)
+        found = rows.groupBy("snapshot_date").agg(F.count_if(theirs).alias("erased"), F.count_if(~theirs).alias("left")).collect()
+        counts = {m: (0, 0) for t, m in written if t == name} | {r["snapshot_date"]: (r["erased"], r["left"]) for r in found}
+        months = sorted(m for m, (erased, _) in counts.items() if erased)
+        if months:
+            kept = rows.where(F.col("snapshot_date").isin(months) & ~theirs)
+            ctx.lake.write_months(name, kept, months, spec.schema, ctx.run_id, spec.rebalance)
+        report += [(name, m, *n) for m, n in sorted(counts.items())]
+    return ctx.spark.createDataFrame(report, ERASURE_SCHEMA)
+
+
+def _spec_name(stored_name: str) -> str:
+    """The table whose rules made a stored table; label stores of other rules have names of their own."""
+    return "label_store" if stored_name.startswith("label_store") else stored_name
+
+
 def completed_months(ctx: RunContext, table: str, months: list[dt.date]) -> set[dt.date]:
     """Months that are stored as their latest write left them, and written after every table they are built from.
 

@@ -322,6 +322,17 @@ def customer_rolling_delinquency(spark: SparkSession, source_dir: str) -> DataFr
     return _slice(rolled)
 
 
+def portfolio_restatement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's portfolio totals as known one to twelve months later."""
+    return portfolio.restatement_history(month_ops.all_month_snapshots(_raw(spark, source_dir, "loans")))
+
+
+def loan_prepayment_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flexible loans repaid in full before their tenure ends, with the month and the amount prepaid."""
+    flex = spark.read.parquet(f"{source_dir.rstrip('/')}/lms_flex_daily.parquet")
+    return ledger.early_repayments(month_ops.all_month_snapshots(flex))
+
+
 # Labels ----------------------------------------------------------------------------
 
 
@@ -403,6 +414,11 @@ def label_store_feature_leakage_check(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def missing_default_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans that should have a six-month default label in the default range but have none, with the reason."""
+    return labels.missing_labels(silver_loans_frame(spark, source_dir), DEFAULT_START, DEFAULT_END)
+
+
 # Profiles --------------------------------------------------------------------------
 
 
@@ -601,6 +617,13 @@ def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFram
     return profiles.correlation_matrix(features, columns)
 
 
+def customer_erasure(spark: SparkSession, source_dir: str, customers: tuple[str, ...] = ("CU9999999999",)) -> DataFrame:
+    """Backfills the default range, then erases customers from all tables; rows erased and left per table and month."""
+    ctx = _run(spark, source_dir, "customer_erasure")
+    pipeline.backfill(ctx)
+    return pipeline.erase_customers(ctx, list(customers))
+
+
 # Default model ------------------------------------------------------------------------------
 
 TRAIN_THROUGH = dt.date(2024, 6, 1)
@@ -684,6 +707,27 @@ def score_calibration_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.calibration_by_decile(scored_held_out(spark, source_dir))
 
 
+def default_model_backtest(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
+    """How well the default model would have predicted each month, retrained with only the labels known then."""
+    training = written_training_set(spark, source_dir)
+    return models.backtest(training, labels.POINT_IN_TIME_FEATURES, first, fresh_dir(spark, "backtest_scores"))
+
+
+def open_loan_scores(spark: SparkSession, source_dir: str, month: dt.date = DEFAULT_END) -> DataFrame:
+    """Default probability of every loan of `month` that is too young for a label, stored by scoring month."""
+    ledger_month = ledger.dedup_latest(_slice(_raw(spark, source_dir, "loans"), month, month))
+    loans = layers.silver_loans(ledger_month).where(F.col("mob").between(0, layers.DEFAULT_MOB - 1))
+    loans = loans.select("loan_id", "Customer_ID", "mob", "balance", F.add_months("snapshot_date", -F.col("mob")).alias("feature_date"))
+    features = labels.POINT_IN_TIME_FEATURES
+    first_month = month_ops.add_months(month, 1 - layers.DEFAULT_MOB)
+    customers = feature_store_frame(spark, source_dir, first_month, month).select("Customer_ID", F.col("snapshot_date").alias("feature_date"), *features)
+    known = written_training_set(spark, source_dir).where(F.col("snapshot_date") <= F.lit(month))
+    scores = models.score_open_loans(loans, customers, known, features)
+    path = f"{fresh_dir(spark, 'open_loan_scores')}/scoring_month={month.isoformat()}"
+    scores.write.parquet(path)
+    return spark.read.schema(scores.schema).parquet(path)
+
+
 SEGMENT_FEATURES = [
     "positive_behavior_score",
     "negative_behavior_score",

@@ -2,7 +2,7 @@
 
 They are written for DuckDB over views named like the raw tables
 (`lms_loan_daily`, `features_attributes`, `features_financials`,
-`feature_clickstream`) and spell out the same rules without Spark. The tests
+`feature_clickstream`, `lms_flex_daily`) and spell out the same rules without Spark. The tests
 run them next to the Spark jobs and compare the results row for row.
 """
 
@@ -824,6 +824,46 @@ FULL JOIN (SELECT column_name, {_SPARK_TYPE} AS found_type FROM (DESCRIBE {table
 FEED_SCHEMA_VALIDATION_SQL = "\nUNION ALL\n".join(_feed_check(table, declared) for table, declared in FEEDS.values())
 
 
+MISSING_DEFAULT_LABELS_SQL = f"""WITH {silver_loans_cte()},
+loans AS (
+  SELECT loan_id, CAST(min(snapshot_date - to_months(mob)) AS DATE) AS first_month, max(snapshot_date) AS last_snapshot
+  FROM silver GROUP BY loan_id
+),
+due AS (SELECT *, CAST(first_month + INTERVAL 6 MONTH AS DATE) AS due_month FROM loans)
+SELECT loan_id, first_month, due_month, last_snapshot,
+       CASE WHEN EXISTS (SELECT 1 FROM silver s WHERE s.loan_id = due.loan_id AND s.snapshot_date = due_month) THEN 'other_mob'
+            WHEN last_snapshot < due_month THEN 'ended' ELSE 'gap' END AS reason
+FROM due
+WHERE due_month BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
+  AND NOT EXISTS (SELECT 1 FROM silver s WHERE s.loan_id = due.loan_id AND s.mob = 6)"""
+
+# The ledger as known k months later, for every k, is written out in full here.
+PORTFOLIO_RESTATEMENT_HISTORY_SQL = f"""WITH arrived AS (
+  SELECT l.*, k FROM lms_loan_daily l, range(1, 13) AS r(k)
+  WHERE {ALL_MONTHS} AND ingested_at < CAST(snapshot_date + to_months(CAST(k AS INTEGER)) AS TIMESTAMP) AT TIME ZONE 'UTC'
+),
+known AS (
+  SELECT * REPLACE (loan_id || '/' || k AS loan_id) FROM arrived
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date, k ORDER BY ingested_at DESC, Customer_ID, loan_start_date,
+                             tenure, installment_num, loan_amt, due_amt, paid_amt, overdue_amt, balance) = 1
+),
+{silver_loans_cte("TRUE", "known")},
+numbered AS (SELECT *, CAST(split_part(loan_id, '/', -1) AS INTEGER) AS k, regexp_replace(loan_id, '/[0-9]+$', '') AS loan FROM silver)
+SELECT snapshot_date, k AS months_after, count(*) AS loans, sum(CAST(balance AS DOUBLE)) AS outstanding,
+       sum(CASE WHEN overdue_amt > 0 THEN CAST(overdue_amt AS DOUBLE) ELSE 0 END) AS overdue, sum(CAST(paid_amt AS DOUBLE)) AS paid,
+       count(*) FILTER (WHERE first_k > 1) AS late_loans
+FROM (SELECT *, min(k) OVER (PARTITION BY loan, snapshot_date) AS first_k FROM numbered) AS n
+GROUP BY snapshot_date, k"""
+
+LOAN_PREPAYMENT_EVENTS_SQL = f"""WITH latest AS (
+  SELECT *, {_lint('installment_num')} AS elapsed FROM lms_flex_daily WHERE {ALL_MONTHS}
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY ingested_at DESC) = 1
+)
+SELECT loan_id, Customer_ID, snapshot_date, tenure - elapsed AS months_early, {_num('paid_amt', 'DOUBLE')} - due_amt AS prepaid_amt
+FROM latest WHERE lower(trim(loan_status)) = 'closed' AND balance = 0 AND elapsed < tenure
+QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_date) = 1"""
+
+
 # Job name -> SQL stating its result.
 RESULT_SQL: dict[str, str] = {
     "bronze_loans": BRONZE_LOANS_SQL,
@@ -884,4 +924,7 @@ RESULT_SQL: dict[str, str] = {
     "payment_shortfall_by_month": PAYMENT_SHORTFALL_BY_MONTH_SQL,
     "roll_rate_forecast": ROLL_RATE_FORECAST_SQL,
     "feed_schema_validation": FEED_SCHEMA_VALIDATION_SQL,
+    "missing_default_labels": MISSING_DEFAULT_LABELS_SQL,
+    "portfolio_restatement_history": PORTFOLIO_RESTATEMENT_HISTORY_SQL,
+    "loan_prepayment_events": LOAN_PREPAYMENT_EVENTS_SQL,
 }

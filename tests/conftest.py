@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["lms_loan_daily", "features_attributes", "features_financials", "feature_clickstream"]
+RAW_TABLES = ["lms_loan_daily", "features_attributes", "features_financials", "feature_clickstream", "lms_flex_daily"]
 
 
 def data_dir(name: str) -> str:
