@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from creditmart.llm import packing
+from creditmart.llm import bpe, packing
 from tests.llm.rows import documents, nothing
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -53,3 +53,16 @@ def test_documents_per_sequence_can_be_the_tightest_capacity():
 
 def test_no_documents(spark):
     assert packing.pack(packing.token_pieces(nothing(spark), FILE)).count() == 0
+
+
+def test_remembered_words_have_the_tokens_of_the_text():
+    # Made-up text with letters that change length or form in lower case, special strings and every kind of tail.
+    texts = [
+        "Word. word, WORD!! don't it's 'S x's. a_b _x_ naïve NAÏVE Œuvre ΣΑΣ. İx SS ẞ ﬁ é. x<|endoftext|> <|endoftext|> a1b2. 12. ½. ª × a×b\ta\r\nb",
+        "`~ a` b~ c^ d\\ e] f[ g{|} h&c. ...", "", "  ",
+    ]
+    content = bpe.vocabulary(FILE)
+    words = bpe.Words(content)
+    for text in texts * 2:
+        expected = bpe.tokenizer(content).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.ids_of(text), "<u4").tolist() == expected
