@@ -1,15 +1,18 @@
-"""Dropping lines whose template recurs across documents.
+"""Dropping lines and passages whose templates recur across documents.
 
 Every line is parsed at a fixed depth, as log parsers do: by its number of words,
 then by its leading words. Words with digits are variable fields and read `<*>`.
 Below that, the rest of a line of at least `MIN_VARIABLE` words is cut into four
 segments, and each segment in turn may vary as a whole. Lines that agree on the
 count, the leading words and all segments but one thus share a template.
+
+The sentences of a line are parsed in the same way, which finds passages that lie
+inside other lines or have changes in several places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.llm.tables import stored, unwrapped, wrapped
@@ -18,15 +21,27 @@ LEADING = 4
 SEGMENTS = 4
 #: Shorter lines share a template only when all their words agree.
 MIN_VARIABLE = 16
+#: Recurring sentences go from a line that stays when so many words of them follow each other.
+MIN_PASSAGE = 16
+#: Four words or more up to the end of a sentence, with the white space after it; 64 words if no sentence ends before.
+SENTENCE = r"\s*+(?:\S++\s++){3,63}?\S*[.!?…][\"'”’»)\]]*+(?:\s++|$)|\s*+(?:\S++\s*+){1,64}|\s++"
+
+
+def _sentences(line: Column) -> Column:
+    """The line in pieces that give the line again when they are joined."""
+    return F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0))
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    """One row per line: document, position and the keys of the templates it can belong to (none below `min_words`)."""
-    line = F.col("line")
-    fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*[0-9]\S*", "<*>")).otherwise(line)
+    """One row per line (part 0), and one per sentence (parts from 1) of lines that have several."""
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    words = lines.select("doc_id", "text_key", "position", F.split(F.trim(fields), r"\s+").alias("words"))
-    return words.select("doc_id", "text_key", "position", F.size("words").alias("n_words"), "words")
+    split = lines.select("doc_id", "text_key", "position", "line", _sentences(F.col("line")).alias("sentences"))
+    several = F.when(F.size("sentences") > 1, F.concat(F.array("line"), F.col("sentences"))).otherwise(F.array("line"))
+    units = split.select("doc_id", "text_key", "position", F.posexplode(several).alias("part", "unit"))
+    unit = F.col("unit")
+    fields = F.when(unit.rlike("[0-9]"), F.regexp_replace(unit, r"[^\s0-9]*[0-9]\S*", "<*>")).otherwise(unit)
+    words = units.select("doc_id", "text_key", "position", "part", F.split(F.trim(fields), r"\s+").alias("words"))
+    return words.select("doc_id", "text_key", "position", "part", F.size("words").alias("n_words"), "words")
 
 
 def _template_keys(min_words: int):
@@ -40,53 +55,76 @@ def _template_keys(min_words: int):
     free = [F.md5(F.concat_ws(" ", n.cast("string"), F.lit(f"free {i}"), leading, *[segment(j) for j in range(SEGMENTS) if j != i])) for i in range(SEGMENTS)]
     whole = F.md5(F.concat_ws(" ", words))
     return (
-        F.when(n < min_words, F.array().cast("array<string>"))
+        F.when((n < min_words) & (F.col("part") == 0), F.array().cast("array<string>"))
         .when(n < MIN_VARIABLE, F.array(whole))
         .otherwise(F.array(whole, *free))
     )
 
 
+def _passages(recurring: DataFrame) -> DataFrame:
+    """Of the recurring units, the whole lines and the sentences that form a passage of `MIN_PASSAGE` words."""
+    line = Window.partitionBy("doc_id", "text_key", "position")
+    in_order = line.orderBy("part")
+    # Repeated rows have the same parts, which count once.
+    numbered = recurring.withColumns(
+        {
+            "passage": F.when(F.col("part") > 0, F.col("part") - F.dense_rank().over(in_order)),
+            "n_new": F.when(F.lag("part").over(in_order) == F.col("part"), 0).otherwise(F.col("n_words")),
+        }
+    )
+    length = F.sum("n_new").over(Window.partitionBy("doc_id", "text_key", "position", "passage"))
+    return numbered.withColumn("length", length).where((F.col("part") == 0) | (F.col("length") >= MIN_PASSAGE))
+
+
+def _without(line: Column, parts: Column) -> Column:
+    """A line without some of its sentences; null if nothing else than white space is left, or if part 0, the whole line, goes."""
+    rest = F.array_join(F.filter(_sentences(line), lambda _, i: ~F.array_contains(parts, i + 1)), "")
+    return F.when(~F.array_contains(parts, 0) & rest.rlike(r"\S"), rest)
+
+
 def drop_recurring_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
-    """`docs` with the lines taken out of `text` whose template an earlier document has too.
+    """`docs` with the lines and passages taken out of `text` whose template an earlier document has too.
 
     The document with the smallest doc_id keeps its line, so nothing is lost from
     the corpus altogether; repeats within one document stay. Lines under
-    `min_words` words are too short to tell a template and stay. All columns are
-    returned, `n_lines` and `n_dropped` are added (replacing columns of those
-    names). Null text stays null with no lines; a text that loses every line
-    becomes empty. Repeated rows are one document. A null doc_id keeps its lines.
+    `min_words` words are too short to tell a template and stay. Of other lines,
+    recurring sentences go that follow each other for `MIN_PASSAGE` words or more.
+    All columns are returned, `n_lines` and `n_dropped` are added (replacing columns
+    of those names); `n_dropped` counts the lines that are gone. Null text stays null
+    with no lines; a text that loses every line becomes empty. Repeated rows are one
+    document. A null doc_id keeps its lines.
     """
     text_key = F.xxhash64("text")
     parsed = _parsed(docs.select("doc_id", "text", text_key.alias("text_key")))
-    lines = stored(
-        parsed.select("doc_id", "text_key", "position", _template_keys(min_words).alias("keys")).select(
-            "doc_id", "text_key", "position", F.transform("keys", lambda k: F.unhex(F.substring(k, 1, 24))).alias("keys")
-        ),
-        "lines",
-    )
+    place = ["doc_id", "text_key", "position", "part", "n_words"]
+    keyed = parsed.select(*place, _template_keys(min_words).alias("keys"))
+    units = stored(keyed.select(*place, F.transform("keys", lambda k: F.unhex(F.substring(k, 1, 24))).alias("keys")), "lines")
 
-    # Equal lines first become one row with their first and last document, however many documents share them.
-    distinct = lines.where(F.size("keys") > 0).groupBy("keys").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Equal units first become one row with their first and last document, however many documents share them.
+    distinct = units.where(F.size("keys") > 0).groupBy("keys").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     distinct = stored(distinct, "distinct-lines")
-    by_template = distinct.select(F.get("keys", F.lit(0)).alias("line"), F.explode("keys").alias("template"), "first", "last")
+    by_template = distinct.select(F.get("keys", F.lit(0)).alias("unit"), F.explode("keys").alias("template"), "first", "last")
     recurring = by_template.groupBy("template").agg(F.min("first").alias("owner"), F.max("last").alias("last")).where("owner < last")
-    owners = by_template.select("line", "template").join(recurring.select("template", "owner"), "template").groupBy("line").agg(F.min("owner").alias("owner"))
-
-    judged = lines.select("doc_id", "text_key", "position", F.get("keys", F.lit(0)).alias("line")).join(owners, "line", "left")
-    flags = (
-        judged.groupBy("doc_id", "text_key")
-        .agg(F.sort_array(F.collect_set(F.struct("position", F.coalesce(F.col("owner") < F.col("doc_id"), F.lit(False)).alias("dropped")))).alias("lines"))
-        .select("doc_id", "text_key", F.col("lines.dropped").alias("dropped"))
-        .where(F.exists("dropped", lambda x: x))
-    )
+    owners = by_template.select("unit", "template").join(recurring.select("template", "owner"), "template").groupBy("unit").agg(F.min("owner").alias("owner"))
+
+    judged = units.select(*place, F.get("keys", F.lit(0)).alias("unit")).join(owners, "unit").where("owner < doc_id")
+    by_line = _passages(judged).groupBy("doc_id", "text_key", "position").agg(F.collect_set("part").alias("parts"))
+    changes = by_line.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("position", "parts"))).alias("changed"))
+    # One entry per line up to the last that changes, null for those that stay.
+    gap = lambda x, i: x["position"] - F.when(i > 0, F.get("changed", i - 1)["position"]).otherwise(-1) - 1
+    padded = F.flatten(F.transform("changed", lambda x, i: F.concat(F.array_repeat(F.lit(None).cast("array<int>"), gap(x, i)), F.array(x["parts"]))))
+    changes = changes.select("doc_id", "text_key", padded.alias("changed"))
 
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     docs = wrapped(docs, id=F.col("doc_id"), key=text_key)
-    joined = docs.join(flags, (docs["id"] == flags["doc_id"]) & (docs["key"] == flags["text_key"]), "left")
+    joined = docs.join(changes, (docs["id"] == changes["doc_id"]) & (docs["key"] == changes["text_key"]), "left")
     text = F.col("doc").getField("text")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.col("dropped")[i]), "\n")
-    return joined.select(
-        *unwrapped(names, text=F.when(F.col("dropped").isNull(), text).otherwise(kept)),
-        F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n"))).alias("n_lines"),
-        F.coalesce(F.size(F.filter("dropped", lambda x: x)), F.lit(0)).alias("n_dropped"),
+    lines = F.split(text, "\n")
+    parts = lambda i: F.get("changed", i)
+    kept = F.when(F.col("changed").isNotNull(), F.transform(lines, lambda x, i: F.when(parts(i).isNull(), x).otherwise(_without(x, parts(i)))))
+    cleaned = joined.select("doc", kept.alias("kept"))
+    return cleaned.select(
+        *unwrapped(names, text=F.when(F.col("kept").isNull(), text).otherwise(F.array_join("kept", "\n"))),
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(F.col("kept").isNull(), 0).otherwise(F.size(F.filter("kept", lambda x: x.isNull()))).alias("n_dropped"),
     )

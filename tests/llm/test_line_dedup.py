@@ -23,6 +23,16 @@ def test_variable_fields_share_a_template(spark):
     assert cleaned(spark, [PASSAGE, changed])[1].text == ""
 
 
+def test_passages_inside_longer_lines_go(spark):
+    first, second = (" ".join(f"{x}{c}" for c in "abcdefghijklmnopqrstuvwxyz") + ". " for x in ("red", "blue"))
+    texts = [f"Here the first text begins. {first}{second}", f"A second text has its own start. {first}{second}It has its own ending too.", f"{second}Yes it is. But this is new."]
+    found = cleaned(spark, [*texts, "Here the first text begins. It goes on in its own way."])
+    assert found[0].text == texts[0]
+    assert (found[1].text, found[1].n_dropped) == ("A second text has its own start. It has its own ending too.", 0)
+    assert found[2].text == "Yes it is. But this is new."
+    assert found[3].text == "Here the first text begins. It goes on in its own way."
+
+
 def test_lines_of_one_document_stay(spark):
     assert cleaned(spark, [f"{PASSAGE}\n{PASSAGE}", "something else in this text"])[0].n_dropped == 0
 
