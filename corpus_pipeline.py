@@ -23,9 +23,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier document has; those go that have no line of their own left."""
-    short = r"\S+[^\S\n]+\S+[^\S\n]+\S+[^\S\n]+\S"
-    cleaned = line_dedup.drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(short))
+    """Documents without lines that an earlier document has; those go that have only white space left."""
+    cleaned = line_dedup.drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\s\p{Z}]"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
