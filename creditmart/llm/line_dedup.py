@@ -1,7 +1,9 @@
 """Dropping lines and passages whose templates recur across documents.
 
 Every line is parsed at a fixed depth, as log parsers do: by its number of words,
-then by its leading words. Words with digits are variable fields and read `<*>`.
+then by its leading words. Words with digits are variable fields and read `<*>`,
+unless they are half of the line or more, as in the rows of a table: such lines are
+compared by all their words.
 Below that, the rest of a line of at least `MIN_VARIABLE` words is cut into four
 segments, and each segment in turn may vary as a whole. Lines that agree on the
 count, the leading words and all segments but one thus share a template.
@@ -32,16 +34,20 @@ def _sentences(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0))
 
 
-def _parsed(docs: DataFrame) -> DataFrame:
+def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line (part 0), and one per sentence (parts from 1) of lines that have several."""
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     split = lines.select("doc_id", "text_key", "position", "line", _sentences(F.col("line")).alias("sentences"))
     several = F.when(F.size("sentences") > 1, F.concat(F.array("line"), F.col("sentences"))).otherwise(F.array("line"))
     units = split.select("doc_id", "text_key", "position", F.posexplode(several).alias("part", "unit"))
-    unit = F.col("unit")
-    fields = F.when(unit.rlike("[0-9]"), F.regexp_replace(unit, r"[^\s0-9]*[0-9]\S*", "<*>")).otherwise(unit)
-    words = units.select("doc_id", "text_key", "position", "part", F.split(F.trim(fields), r"\s+").alias("words"))
-    return words.select("doc_id", "text_key", "position", "part", F.size("words").alias("n_words"), "words")
+    unit, field = F.col("unit"), r"[^\s0-9]*[0-9]\S*"
+    n_fields = F.regexp_count(unit, F.lit(field))
+    n_constant = F.size(F.split(F.trim(unit), r"\s+")) - n_fields
+    exact = unit.rlike("[0-9]") & ((n_constant < min_words) | (n_constant <= n_fields))
+    units = units.withColumn("exact", exact)
+    words = F.when(unit.rlike("[0-9]") & ~F.col("exact"), F.regexp_replace(unit, field, "<*>")).otherwise(unit)
+    parsed = units.select("doc_id", "text_key", "position", "part", "exact", F.split(F.trim(words), r"\s+").alias("words"))
+    return parsed.withColumn("n_words", F.size("words"))
 
 
 def _template_keys(min_words: int):
@@ -56,7 +62,7 @@ def _template_keys(min_words: int):
     whole = F.md5(F.concat_ws(" ", words))
     return (
         F.when((n < min_words) & (F.col("part") == 0), F.array().cast("array<string>"))
-        .when(n < MIN_VARIABLE, F.array(whole))
+        .when((n < MIN_VARIABLE) | F.col("exact"), F.array(whole))
         .otherwise(F.array(whole, *free))
     )
 
@@ -95,7 +101,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     document. A null doc_id keeps its lines.
     """
     text_key = F.xxhash64("text")
-    parsed = _parsed(docs.select("doc_id", "text", text_key.alias("text_key")))
+    parsed = _parsed(docs.select("doc_id", "text", text_key.alias("text_key")), min_words)
     place = ["doc_id", "text_key", "position", "part", "n_words"]
     keyed = parsed.select(*place, _template_keys(min_words).alias("keys"))
     units = stored(keyed.select(*place, F.transform("keys", lambda k: F.unhex(F.substring(k, 1, 24))).alias("keys")), "lines")

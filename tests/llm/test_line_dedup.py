@@ -23,6 +23,13 @@ def test_variable_fields_share_a_template(spark):
     assert cleaned(spark, [PASSAGE, changed])[1].text == ""
 
 
+def test_rows_of_numbers_recur_only_as_they_are(spark):
+    long = " ".join(str(i) for i in range(20))
+    texts = [f"12 40 7 95\n{long}", f"3 8 61 2\n{long} ".replace(" 19 ", " 77 "), "12 40 7 95\nsales in four regions 1 2 3 4", "sales in four regions 5 6 7 8"]
+    found = cleaned(spark, texts)
+    assert [found[i].text for i in range(4)] == [*texts[:2], "sales in four regions 1 2 3 4", texts[3]]
+
+
 def test_passages_inside_longer_lines_go(spark):
     first, second = (" ".join(f"{x}{c}" for c in "abcdefghijklmnopqrstuvwxyz") + ". " for x in ("red", "blue"))
     texts = [f"Here the first text begins. {first}{second}", f"A second text has its own start. {first}{second}It has its own ending too.", f"{second}Yes it is. But this is new."]
