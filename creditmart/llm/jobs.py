@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmart.llm import code_search, exact_dedup, line_dedup, mixing, near_duplicates, packing, quality, token_counts, warc
+from creditmart.llm import (
+    alignment,
+    chat_format,
+    code_search,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    resampling,
+    token_counts,
+    warc,
+)
 from creditmart.llm.tables import stored
 
 
@@ -78,3 +91,26 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         F.col("page_id").cast(page_id), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(page_id), "url"
     )
+
+
+def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the longer documents that a random draw takes for their likeness to the benchmark's texts."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how common its links are in all documents."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    aligned = alignment.align(_table(spark, folder, "documents"), *files)
+    n_groups = F.regexp_count("groups", F.lit(r"\|")).cast("long")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    texts = aligned.select("row", "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"))
+    support = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    joined = texts.join(alignment.link_support(aligned), "row", "left")
+    return joined.select("doc_id", "n_a", "n_b", "n_groups", *support, "groups_sha256")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Writes conversations as training texts and returns what a reader finds in them."""
+    return chat_format.digests(stored(chat_format.format_conversations(conversations), "conversations"))
