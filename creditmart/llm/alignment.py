@@ -12,6 +12,8 @@ is cut into ranges that different tasks encode, and its fragments are joined in
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -20,27 +22,27 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from creditmart.llm import bpe
-from creditmart.llm.tables import stored
+from creditmart.llm.tables import pieces, stored
 
 #: Characters of a text that one task encodes at once; longer texts are cut.
 RANGE = 1 << 16
 #: Fragments joined by one step of the tree.
 FAN_IN = 8
-#: Characters of distinct units whose tokens a Python worker remembers.
-REMEMBERED = 4_000_000
 #: A link is stored as one number: the first tokenizer's id times this, plus the second's.
 SECOND = 1 << 32
 
-_CUT = re.compile(r"(?<=\S)(?=[ \n])")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-_PLAIN_UNIT = re.compile(r"[ \n]+[^ \n]*")
-_SENTENCE_MARK = re.compile(r"(?<=\w)(?=[。，、！？：；])")
+#: How byte-level tokenizers cut a text before they join bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stops of Chinese and Japanese, which part sentences where no spaces do.
+STOPS = "。，、！？：；"
+
+#: Places that no token of either tokenizer crosses, and at which the text can be cut without other tokens.
+_CUT = re.compile(rf"(?<=\S)(?=[ \n])|(?<=\w)(?=[{STOPS}])")
 
 
 @dataclass
@@ -99,89 +101,84 @@ def whole(part: Fragment) -> tuple[list[str], list[int]]:
     return [_group(part.head), *part.groups], [a[-1] * SECOND + b[-1], *part.links]
 
 
-def _cuts(text: str) -> list[str]:
-    """A text in units whose tokens don't depend on the rest: none of the tokenizers joins across their borders."""
-    if _OTHER_SPACE.search(text) or not text.startswith((" ", "\n")):
-        units = _CUT.split(text)
-    else:
-        units = _PLAIN_UNIT.findall(text)
-    if max(map(len, units)) <= 64:
-        return units
-    return [part for unit in units for part in (_SENTENCE_MARK.split(unit) if len(unit) > 64 else [unit])]
+def _byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable ones themselves, others in turn from 256."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in printable]
+    return {**{chr(b): b for b in printable}, **{chr(256 + i): b for i, b in enumerate(others)}}
+
+
+def _byte_level(content: str) -> tiktoken.Encoding:
+    """A byte-level BPE tokenizer from its JSON file, without special tokens."""
+    file = json.loads(content)
+    vocabulary, value = file["model"]["vocab"], _byte_values()
+    special = {t["content"] for t in file["added_tokens"]}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
+    merged = [vocabulary[a + b] for a, b in merges]
+    if merged != sorted(merged) or file["normalizer"]:
+        raise ValueError("the first tokenizer must keep texts as they are and number its tokens in the order of merges")
+    ranks = {bytes(value[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("first", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 class Aligner:
     """Encodes texts by a byte-level BPE tokenizer and a sentencepiece model with byte fallback."""
 
     def __init__(self, first: str, second: bytes):
-        self.first = Tokenizer.from_str(first)
-        self.first.encode_special_tokens = True
+        self.first = _byte_level(first)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
-        n = self.second.get_piece_size()
-        pieces = [self.second.id_to_piece(i) for i in range(n)]
-        self.bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        if any(c in p[1:] for p in pieces for c in "\n。，、！？：；") or any("▁" in p.lstrip("▁") for p in pieces):
-            raise ValueError("the sentencepiece model joins characters across words, so its texts can't be cut")
-        characters = self.first.get_vocab()
-        self.lengths = np.zeros(max(characters.values()) + 1, "int64")
-        for token, i in characters.items():
-            self.lengths[i] = len(token)  # one character stands for one byte
-        self.known: dict[str, tuple | None] = {}
-        self.size = 0
-
-    def tokens(self, units: list[str]) -> Iterator[tuple | None]:
-        """Per unit, its ids by both tokenizers and their ends in bytes; None where these don't give the unit's bytes."""
-        first = self.first.encode_batch_fast(units, add_special_tokens=False)
-        # A line break is never joined to what follows, so it keeps off the space that the model puts before a text.
-        second = self.second.encode(["\n" + u for u in units], num_threads=1)
-        for unit, a, b in zip(units, first, second):
-            a, b = a.ids, b[2:]
-            parts = [self.bytes[i] for i in b]
-            data = unit.encode()
-            ends = np.cumsum(self.lengths[a]), np.cumsum([len(p) for p in parts])
-            yield (a, b, *ends) if b"".join(parts) == data and ends[0][-1] == len(data) else None
-
-    def remember(self, units: set[str]) -> None:
-        new = list(units.difference(self.known))
-        if self.size > REMEMBERED:
-            self.known.clear()
-            new, self.size = list(units), 0
-        for unit, found in zip(new, self.tokens(new)):
-            self.size += len(unit)
-            if found is None:
-                self.known[unit] = None
-                continue
-            a, b, *ends = found
-            groups, links = whole(fragment((a, b), ends))
-            self.known[unit] = (";".join(groups), np.array(links, "int64").tobytes(), len(a), len(b))
-
-    def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, np.ndarray]]:
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        if any(c in p[1:] for p in pieces for c in "\n" + STOPS) or any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError("the sentencepiece model joins characters across words, so long texts can't be cut")
+        self.pieces = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.lengths = [np.zeros(self.first.n_vocab, "int64"), np.array([len(p) for p in self.pieces], "int64")]
+        for token in self.first.token_byte_values():
+            self.lengths[0][self.first.encode_single_token(token)] = len(token)
+        # Each id as text, with what follows it inside a group and at the end of its part of the group.
+        self.names = [f"{i}{mark}" for n, marks in zip(self.lengths, (",|", ",;")) for i in range(len(n)) for mark in marks]
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, np.ndarray]]:
         """Per text, its numbers of tokens, its groups and its links."""
-        cut = [_cuts(" " + t) if t else [] for t in texts]
-        self.remember({u for units in cut for u in units})
-        for units in cut:
-            found = [self.known[u] for u in units]
-            if not found or None in found:
-                yield 0, 0, "", np.zeros(0, "int64")
-                continue
-            groups, links, n_a, n_b = zip(*found)
-            yield sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(links), "int64")
+        first = [self.first.encode_ordinary(" " + t) if t else [] for t in texts]
+        second = self.second.encode([t or "" for t in texts], num_threads=1)
+        for i, text in enumerate(texts):
+            if text and b"".join(map(self.pieces.__getitem__, second[i])) != (" " + text).encode():
+                first[i] = second[i] = []
+        counts = [np.array([len(ids) for ids in side]) for side in (first, second)]
+        a, b = (np.fromiter(itertools.chain.from_iterable(side), "int64", n.sum()) for side, n in zip((first, second), counts))
+
+        # All texts in a row: each ends at the same byte for both, so no group reaches into the next.
+        ends = [np.cumsum(n[ids]) for n, ids in zip(self.lengths, (a, b))]
+        at = np.zeros((2, (int(ends[0][-1]) if len(a) else 0) + 1), bool)
+        at[0, ends[0]] = at[1, ends[1]] = True
+        closes_a, closes_b = at[1, ends[0]], at[0, ends[1]]
+        links = a[closes_a] * SECOND + b[closes_b]
+
+        # Tokens of both in the order of the groups' text: a token comes after the other side's earlier groups.
+        last_a, last_b = np.flatnonzero(closes_a) + 1, np.flatnonzero(closes_b) + 1
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        names = np.empty(len(a) + len(b), "int64")
+        names[np.arange(len(a)) + np.concatenate([[0], last_b])[group_a]] = 2 * a + closes_a
+        names[np.arange(len(b)) + last_a[group_b]] = 2 * len(self.lengths[0]) + 2 * b + closes_b
+
+        tokens_before = np.concatenate([[0], np.cumsum(counts[0] + counts[1])])
+        links_before = np.concatenate([[0], np.cumsum(closes_a)])[np.concatenate([[0], np.cumsum(counts[0])])]
+        for i, (n_a, n_b) in enumerate(zip(*counts)):
+            text = "".join(map(self.names.__getitem__, names[tokens_before[i] : tokens_before[i + 1]].tolist()))
+            yield n_a, n_b, text[:-1], links[links_before[i] : links_before[i + 1]]
 
     def align_range(self, text: str, before: int, own: int) -> Fragment | None:
         """The fragment of `own` characters of a text that start `before` characters into it; None if bytes differ.
 
-        The text around them reaches to places where units end. Tokens belong to the range they end in.
+        The text around them reaches to places that no token crosses. Tokens belong to the range they end in.
         """
+        # A line break is never joined to what follows, so it keeps off the space that the model puts before a text.
+        tokens = self.first.encode_ordinary(text), self.second.encode("\n" + text)[2:]
+        if b"".join(map(self.pieces.__getitem__, tokens[1])) != text.encode():
+            return None
         low = len(text[:before].encode())
         high = low + len(text[before : before + own].encode())
-        at, tokens, ends = 0, ([], []), ([], [])
-        for found in self.tokens(_cuts(text)):
-            if found is None:
-                return None
-            for side in (0, 1):
-                tokens[side].extend(found[side])
-                ends[side].extend((found[2 + side] + at).tolist())
-            at = ends[0][-1]
+        ends = [np.cumsum(n[ids]) for n, ids in zip(self.lengths, tokens)]
         inside = [slice(*np.searchsorted(e, [low, high], side="right")) for e in ends]
         return fragment(tuple(t[s] for t, s in zip(tokens, inside)), tuple(e[s] for e, s in zip(ends, inside)))
 
@@ -192,7 +189,7 @@ def aligner(first: str, second: bytes) -> Aligner:
 
 
 def _ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
-    """Consecutive ranges of about `size` characters, each with text around it up to where units end."""
+    """Consecutive ranges of about `size` characters, each with text around it up to the next cuts."""
     # A range may begin inside a word, but not inside one that is longer than a range.
     starts = [(0, 0)]
     for at in range(size, len(text), size):
@@ -279,8 +276,7 @@ def align(docs: DataFrame, first_file: str, second_file: str, size: int = RANGE)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligned = aligner(*files).align
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                piece = batch.slice(start, 500)
+            for piece in pieces(batch):
                 n_a, n_b, groups, links = zip(*aligned(piece["text"].to_pylist()))
                 distinct, times = zip(*[np.unique(x, return_counts=True) for x in links])
                 offsets = pa.array(np.cumsum([0, *map(len, distinct)]), pa.int32())

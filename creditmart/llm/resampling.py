@@ -13,12 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm import radix_sort
-from creditmart.llm.tables import stored
+from creditmart.llm.tables import pieces, stored
 
 BUCKETS = 10_000
 #: Bytes of text whose words are held as objects at a time.
@@ -87,24 +86,13 @@ def _buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.concatenate(runs) % BUCKETS, np.concatenate(owners), n_words
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch that hold about `PIECE` bytes of text each."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(size):
-        before = size[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(size, before + PIECE, side="right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def bucket_counts(texts: DataFrame) -> np.ndarray:
     """How many word runs of a column `text` fall into each bucket. At most one row per bucket reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, "int64")
         for batch in batches:
-            for piece in _pieces(batch):
+            for piece in pieces(batch):
                 total += np.bincount(_buckets(piece["text"].to_pylist())[0], minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": total[used]})
@@ -126,7 +114,7 @@ def weighted(docs: DataFrame, gain: np.ndarray) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch):
+            for piece in pieces(batch):
                 bucket, owner, n_words = _buckets(piece["text"].to_pylist())
                 n_features = np.bincount(owner, minlength=len(n_words))
                 # Sums of whole numbers below 2**53 are exact.

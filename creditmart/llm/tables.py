@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +36,14 @@ def wrapped(docs: DataFrame, **keys: Column) -> DataFrame:
 def unwrapped(names: list[str], **changed: Column) -> list[Column]:
     """The columns held in `doc` under their own names, some of them replaced."""
     return [changed.get(c, F.col("doc").getField(c)).alias(c) for c in names]
+
+
+def pieces(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch, each with about `size` bytes in column `text`, or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype="int64")
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
