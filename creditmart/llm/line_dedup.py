@@ -1,15 +1,14 @@
 """Dropping lines and passages whose templates recur across documents.
 
-Every line is parsed at a fixed depth, as log parsers do: by its number of words,
-then by its leading words. Words with digits are variable fields and read `<*>`,
-unless they are half of the line or more, as in the rows of a table: such lines are
-compared by all their words.
-Below that, the rest of a line of at least `MIN_VARIABLE` words is cut into four
-segments, and each segment in turn may vary as a whole. Lines that agree on the
-count, the leading words and all segments but one thus share a template.
-
-The sentences of a line are parsed in the same way, which finds passages that lie
-inside other lines or have changes in several places.
+Lines are parsed into sentences, and these go down a tree of fixed depth, as in log
+parsers. Its first level is the number of words and the leading words. Only nodes that
+several documents reach are taken further, which leaves out most sentences. The leaves
+hold templates. Words with digits are variable fields and read `<*>`, unless they are half
+of the sentence or more, as in the rows of a table: those are compared by all their words.
+
+The rest of a sentence of `MIN_VARIABLE` words or more is cut into `SEGMENTS` short
+segments, one of which may vary as well. A sentence then gives way only to one that
+stays itself, so no text is lost beyond the numbers and the few words that vary.
 """
 
 from __future__ import annotations
@@ -17,83 +16,104 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.llm.tables import stored, unwrapped, wrapped
+from creditmart.llm.tables import joined_by_key, stored, unwrapped, wrapped
 
 LEADING = 4
-SEGMENTS = 4
-#: Shorter lines share a template only when all their words agree.
+SEGMENTS = 8
+#: Shorter sentences share a template only when all their words agree.
 MIN_VARIABLE = 16
 #: Recurring sentences go from a line that stays when so many words of them follow each other.
 MIN_PASSAGE = 16
-#: Four words or more up to the end of a sentence, with the white space after it; 64 words if no sentence ends before.
-SENTENCE = r"\s*+(?:\S++\s++){3,63}?\S*[.!?…][\"'”’»)\]]*+(?:\s++|$)|\s*+(?:\S++\s*+){1,64}|\s++"
+#: Sentences of more characters are cut further.
+MAX_SENTENCE = 240
 
+_END = r"(?<=[.!?…][\"'”’»)\]]{0,2}\s)|(?<=[。！？])"
 
-def _sentences(line: Column) -> Column:
-    """The line in pieces that give the line again when they are joined."""
-    return F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0))
 
+def _sentences(line: Column) -> Column:
+    """The line in pieces that give the line again when they are joined.
 
-def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line (part 0), and one per sentence (parts from 1) of lines that have several."""
-    lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    split = lines.select("doc_id", "text_key", "position", "line", _sentences(F.col("line")).alias("sentences"))
-    several = F.when(F.size("sentences") > 1, F.concat(F.array("line"), F.col("sentences"))).otherwise(F.array("line"))
-    units = split.select("doc_id", "text_key", "position", F.posexplode(several).alias("part", "unit"))
-    unit, field = F.col("unit"), r"[^\s0-9]*[0-9]\S*"
-    n_fields = F.regexp_count(unit, F.lit(field))
-    n_constant = F.size(F.split(F.trim(unit), r"\s+")) - n_fields
-    exact = unit.rlike("[0-9]") & ((n_constant < min_words) | (n_constant <= n_fields))
-    units = units.withColumn("exact", exact)
-    words = F.when(unit.rlike("[0-9]") & ~F.col("exact"), F.regexp_replace(unit, field, "<*>")).otherwise(unit)
-    parsed = units.select("doc_id", "text_key", "position", "part", "exact", F.split(F.trim(words), r"\s+").alias("words"))
-    return parsed.withColumn("n_words", F.size("words"))
-
-
-def _template_keys(min_words: int):
-    n, words = F.col("n_words"), F.col("words")
-    width = F.ceil((n - LEADING) / SEGMENTS).cast("int")
-    leading = F.slice(words, 1, LEADING)
+    Very long sentences are cut after words whose hash is divisible by eight, so that
+    copies of a passage are cut alike wherever they begin.
+    """
 
-    def segment(i: int):
-        return F.slice(words, F.lit(1 + LEADING) + width * i, width)
+    def cut(words: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: (i == F.size(words)) | (F.xxhash64(F.get(words, i - 1)) % 8 == 0))
+        return F.flatten(
+            F.transform(
+                F.array(ends),
+                lambda ends: F.transform(ends, lambda end, i: F.array_join(F.slice(words, F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, i - 1), F.lit(0))), "")),
+            )
+        )
 
-    free = [F.md5(F.concat_ws(" ", n.cast("string"), F.lit(f"free {i}"), leading, *[segment(j) for j in range(SEGMENTS) if j != i])) for i in range(SEGMENTS)]
-    whole = F.md5(F.concat_ws(" ", words))
-    return (
-        F.when((n < min_words) & (F.col("part") == 0), F.array().cast("array<string>"))
-        .when((n < MIN_VARIABLE) | F.col("exact"), F.array(whole))
-        .otherwise(F.array(whole, *free))
-    )
+    parts = lambda s: F.when(F.length(s) > MAX_SENTENCE, F.flatten(F.transform(F.array(F.split(s, r"(?<=\s)(?=\S)")), cut))).otherwise(F.array(s))
+    return F.flatten(F.transform(F.split(line, _END), parts))
 
 
-def _passages(recurring: DataFrame) -> DataFrame:
-    """Of the recurring units, the whole lines and the sentences that form a passage of `MIN_PASSAGE` words."""
-    line = Window.partitionBy("doc_id", "text_key", "position")
-    in_order = line.orderBy("part")
-    # Repeated rows have the same parts, which count once.
-    numbered = recurring.withColumns(
-        {
-            "passage": F.when(F.col("part") > 0, F.col("part") - F.dense_rank().over(in_order)),
-            "n_new": F.when(F.lag("part").over(in_order) == F.col("part"), 0).otherwise(F.col("n_words")),
-        }
-    )
-    length = F.sum("n_new").over(Window.partitionBy("doc_id", "text_key", "position", "passage"))
-    return numbered.withColumn("length", length).where((F.col("part") == 0) | (F.col("length") >= MIN_PASSAGE))
+def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per sentence: where it is, its node on the tree's first level, its template, and keys that leave out a segment each."""
+    lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(F.col("line").rlike(r"\S"))
+    cut = lines.select("doc_id", "text_key", "position", _sentences(F.col("line")).alias("sentences"))
+    units = cut.select("doc_id", "text_key", "position", F.size("sentences").alias("n_parts"), F.posexplode("sentences").alias("part", "unit"))
+    place = ["doc_id", "text_key", "position", "n_parts", "part"]
+
+    trimmed, field = F.trim("unit"), r"[^\s0-9]*[0-9]\S*"
+    has_digits = F.col("unit").rlike("[0-9]")
+    n_fields = F.when(has_digits, F.regexp_count("unit", F.lit(field))).otherwise(0)
+    units = units.select(*place, "unit", F.split(trimmed, r"\s+").alias("words"), n_fields.alias("n_fields"))
+    n_constant = F.size("words") - F.col("n_fields")
+    exact = (F.col("n_fields") > 0) & ((n_constant < min_words) | (n_constant <= F.col("n_fields")))
+    fields = F.when((F.col("n_fields") > 0) & ~exact, F.transform("words", lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w)))
+    units = units.select(*place, F.coalesce(fields, "words").alias("words"), exact.alias("exact"))
+
+    words, n = F.col("words"), F.size("words")
+    leading = F.xxhash64(n, F.slice(words, 1, LEADING))
+    width = F.ceil((n - LEADING) / SEGMENTS).cast("int")
+    segments = [F.xxhash64(F.slice(words, F.lit(1 + LEADING) + width * i, width)) for i in range(SEGMENTS)]
+    hashes = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), F.array(*segments))
+    return units.select(*place, n.alias("n_words"), leading.alias("node"), F.xxhash64(words).alias("template"), hashes.alias("segments"))
+
+
+def _owners(leaves: DataFrame) -> DataFrame:
+    """Per template of the recurring nodes, the first document with it, or with the template that it gives way to."""
+    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("segments").alias("segments")]
+    templates = stored(leaves.groupBy("node", "template").agg(*seen), "templates")
+    rest = lambda i: F.xxhash64("node", F.lit(i), *[F.get("segments", F.lit(j)) for j in range(SEGMENTS) if j != i])
+    free = templates.where("segments IS NOT NULL").select("template", "first", F.explode(F.array(*[rest(i) for i in range(SEGMENTS)])).alias("key"))
+    oldest = free.groupBy("key").agg(F.min(F.struct("first", "template")).alias("oldest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    older = joined_by_key(free, oldest, "key").where(F.col("oldest.template") != F.col("template"))
+    parents = stored(older.groupBy("template").agg(F.min("oldest").alias("parent")), "similar-templates")
+    # Only templates without an older one of their own may stand for others.
+    gone = parents.select(F.col("template").alias("other"))
+    parents = parents.join(gone, F.col("parent.template") == F.col("other"), "left_anti").select("template", F.col("parent.first").alias("older"))
+    return templates.join(parents, "template", "left").select("template", F.coalesce("older", "first").alias("owner"), "n")
+
+
+def _passages(recurring: DataFrame, min_words: int) -> DataFrame:
+    """The recurring sentences that fill a line of `min_words` words, or form a passage of `MIN_PASSAGE` words within one."""
+    line = ["doc_id", "text_key", "position"]
+    numbered = recurring.distinct().withColumn("passage", F.col("part") - F.row_number().over(Window.partitionBy(*line).orderBy("part")))
+    in_passage = Window.partitionBy(*line, "passage")
+    sums = {"length": F.sum("n_words").over(in_passage), "size": F.count(F.lit(1)).over(in_passage)}
+    return numbered.withColumns(sums).where((F.col("length") >= MIN_PASSAGE) | ((F.col("size") == F.col("n_parts")) & (F.col("length") >= min_words)))
 
 
 def _without(line: Column, parts: Column) -> Column:
-    """A line without some of its sentences; null if nothing else than white space is left, or if part 0, the whole line, goes."""
-    rest = F.array_join(F.filter(_sentences(line), lambda _, i: ~F.array_contains(parts, i + 1)), "")
-    return F.when(~F.array_contains(parts, 0) & rest.rlike(r"\S"), rest)
+    """A line without some of its sentences; null if nothing else than white space is left."""
+
+    def rest(sentences: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(sentences) - 1), parts)
+        return F.array_join(F.transform(kept, lambda i: F.get(sentences, i)), "")
+
+    left = F.transform(F.array(_sentences(line)), rest)[0]
+    return F.when(left.rlike(r"\S"), left)
 
 
 def drop_recurring_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     """`docs` with the lines and passages taken out of `text` whose template an earlier document has too.
 
-    The document with the smallest doc_id keeps its line, so nothing is lost from
-    the corpus altogether; repeats within one document stay. Lines under
-    `min_words` words are too short to tell a template and stay. Of other lines,
+    The document with the smallest doc_id keeps its text; repeats within one document
+    stay. Lines under `min_words` words are too short to tell a template and stay. Of other lines,
     recurring sentences go that follow each other for `MIN_PASSAGE` words or more.
     All columns are returned, `n_lines` and `n_dropped` are added (replacing columns
     of those names); `n_dropped` counts the lines that are gone. Null text stays null
@@ -101,20 +121,16 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     document. A null doc_id keeps its lines.
     """
     text_key = F.xxhash64("text")
-    parsed = _parsed(docs.select("doc_id", "text", text_key.alias("text_key")), min_words)
-    place = ["doc_id", "text_key", "position", "part", "n_words"]
-    keyed = parsed.select(*place, _template_keys(min_words).alias("keys"))
-    units = stored(keyed.select(*place, F.transform("keys", lambda k: F.unhex(F.substring(k, 1, 24))).alias("keys")), "lines")
-
-    # Equal units first become one row with their first and last document, however many documents share them.
-    distinct = units.where(F.size("keys") > 0).groupBy("keys").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    distinct = stored(distinct, "distinct-lines")
-    by_template = distinct.select(F.get("keys", F.lit(0)).alias("unit"), F.explode("keys").alias("template"), "first", "last")
-    recurring = by_template.groupBy("template").agg(F.min("first").alias("owner"), F.max("last").alias("last")).where("owner < last")
-    owners = by_template.select("unit", "template").join(recurring.select("template", "owner"), "template").groupBy("unit").agg(F.min("owner").alias("owner"))
-
-    judged = units.select(*place, F.get("keys", F.lit(0)).alias("unit")).join(owners, "unit").where("owner < doc_id")
-    by_line = _passages(judged).groupBy("doc_id", "text_key", "position").agg(F.collect_set("part").alias("parts"))
+    units = stored(_parsed(docs.select("doc_id", "text", text_key.alias("text_key")), min_words), "sentences")
+
+    # First level of the tree: equal nodes become one row with their first and last document.
+    nodes = units.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+    shared = nodes.where("first < last").select("node", "n")
+    leaves = stored(joined_by_key(units, shared, "node"), "shared-sentences")
+
+    judged = joined_by_key(leaves, _owners(leaves), "template").where("owner < doc_id")
+    judged = judged.select("doc_id", "text_key", "position", "n_parts", "part", "n_words")
+    by_line = _passages(judged, min_words).groupBy("doc_id", "text_key", "position").agg(F.collect_set("part").alias("parts"))
     changes = by_line.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("position", "parts"))).alias("changed"))
     # One entry per line up to the last that changes, null for those that stay.
     gap = lambda x, i: x["position"] - F.when(i > 0, F.get("changed", i - 1)["position"]).otherwise(-1) - 1

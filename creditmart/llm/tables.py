@@ -38,6 +38,20 @@ def unwrapped(names: list[str], **changed: Column) -> list[Column]:
     return [changed.get(c, F.col("doc").getField(c)).alias(c) for c in names]
 
 
+def joined_by_key(rows: DataFrame, keys: DataFrame, name: str, n_frequent: int = 10_000) -> DataFrame:
+    """Inner join of `rows` with `keys`, which holds one row per key and in `n` how many of `rows` have it.
+
+    Keys with more than one in `n_frequent` of these rows are at most so many, so
+    they are sent to every task, and no task gets all rows of a frequent key.
+    The other keys are joined as usual. `n` is not returned.
+    """
+    keys = stored(keys, "join-keys")
+    frequent = (keys.agg(F.sum("n")).first()[0] or 0) / n_frequent
+    others = keys.where(F.col("n") <= frequent).drop("n")
+    keys = F.broadcast(keys.where(F.col("n") > frequent).drop("n"))
+    return rows.join(keys, name).unionByName(rows.join(keys, name, "left_anti").join(others, name))
+
+
 def pieces(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch, each with about `size` bytes in column `text`, or a single longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype="int64")

@@ -1,3 +1,7 @@
+import itertools
+import random
+import re
+
 from creditmart.llm import line_dedup
 from tests.llm.rows import documents, nothing, prose
 
@@ -55,3 +59,37 @@ def test_odd_rows_and_columns_stay(spark):
     assert by_id[1].text == "" and by_id[0].text == prose(200, 1)
     assert by_id[None].text == "no identifier"
     assert line_dedup.drop_recurring_lines(nothing(spark)).count() == 0
+
+
+def test_new_text_inside_a_recurring_line_stays(spark):
+    """A hundred new words in a long line, also when a third document shares only those."""
+    start, end = (" ".join(f"{x}{i}" for i in map(chr, range(0x4E00, 0x4E00 + 150))) for x in ("s", "e"))
+    new = " ".join(f"n{i}" for i in map(chr, range(0x5E00, 0x5E00 + 100)))
+    old = " ".join(f"o{i}" for i in map(chr, range(0x5E00, 0x5E00 + 100)))
+    found = cleaned(spark, [f"{start} {old} {end}", f"{start} {new} {end}", f"{new} and these are words of its own"])
+    assert new in found[1].text and "and these are words of its own" in found[2].text
+
+
+def test_equals_a_plain_search_for_earlier_sentences(spark):
+    rng = random.Random(5)
+    sentences = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) + ". " for _ in range(60)]
+    texts = ["\n".join("".join(rng.choices(sentences, k=rng.randint(1, 9))).strip() for _ in range(6)) for _ in range(40)]
+    parts = lambda line: re.findall(r"[^.]*\. ?", line)
+    first = {}
+    for i, text in enumerate(texts):
+        for sentence in re.findall(r"[^.\n]*\.", text):
+            first.setdefault(sentence.strip(), i)
+    found = cleaned(spark, texts)
+    for i, text in enumerate(texts):
+        lines = []
+        for line in text.split("\n"):
+            recurs = [first[p.strip()] < i for p in parts(line)]
+            kept = []
+            for known, run in itertools.groupby(zip(recurs, parts(line)), key=lambda x: x[0]):
+                run = "".join(p for _, p in run)
+                n = len(run.split())
+                if not (known and (n >= 16 or (all(recurs) and n >= 4))):
+                    kept.append(run)
+            if kept:
+                lines.append("".join(kept))
+        assert found[i].text == "\n".join(lines)
