@@ -27,7 +27,9 @@ MIN_PASSAGE = 16
 #: Sentences of more characters are cut further.
 MAX_SENTENCE = 240
 
-_END = r"(?<=[.!?…][\"'”’»)\]]{0,2}\s)|(?<=[。！？])"
+#: A space after a stop, a quotation mark or a bracket. The space comes first, as few characters pass that test.
+_END = r"(?= )(?<=[.!?…\"'”’»)\]])"
+_END_WITHOUT_SPACE = _END + "|(?<=[。！？])"
 
 
 def _sentences(line: Column) -> Column:
@@ -47,39 +49,51 @@ def _sentences(line: Column) -> Column:
         )
 
     parts = lambda s: F.when(F.length(s) > MAX_SENTENCE, F.flatten(F.transform(F.array(F.split(s, r"(?<=\s)(?=\S)")), cut))).otherwise(F.array(s))
-    return F.flatten(F.transform(F.split(line, _END), parts))
+    found = F.when(line.contains("。"), F.split(line, _END_WITHOUT_SPACE)).otherwise(F.split(line, _END))
+    return F.when(F.length(line) > MAX_SENTENCE, F.flatten(F.transform(found, parts))).otherwise(found)
 
 
 def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per sentence: where it is, its node on the tree's first level, its template, and keys that leave out a segment each."""
+    """One row per sentence: where it is, its node on the tree's first level, its template, and the text of those in which words may vary."""
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(F.col("line").rlike(r"\S"))
-    cut = lines.select("doc_id", "text_key", "position", _sentences(F.col("line")).alias("sentences"))
-    units = cut.select("doc_id", "text_key", "position", F.size("sentences").alias("n_parts"), F.posexplode("sentences").alias("part", "unit"))
+    # The number of sentences is taken before they are exploded, so that rows don't carry the whole line.
+    # An outer explode spares Spark a filter for empty arrays, which would parse every line twice.
+    cut = F.transform(F.array(_sentences(F.col("line"))), lambda s: F.struct(F.size(s).alias("n_parts"), s.alias("sentences")))[0]
+    cut = lines.select("doc_id", "text_key", "position", cut.alias("cut")).select("doc_id", "text_key", "position", "cut.*")
+    units = cut.select("doc_id", "text_key", "position", "n_parts", F.posexplode_outer("sentences").alias("part", "unit"))
     place = ["doc_id", "text_key", "position", "n_parts", "part"]
 
-    trimmed, field = F.trim("unit"), r"[^\s0-9]*[0-9]\S*"
-    has_digits = F.col("unit").rlike("[0-9]")
-    n_fields = F.when(has_digits, F.regexp_count("unit", F.lit(field))).otherwise(0)
-    units = units.select(*place, "unit", F.split(trimmed, r"\s+").alias("words"), n_fields.alias("n_fields"))
-    n_constant = F.size("words") - F.col("n_fields")
-    exact = (F.col("n_fields") > 0) & ((n_constant < min_words) | (n_constant <= F.col("n_fields")))
-    fields = F.when((F.col("n_fields") > 0) & ~exact, F.transform("words", lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w)))
-    units = units.select(*place, F.coalesce(fields, "words").alias("words"), exact.alias("exact"))
+    field = r"[^\s0-9]*[0-9]\S*"
+    unit, n = F.col("unit"), F.col("n_words")
+    n_words = F.when(unit == "", 0).otherwise(F.length(unit) - F.length(F.replace(unit, F.lit(" "), F.lit(""))) + 1)
+    n_fields = F.when(unit.rlike("[0-9]"), F.regexp_count(unit, F.lit(field))).otherwise(0)
+    units = units.withColumn("unit", F.trim("unit")).select(*place, "unit", n_words.alias("n_words"), n_fields.alias("n_fields"))
+    exact = (F.col("n_fields") > 0) & ((n - F.col("n_fields") < min_words) | (n <= 2 * F.col("n_fields")))
+    template = F.when((F.col("n_fields") > 0) & ~exact, F.regexp_replace(unit, field, "<*>")).otherwise(unit)
+    units = units.select(*place, "n_words", template.alias("unit"), exact.alias("exact"))
 
-    words, n = F.col("words"), F.size("words")
-    leading = F.xxhash64(n, F.slice(words, 1, LEADING))
-    width = F.ceil((n - LEADING) / SEGMENTS).cast("int")
-    segments = [F.xxhash64(F.slice(words, F.lit(1 + LEADING) + width * i, width)) for i in range(SEGMENTS)]
-    hashes = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), F.array(*segments))
-    return units.select(*place, n.alias("n_words"), leading.alias("node"), F.xxhash64(words).alias("template"), hashes.alias("segments"))
+    node = F.xxhash64(n, F.substring_index(unit, " ", LEADING))
+    variable = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), unit)
+    return units.select(*place, "n_words", node.alias("node"), F.xxhash64(unit).alias("template"), variable.alias("variable"))
+
+
+def _segments(sentence: Column) -> Column:
+    """Hashes of the segments after the leading words."""
+
+    def of_words(words: Column) -> Column:
+        width = F.ceil((F.size(words) - LEADING) / SEGMENTS).cast("int")
+        return F.array(*[F.xxhash64(F.slice(words, F.lit(1 + LEADING) + width * i, width)) for i in range(SEGMENTS)])
+
+    return F.transform(F.array(F.split(sentence, " ")), of_words)[0]
 
 
 def _owners(leaves: DataFrame) -> DataFrame:
     """Per template of the recurring nodes, the first document with it, or with the template that it gives way to."""
-    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("segments").alias("segments")]
+    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("variable").alias("variable")]
     templates = stored(leaves.groupBy("node", "template").agg(*seen), "templates")
     rest = lambda i: F.xxhash64("node", F.lit(i), *[F.get("segments", F.lit(j)) for j in range(SEGMENTS) if j != i])
-    free = templates.where("segments IS NOT NULL").select("template", "first", F.explode(F.array(*[rest(i) for i in range(SEGMENTS)])).alias("key"))
+    variable = templates.where("variable IS NOT NULL").select("node", "template", "first", _segments(F.col("variable")).alias("segments"))
+    free = variable.select("template", "first", F.explode(F.array(*[rest(i) for i in range(SEGMENTS)])).alias("key"))
     oldest = free.groupBy("key").agg(F.min(F.struct("first", "template")).alias("oldest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     older = joined_by_key(free, oldest, "key").where(F.col("oldest.template") != F.col("template"))
     parents = stored(older.groupBy("template").agg(F.min("oldest").alias("parent")), "similar-templates")
@@ -106,6 +120,7 @@ def _without(line: Column, parts: Column) -> Column:
         return F.array_join(F.transform(kept, lambda i: F.get(sentences, i)), "")
 
     left = F.transform(F.array(_sentences(line)), rest)[0]
+    left = F.when(F.array_contains(parts, 0), F.ltrim(left)).otherwise(left)
     return F.when(left.rlike(r"\S"), left)
 
 

@@ -74,7 +74,7 @@ def test_equals_a_plain_search_for_earlier_sentences(spark):
     rng = random.Random(5)
     sentences = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) + ". " for _ in range(60)]
     texts = ["\n".join("".join(rng.choices(sentences, k=rng.randint(1, 9))).strip() for _ in range(6)) for _ in range(40)]
-    parts = lambda line: re.findall(r"[^.]*\. ?", line)
+    parts = lambda line: re.findall(r" ?[^.]*\.", line)
     first = {}
     for i, text in enumerate(texts):
         for sentence in re.findall(r"[^.\n]*\.", text):
@@ -91,5 +91,5 @@ def test_equals_a_plain_search_for_earlier_sentences(spark):
                 if not (known and (n >= 16 or (all(recurs) and n >= 4))):
                     kept.append(run)
             if kept:
-                lines.append("".join(kept))
+                lines.append("".join(kept).strip())
         assert found[i].text == "\n".join(lines)
