@@ -45,11 +45,19 @@ def installments_missed(overdue: Column, due: Column) -> Column:
     return F.ceil(F.try_divide(overdue.cast("double"), due.cast("double"))).try_cast("int")
 
 
+def months_before(date: Column, n: Column) -> Column:
+    """The date `n` months earlier; NULL where that lies outside the years 1 to 9999."""
+    month = F.year(date).cast("long") * 12 + F.month(date) - 13 - n.cast("long")
+    return F.when(month.between(0, 9999 * 12 - 1), F.add_months(date, -n))
+
+
 def add_delinquency(typed: DataFrame) -> DataFrame:
     """Adds the nine delinquency columns to a typed ledger.
 
     Order matters: months on book and missed instalments are taken first, then
     every NULL numeric input becomes 0, then the date and ratio columns follow.
+    Arrears of so many instalments that no date can tell when they began have
+    neither that date nor days past due.
     """
     step = typed.withColumns(
         {
@@ -60,7 +68,7 @@ def add_delinquency(typed: DataFrame) -> DataFrame:
     step = _fill_zero(step, INTEGERS + AMOUNTS + ["mob", "installments_missed"])
     missed = F.col("installments_missed")
     overdue = F.col("overdue_amt")
-    first_missed = F.when(missed > 0, F.add_months(F.col("snapshot_date"), -missed))
+    first_missed = F.when(missed > 0, months_before(F.col("snapshot_date"), missed))
     step = step.withColumn("first_missed_date", first_missed)
     return step.withColumns(
         {

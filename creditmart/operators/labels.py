@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.functions.loans import months_before
 
 POINT_IN_TIME_FEATURES = [
     "Age",
@@ -113,7 +114,7 @@ def missing_labels(silver: DataFrame, start: dt.date, end: dt.date, mob: int = 6
     the rows of the range; one aggregate per loan keeps no more than its distinct months.
     """
     loans = silver.groupBy("loan_id").agg(
-        F.min(F.add_months("snapshot_date", -F.col("mob"))).alias("first_month"),
+        F.min(months_before(F.col("snapshot_date"), F.col("mob"))).alias("first_month"),
         F.max("snapshot_date").alias("last_snapshot"),
         F.collect_set("snapshot_date").alias("months"),
         F.max(F.col("mob") == mob).alias("labelled"),
@@ -123,7 +124,7 @@ def missing_labels(silver: DataFrame, start: dt.date, end: dt.date, mob: int = 6
         .when(F.col("last_snapshot") < F.col("due_month"), "ended")
         .otherwise("gap")
     )
-    due = loans.withColumn("due_month", F.add_months("first_month", mob)).where(F.col("due_month").between(F.lit(start), F.lit(end)))
+    due = loans.withColumn("due_month", months_before(F.col("first_month"), F.lit(-mob))).where(F.col("due_month").between(F.lit(start), F.lit(end)))
     return due.where(~F.col("labelled")).select("loan_id", "first_month", "due_month", "last_snapshot", reason.alias("reason"))
 
 

@@ -22,7 +22,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from creditmart.operators import history, labels, layers, ledger, models, portfolio, profiles, quantiles
+from creditmart.functions.loans import months_before
+from creditmart.operators import history, labels, layers, ledger, loan_book, models, portfolio, profiles, quantiles
 from creditmart.operators import months as month_ops
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, months_in_range
 from creditmart.plans import audit, pipeline
@@ -327,10 +328,27 @@ def portfolio_restatement_history(spark: SparkSession, source_dir: str) -> DataF
     return portfolio.restatement_history(month_ops.all_month_snapshots(_raw(spark, source_dir, "loans")))
 
 
+def _flexible(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/lms_flex_daily.parquet")
+
+
 def loan_prepayment_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flexible loans repaid in full before their tenure ends, with the month and the amount prepaid."""
-    flex = spark.read.parquet(f"{source_dir.rstrip('/')}/lms_flex_daily.parquet")
-    return ledger.early_repayments(month_ops.all_month_snapshots(flex))
+    return ledger.early_repayments(month_ops.all_month_snapshots(_flexible(spark, source_dir)))
+
+
+def _loan_book_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return month_ops.all_month_snapshots(loan_book.loan_book(_raw(spark, source_dir, "loans"), _flexible(spark, source_dir)))
+
+
+def time_to_default_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vintage, the share of loans free of default by age; loans still running or repaid early leave the count."""
+    return loan_book.time_to_default(_loan_book_months(spark, source_dir))
+
+
+def exposure_at_grant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each borrower's other debt as known on the day a loan was granted."""
+    return loan_book.exposure_at_grant(_loan_book_months(spark, source_dir))
 
 
 # Labels ----------------------------------------------------------------------------
@@ -717,7 +735,7 @@ def open_loan_scores(spark: SparkSession, source_dir: str, month: dt.date = DEFA
     """Default probability of every loan of `month` that is too young for a label, stored by scoring month."""
     ledger_month = ledger.dedup_latest(_slice(_raw(spark, source_dir, "loans"), month, month))
     loans = layers.silver_loans(ledger_month).where(F.col("mob").between(0, layers.DEFAULT_MOB - 1))
-    loans = loans.select("loan_id", "Customer_ID", "mob", "balance", F.add_months("snapshot_date", -F.col("mob")).alias("feature_date"))
+    loans = loans.select("loan_id", "Customer_ID", "mob", "balance", months_before(F.col("snapshot_date"), F.col("mob")).alias("feature_date"))
     features = labels.POINT_IN_TIME_FEATURES
     first_month = month_ops.add_months(month, 1 - layers.DEFAULT_MOB)
     customers = feature_store_frame(spark, source_dir, first_month, month).select("Customer_ID", F.col("snapshot_date").alias("feature_date"), *features)

@@ -865,7 +865,56 @@ QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_date) = 1"""
 
 
 # Job name -> SQL stating its result.
+_BOOK_COLUMNS = """Customer_ID, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt, overdue_amt, balance,
+  snapshot_date, ingested_at"""
+#: CTEs `book`, both ledgers with the ledger's name before `loan_id`, and `silver`, the same rows typed.
+_BOOK = f"""book AS (
+  SELECT 'lms_loan_daily/' || loan_id AS loan_id, {_BOOK_COLUMNS}, NULL AS loan_status FROM lms_loan_daily WHERE {ALL_MONTHS}
+  UNION ALL SELECT 'lms_flex_daily/' || loan_id, {_BOOK_COLUMNS}, loan_status FROM lms_flex_daily WHERE {ALL_MONTHS})"""
+
+TIME_TO_DEFAULT_CURVE_SQL = f"""WITH {_BOOK},
+latest AS (
+  SELECT * FROM book QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY ingested_at DESC) = 1),
+{silver_loans_cte('TRUE', 'latest')},
+months AS (
+  SELECT s.loan_id, s.snapshot_date, date_trunc('month', min(s.loan_start_date) OVER (PARTITION BY s.loan_id)) AS vintage,
+         coalesce(dpd >= 30, FALSE) OR coalesce(lower(trim(loan_status)) = 'written_off', FALSE) AS bad
+  FROM silver s JOIN latest l ON s.loan_id = l.loan_id AND s.snapshot_date = l.snapshot_date),
+loans AS (
+  SELECT CAST(vintage AS DATE) AS vintage, bool_or(bad) AS defaulted,
+         CAST(date_diff('month', vintage, coalesce(min(snapshot_date) FILTER (WHERE bad), max(snapshot_date))) AS INTEGER) AS age
+  FROM months WHERE vintage IS NOT NULL GROUP BY loan_id, months.vintage),
+ends AS (
+  SELECT vintage, age, (SELECT count(*) FROM loans o WHERE o.vintage = l.vintage AND o.age >= l.age) AS at_risk,
+         count(*) FILTER (WHERE defaulted) AS defaults, count(*) FILTER (WHERE NOT defaulted) AS leavers
+  FROM loans l GROUP BY vintage, age)
+SELECT *, product(1 - defaults / at_risk) OVER (PARTITION BY vintage ORDER BY age) AS survival FROM ends"""
+
+#: Every pair of a grant and another loan of the same customer, which only small tables allow.
+EXPOSURE_AT_GRANT_SQL = f"""WITH {_BOOK}, {silver_loans_cte('TRUE', 'book')},
+first_rows AS (
+  SELECT * FROM book QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_date, ingested_at DESC,
+                                                Customer_ID DESC NULLS LAST, loan_start_date DESC NULLS LAST) = 1),
+grants AS (
+  SELECT loan_id, Customer_ID, loan_start_date FROM first_rows WHERE Customer_ID IS NOT NULL AND loan_start_date IS NOT NULL),
+days AS (SELECT DISTINCT loan_start_date AS day FROM grants),
+known AS (
+  SELECT day, s.* FROM days JOIN silver s ON s.ingested_at < CAST(day AS TIMESTAMPTZ)
+  QUALIFY row_number() OVER (PARTITION BY day, s.loan_id ORDER BY s.snapshot_date DESC, s.ingested_at DESC,
+                             s.Customer_ID DESC NULLS LAST, s.balance DESC, s.dpd DESC NULLS LAST) = 1),
+owed AS (
+  SELECT DISTINCT k.day, k.loan_id, k.Customer_ID, k.dpd, b.balance
+  FROM known k JOIN book b ON b.loan_id = k.loan_id AND b.snapshot_date = k.snapshot_date AND b.ingested_at = k.ingested_at
+    AND b.Customer_ID = k.Customer_ID AND CAST(b.balance AS FLOAT) = k.balance
+  WHERE b.balance > 0)
+SELECT split_part(g.loan_id, '/', 1) AS ledger, split_part(g.loan_id, '/', 2) AS loan_id, g.Customer_ID, g.loan_start_date,
+       count(o.loan_id) AS other_loans, coalesce(sum(o.balance), 0) AS exposure, max(o.dpd) AS worst_dpd
+FROM grants g LEFT JOIN owed o ON o.day = g.loan_start_date AND o.Customer_ID = g.Customer_ID AND o.loan_id <> g.loan_id
+GROUP BY ALL"""
+
 RESULT_SQL: dict[str, str] = {
+    "time_to_default_curve": TIME_TO_DEFAULT_CURVE_SQL,
+    "exposure_at_grant": EXPOSURE_AT_GRANT_SQL,
     "bronze_loans": BRONZE_LOANS_SQL,
     "bronze_attributes": BRONZE_ATTRIBUTES_SQL,
     "bronze_financials": BRONZE_FINANCIALS_SQL,
