@@ -7,6 +7,8 @@ month and column, so rows are never multiplied by the number of columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -221,37 +223,23 @@ def feed_join_loss(
 ) -> DataFrame:
     """Per month: rows of each input and row counts after each inner join of the feature store.
 
-    Join sizes are computed from per-key row counts (rows multiply per key),
-    so the joins are counted without being materialised.
+    Rows multiply per key, so the joins' sizes follow from how many rows each input has of
+    a key. All inputs are counted in one grouping, and nothing is joined.
     """
+    inputs = {"clickstream_rows": clickstream, "attributes_rows": attributes, "financials_rows": financials, "rollup_rows": rollup}
     key = ["Customer_ID", "snapshot_date"]
-
-    def per_key(df: DataFrame, name: str) -> DataFrame:
-        return df.where(F.col("Customer_ID").isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias(name))
-
-    def per_month(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias(name))
-
-    c, a, f, r = per_key(clickstream, "c"), per_key(attributes, "a"), per_key(financials, "f"), per_key(rollup, "r")
-    ca = c.join(a, key).select(*key, (F.col("c") * F.col("a")).alias("ca"))
-    caf = ca.join(f, key).select(*key, "ca", (F.col("ca") * F.col("f")).alias("caf"))
-    cafr = caf.join(r, key).select(*key, (F.col("caf") * F.col("r")).alias("cafr"))
-    out = months
-    for df, name in [
-        (per_month(clickstream, "clickstream_rows"), None),
-        (per_month(attributes, "attributes_rows"), None),
-        (per_month(financials, "financials_rows"), None),
-        (per_month(rollup, "rollup_rows"), None),
-        (ca.groupBy("snapshot_date").agg(F.sum("ca").alias("after_attributes")), None),
-        (caf.groupBy("snapshot_date").agg(F.sum("caf").alias("after_financials")), None),
-        (cafr.groupBy("snapshot_date").agg(F.sum("cafr").alias("after_rollup")), None),
-    ]:
-        out = out.join(df, "snapshot_date", "left")
-    counts = [
-        "clickstream_rows", "attributes_rows", "financials_rows", "rollup_rows",
-        "after_attributes", "after_financials", "after_rollup",
-    ]
-    return out.select("snapshot_date", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in counts])
+    marked = [df.select(*key, *[F.lit(int(name == own)).alias(name) for name in inputs]) for own, df in inputs.items()]
+    per_key = reduce(DataFrame.unionByName, marked).groupBy(*key).agg(*[F.sum(name).alias(name) for name in inputs])
+
+    # Null keys match nothing.
+    joined = F.when(F.col("Customer_ID").isNotNull(), F.col("clickstream_rows"))
+    sizes = {name: F.sum(name) for name in inputs}
+    for after, name in (("after_attributes", "attributes_rows"), ("after_financials", "financials_rows"), ("after_rollup", "rollup_rows")):
+        joined = joined * F.col(name)
+        sizes[after] = F.sum(joined)
+    per_month = per_key.groupBy("snapshot_date").agg(*[size.alias(name) for name, size in sizes.items()])
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in sizes]
+    return months.join(per_month, "snapshot_date", "left").select("snapshot_date", *counts)
 
 
 def approx_distinct_customers(feed: DataFrame, feed_name: str, lg_entries: int = 12) -> DataFrame:
