@@ -1,6 +1,6 @@
 """Builds the mart from a folder of delivered CSV feeds, from the shell:
 
-    spark-submit creditmart/plans/build.py SOURCE TARGET [--start 2023-01-01] [--end 2024-12-01]
+    spark-submit creditmart/plans/build.py SOURCE TARGET [--start 2023-01-01] [--end 2024-12-01] [--multi-line]
 
 SOURCE holds one headered CSV file, or a folder of such files, per feed: `lms_loan_daily.csv`,
 `features_attributes.csv`, `features_financials.csv` and `feature_clickstream.csv`. TARGET
@@ -20,9 +20,9 @@ from creditmart.schemas import FEEDS
 from creditmart.sources.csv_feed import read_csv_feed
 
 
-def context(spark: SparkSession, source: str, target: str) -> pipeline.RunContext:
+def context(spark: SparkSession, source: str, target: str, multi_line: bool = False) -> pipeline.RunContext:
     """A run over the CSV feeds in `source`. One that lacks a declared column stops it here, before any table changes."""
-    raw = {feed: read_csv_feed(spark, f"{source.rstrip('/')}/{table}.csv", feed) for feed, (table, _) in FEEDS.items()}
+    raw = {feed: read_csv_feed(spark, f"{source.rstrip('/')}/{table}.csv", feed, multi_line) for feed, (table, _) in FEEDS.items()}
     return pipeline.context(spark, source, target, raw=raw)
 
 
@@ -33,9 +33,10 @@ def main(arguments: list[str] | None = None) -> DataFrame:
     parser.add_argument("target", help="lake folder that receives the tables")
     parser.add_argument("--start", type=dt.date.fromisoformat, default=DEFAULT_START, help="first month")
     parser.add_argument("--end", type=dt.date.fromisoformat, default=DEFAULT_END, help="last month")
+    parser.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks; each file is read by one task")
     options = parser.parse_args(arguments)
 
-    ctx = context(SparkSession.builder.appName("creditmart build").getOrCreate(), options.source, options.target)
+    ctx = context(SparkSession.builder.appName("creditmart build").getOrCreate(), options.source, options.target, options.multi_line)
     pipeline.backfill(ctx, options.start, options.end)
     stored = pipeline.count_stored(ctx, options.start, options.end)
     for table, key in (("label_store", "loan_id"), ("feature_store", "Customer_ID")):

@@ -14,16 +14,19 @@ from creditmart.schemas import FEEDS
 from creditmart.sources.feeds import FeedSchemaError
 
 
-def read_csv_text(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
     """Headered, quoted CSV read with every field as text; empty fields become NULL.
 
     `infer_types=True` adds Spark's type-inference pass over the data (an extra
-    full scan); columns are still bound by header name afterwards.
+    full scan); columns are still bound by header name afterwards. Quoted fields with
+    line breaks need `multi_line=True`. Each file is then read by one task, so large
+    deliveries should come as several files.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", infer_types)
         .option("mode", "FAILFAST")
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -57,8 +60,8 @@ def cast_to_schema(text: DataFrame, declared, what: str = "CSV table") -> DataFr
     return text.select(out)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    return cast_by_name(feed, read_csv_text(spark, path))
+def read_csv_feed(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
+    return cast_by_name(feed, read_csv_text(spark, path, multi_line=multi_line))
 
 
 def text_columns(df: DataFrame) -> DataFrame:

@@ -183,7 +183,8 @@ class Lake:
         """Every month of a table, with the partition column restored; empty if never written."""
         if table in self.csv_tables:
             try:
-                text = csv_feed.read_csv_text(self.spark, self.path(table))
+                # Written by many tasks, so no file is too large for one.
+                text = csv_feed.read_csv_text(self.spark, self.path(table), multi_line=True)
             except AnalysisException as err:
                 if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                     return self.spark.createDataFrame([], schema)

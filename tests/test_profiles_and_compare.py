@@ -11,7 +11,7 @@ from creditmart import schemas
 from creditmart.operators import compare, profiles
 from creditmart.sources import csv_feed
 from creditmart.sources.feeds import FeedSchemaError
-from creditmart.sources.lake import fresh_dir
+from creditmart.sources.lake import Lake, fresh_dir
 
 
 def _pearson(xs, ys):
@@ -105,3 +105,15 @@ def test_feed_missing_a_column_is_not_landed(spark, odd_dir):
         read_feed(spark, root, "loans")
     with pytest.raises(FeedSchemaError):
         pipeline.context(spark, root, fresh_dir(spark, "never_written"))
+
+
+def test_line_breaks_in_quoted_fields_land_unchanged(spark):
+    root = fresh_dir(spark, "csv_lines")
+    rows = [("CU1", "Ada\nLovelace, \"Countess\"", "36", None, "Writer\n", dt.date(2023, 1, 1)), ("CU2", "B", "40", "x", "Cook", dt.date(2023, 1, 1))]
+    sent = spark.createDataFrame(rows, schemas.ATTRIBUTES)
+    csv_feed.csv_writer(sent).csv(f"{root}/delivery")
+    found = csv_feed.read_csv_feed(spark, f"{root}/delivery", "attributes", multi_line=True)
+    assert sorted(map(tuple, found.collect())) == sorted(rows)
+    lake = Lake(spark, f"{root}/lake", csv_tables=frozenset(["bronze_attributes"]))
+    lake.write_months("bronze_attributes", sent, [dt.date(2023, 1, 1)], schemas.ATTRIBUTES, "run")
+    assert sorted(map(tuple, lake.read("bronze_attributes", schemas.ATTRIBUTES).collect())) == sorted(rows)
