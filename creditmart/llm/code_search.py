@@ -65,10 +65,10 @@ class CodeIndex:
 def sign_codes(vectors: DataFrame) -> DataFrame:
     """(id, code) of (id, vector): one bit per component, set where it is above zero.
 
-    Rows without a vector are left out. Missing components, as in shorter vectors,
+    Rows without a vector or an id are left out. Missing components, as in shorter vectors,
     give 0. Codes are padded to whole segments.
     """
-    vectors = vectors.where("vector IS NOT NULL")
+    vectors = vectors.where("vector IS NOT NULL AND id IS NOT NULL")
     size = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     width = -(-size // SEGMENT) * SEGMENT
 
@@ -90,6 +90,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     keeps its k + 1 smallest ids: no more can be among the nearest. Repeated ids are one
     row each.
     """
+    index, queries = (t.where("id IS NOT NULL") for t in (index, queries))
     smallest = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     index = index.distinct().withColumn("place", smallest).where(F.col("place") <= k + 1)
     index = stored(index.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "codes")

@@ -121,8 +121,9 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
         used = np.flatnonzero(blocks.any(axis=1))
         yield pd.DataFrame({"id": None, "n_shingles": 0, "digest": [blocks[b].tobytes() for b in used], "block": used})
 
-    schema = f"id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, digest binary, block int"
-    return stored(docs.select("doc_id", "text").mapInPandas(describe, schema), "shingle-sets")
+    # Ids travel as text, as pandas would turn whole numbers beside a null into floating-point ones.
+    described = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(describe, "id string, n_shingles long, digest binary, block int")
+    return stored(described.withColumn("id", F.col("id").cast(docs.schema["doc_id"].dataType)), "shingle-sets")
 
 
 def _counters(described: DataFrame) -> np.ndarray:

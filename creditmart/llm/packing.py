@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm import bpe
-from creditmart.llm.tables import stored
+from creditmart.llm.tables import stored, unwrapped, wrapped
 
 #: Pieces placed together in one task. Each such group leaves about one sequence partly filled.
 GROUP_PIECES = 4096
 
-PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -47,7 +47,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES.format(id=docs.schema["doc_id"].dataType.simpleString()))
+    # Ids travel as text, as pandas would turn whole numbers beside a null into floating-point ones.
+    cut_docs = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES)
+    return cut_docs.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def best_fit(
@@ -93,17 +95,19 @@ def pack(
     No sequence exceeds `max_tokens`, `max_documents` or `max_attention`; by default
     the last two are as high as `max_tokens` allows. Offsets have no gaps. Pieces are
     dealt by hash into groups of about `GROUP_PIECES`, packed one by one. Repeated
-    rows are packed each; no rows give no sequences.
+    rows are packed each; no rows give no sequences. Other columns stay, but columns
+    named `sequence_id` or `offset` are replaced.
     """
     capacity = (max_tokens, max_documents or max_tokens, max_attention or max_tokens**2)
-    pieces = stored(pieces.withColumn("ordinal", F.monotonically_increasing_id()), "pieces")
+    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = stored(wrapped(pieces, ordinal=F.monotonically_increasing_id(), length=F.col("length")), "pieces")
     groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "ordinal"], ascending=[False, True], kind="stable")
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity, weights, score)
-        return rows.assign(sequence_id=(rows["part"].to_numpy(np.int64) << 32) + sequence, offset=offset).drop(columns=["part", "ordinal"])
+        return rows[["ordinal"]].assign(sequence_id=(rows["part"].to_numpy(np.int64) << 32) + sequence, offset=offset)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "ordinal")
-    part = F.pmod(F.xxhash64("ordinal"), F.lit(groups))
-    return pieces.withColumn("part", part).groupBy("part").applyInPandas(place, f"{schema}, sequence_id long, offset long")
+    part = F.pmod(F.xxhash64("ordinal"), F.lit(groups)).alias("part")
+    placed = pieces.select("ordinal", "length", part).groupBy("part").applyInPandas(place, "ordinal long, sequence_id long, offset long")
+    return pieces.join(placed, "ordinal").select(*unwrapped(names), "sequence_id", "offset")

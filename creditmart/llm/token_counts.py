@@ -20,6 +20,8 @@ from creditmart.llm.tables import stored
 
 #: The most frequent pre-tokens, up to so many, are sent to every worker; the others are joined.
 COMMON = 400_000
+#: Bytes of the longest pre-token that is sent.
+MAX_SENT_BYTES = 64
 #: Distinct pre-tokens that a task counts before it passes them on.
 BUFFER = 400_000
 
@@ -67,7 +69,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
         if total > COMMON:
             break
         lowest = row["level"]
-    table = known.where(level >= lowest).select("unit", "pieces").toArrow()
+    # Long pre-tokens, as in text without spaces, are joined too, so what is sent stays small.
+    common = (level >= lowest) & (F.octet_length("unit") <= MAX_SENT_BYTES)
+    table = known.where(common).select("unit", "pieces").toArrow()
     sent = docs.sparkSession.sparkContext.broadcast(dict(zip(table["unit"].to_pylist(), table["pieces"].to_pylist())))
 
     def count_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,17 +88,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
             yield batch[["row", "doc_id", "n_bytes"]].assign(counted=counted, units=units, times=times)
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes.alias("n_bytes"), "text")
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    # Ids travel as text, as pandas would turn whole numbers beside a null into floating-point ones.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), n_bytes.alias("n_bytes"), "text")
     counted = stored(
-        rows.mapInPandas(count_common, f"row long, doc_id {doc_id}, n_bytes long, counted long, units array<string>, times array<long>"),
+        rows.mapInPandas(count_common, "row long, doc_id string, n_bytes long, counted long, units array<string>, times array<long>"),
         "pre-token-frequencies",
     )
     rare = counted.select("row", F.inline(F.arrays_zip("units", "times"))).toDF("row", "unit", "times")
-    rest = rare.join(known.where(level < lowest).select("unit", "pieces"), "unit").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rest"))
+    rest = rare.join(known.where(~common).select("unit", "pieces"), "unit").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rest"))
     n_tokens = F.col("counted") + F.coalesce("rest", F.lit(0))
     return (
         counted.select("row", "doc_id", "n_bytes", "counted")
         .join(rest, "row", "left")
-        .select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+        .select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
     )

@@ -35,6 +35,11 @@ ARCHIVE_BYTES = 1 << 28
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+VERSIONS = ("WARC/1.0", "WARC/1.1")
+#: Tasks that read archives; with more archives than that, each reads several.
+MAX_TASKS = 10_000
+
+
 def record(page_id, url: str | None, payload: bytes, digest: str, refers_to=None, revisit: bool = False, date: str = "1970-01-01T00:00:00Z") -> bytes:
     """One record. The HTTP header tells the payload's length, also where a revisit leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -54,29 +59,43 @@ def record(page_id, url: str | None, payload: bytes, digest: str, refers_to=None
     return head.encode() + block + b"\r\n\r\n"
 
 
+def _name(record_id: str | None) -> str | None:
+    """What a record is called: the page_id for records written here, otherwise the whole identifier."""
+    return (record_id or "").strip("<>").removeprefix("urn:page:") or None
+
+
 def parse(raw: bytes) -> dict:
-    """The fields of one record; ValueError where its form, a length or the payload's digest is wrong."""
+    """The fields of one record of any type; ValueError where its form, a length or the payload's digest is wrong.
+
+    The payload is what follows the HTTP header, or the whole block of records that hold
+    no HTTP, such as `warcinfo`. Bytes that are no UTF-8 are replaced. A payload in a
+    transfer encoding is left as it is, and its length and digest aren't compared.
+    """
     head, mark, rest = raw.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields.get("Content-Length", -1))
-    if version != "WARC/1.1" or not mark or len(rest) != length + 4 or rest[-4:] != b"\r\n\r\n":
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if version not in VERSIONS or not mark or len(rest) != int(fields.get("content-length", -1)) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ValueError(f"not a whole WARC record: {head[:200]!r}")
-    http, mark, payload = rest[:-4].partition(b"\r\n\r\n")
-    size = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), -1)
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    revisit = fields["WARC-Type"] == "revisit"
-    if not mark or (payload if revisit else len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
+    payload, kind, http = rest[:-4], fields.get("warc-type"), {}
+    if fields.get("content-type", "").startswith("application/http"):
+        header, mark, payload = payload.partition(b"\r\n\r\n")
+        http = {name.strip().lower(): value.strip() for name, _, value in (line.partition(b":") for line in header.split(b"\r\n")[1:])}
+    revisit = kind == "revisit"
+    size = int(http.get(b"content-length", len(payload)))
+    algorithm, _, value = fields.get("warc-payload-digest", "").partition(":")
+    own = hashlib.sha1(payload).hexdigest()
+    digest = own if algorithm != "sha1" else value.lower() if len(value) == 40 else base64.b32decode(value).hex()
+    encoded = b"transfer-encoding" in http
+    if not mark or (payload if revisit else not encoded and (len(payload) != size or own != digest)):
         raise ValueError(f"payload does not match its header: {head[:200]!r}")
-    page = fields["WARC-Record-ID"][len("<urn:page:") : -1]
     return {
-        "page_id": page or None,
-        "url": fields.get("WARC-Target-URI"),
-        "payload": None if revisit else payload.decode("utf-8"),
-        "payload_bytes": size,
+        "page_id": _name(fields.get("warc-record-id")),
+        "url": fields.get("warc-target-uri"),
+        "payload": None if revisit else payload.decode("utf-8", "replace"),
+        "payload_bytes": size if revisit else len(payload),
         "payload_digest": digest,
-        "record_type": fields["WARC-Type"],
-        "refers_to": fields["WARC-Refers-To"][len("<urn:page:") : -1] if revisit else None,
+        "record_type": kind,
+        "refers_to": _name(fields.get("warc-refers-to")),
     }
 
 
@@ -192,7 +211,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         yield pd.DataFrame(rows)
 
     schema = "page_id string, url string, payload string, payload_bytes long, payload_digest string, record_type string, refers_to string"
-    return archives.select("path").repartition("path").mapInPandas(read, schema)
+    # With a number of partitions of its own, Spark doesn't join them by the size of the short paths.
+    n_tasks = min(max(archives.count(), 1), MAX_TASKS)
+    return archives.select("path").repartition(n_tasks, "path").mapInPandas(read, schema)
 
 
 def archive_folder(pages: DataFrame) -> str:

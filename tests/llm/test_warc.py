@@ -53,3 +53,21 @@ def test_archives_that_end_early_are_refused():
     for size in (20, len(out.getvalue()) - 3):
         with pytest.raises(ValueError, match="ends within"):
             list(warc.read_archive(io.BytesIO(out.getvalue()[:size])))
+
+
+def test_archives_are_read_in_many_tasks(spark):
+    archives = spark.range(400).selectExpr("concat('file:///none/', id) AS path", "1 AS records")
+    assert warc.read_archives(archives).rdd.getNumPartitions() == 400
+
+
+def test_records_of_other_writers():
+    def raw(kind, content_type, block, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:12>", f"Content-Type:{content_type}", f"content-length: {len(block)}", *more]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    info = warc.parse(raw("warcinfo", "application/warc-fields", b"software: made up\r\n"))
+    assert (info["record_type"], info["page_id"], info["payload"]) == ("warcinfo", "urn:uuid:12", "software: made up\r\n")
+    request = warc.parse(raw("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: example.org\r\n\r\n"))
+    assert (request["record_type"], request["payload"]) == ("request", "")
+    response = warc.parse(raw("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n<p>\xff</p>", "WARC-Target-URI: https://example.org"))
+    assert (response["url"], response["payload"], response["payload_bytes"]) == ("https://example.org", "<p>\ufffd</p>", 8)
