@@ -150,14 +150,16 @@ def occupation_age_default_rate(labels: DataFrame, silver_attributes: DataFrame)
     )
 
 
-def training_set_point_in_time(labels: DataFrame, features: DataFrame, lag_months: int = 6) -> DataFrame:
+def training_set_point_in_time(
+    labels: DataFrame, features: DataFrame, lag_months: int = 6, columns: list[str] = POINT_IN_TIME_FEATURES
+) -> DataFrame:
     """Each label paired with the customer's feature rows from `lag_months` before the label month.
 
     The join key is (customer, feature month); a customer with many loans is a
     heavy key on the label side only, which adaptive execution splits.
     """
     f = features.select(
-        "Customer_ID", F.col("snapshot_date").alias("feature_date"), *POINT_IN_TIME_FEATURES
+        "Customer_ID", F.col("snapshot_date").alias("feature_date"), *columns
     )
     l = labels.select(
         "loan_id", "Customer_ID", "label", "snapshot_date",
@@ -165,10 +167,36 @@ def training_set_point_in_time(labels: DataFrame, features: DataFrame, lag_month
     )
     joined = l.join(f, ["Customer_ID", "feature_date"])
     return joined.select(
-        "loan_id", "Customer_ID", "label", "snapshot_date", "feature_date", *POINT_IN_TIME_FEATURES
+        "loan_id", "Customer_ID", "label", "snapshot_date", "feature_date", *columns
     )
 
 
+def fallback_default_rates(pairs: DataFrame, classes: dict[str, list[str]], levels: list[str], min_pairs: int = 100) -> DataFrame:
+    """A default rate for every combination of the classes, from the narrowest group with `min_pairs` labels.
+
+    `pairs` has a `label` and the columns of `classes`, which lists the values of each.
+    Where a combination has too few pairs, its last class is left out, then the one before,
+    down to all pairs. `levels` names these groups from the narrowest. One pass with
+    grouping sets counts them all, and only these few rows are joined.
+    """
+    names = list(classes)
+    counted = pairs.rollup(*names).agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("pairs"), F.sum("label").alias("positives"))
+    counted = counted.where((F.col("level") > 0) | F.expr(" AND ".join(f"`{n}` IS NOT NULL" for n in names)))
+    out = pairs.sparkSession.range(1).select()
+    for name, values in classes.items():
+        out = out.select("*", F.explode(F.array(*map(F.lit, values))).alias(name))
+    for left_out in range(len(names) + 1):
+        kept = names[: len(names) - left_out]
+        group = counted.where(F.col("level") == 2**left_out - 1).select(*kept, F.struct("pairs", "positives").alias(f"group_{left_out}"))
+        group = F.broadcast(group)
+        out = out.join(group, kept, "left") if kept else out.join(group, F.lit(True), "left")
+    groups = [F.col(f"group_{i}") for i in range(len(levels))]
+    enough = [F.when(g["pairs"] >= min_pairs, F.struct(F.lit(n).alias("level"), g.alias("group"))) for g, n in zip(groups[:-1], levels)]
+    used = F.coalesce(*enough, F.struct(F.lit(levels[-1]).alias("level"), groups[-1].alias("group")))
+    counts = [F.coalesce(groups[0][c], F.lit(0)).cast("long").alias(c) for c in ("pairs", "positives")]
+    return out.withColumn("used", used).select(*names, *counts, "used.level", (F.col("used.group.positives") / F.col("used.group.pairs")).alias("default_rate"))
+
+
 def leakage_check(training: DataFrame, labels: DataFrame, features: DataFrame) -> DataFrame:
     """Counts of paired rows, leaking rows and same-month dpd overlaps for two pairings.
 

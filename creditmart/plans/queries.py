@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from creditmart.functions import attributes
 from creditmart.functions.loans import months_before
 from creditmart.operators import history, labels, layers, ledger, loan_book, models, portfolio, profiles, quantiles
 from creditmart.operators import months as month_ops
@@ -422,6 +423,19 @@ def training_set_point_in_time(spark: SparkSession, source_dir: str) -> DataFram
     return spark.read.schema(TRAINING_SCHEMA).parquet(root).select(*TRAINING_SCHEMA.fieldNames())
 
 
+def fallback_default_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Default rates for pricing new loans, from a broader group where a combination of classes has few labels."""
+    start, end = POINT_IN_TIME_START, POINT_IN_TIME_END
+    classes = {
+        "Occupation_Category": [*attributes.OCCUPATION_CLASSES, attributes.OTHER_OCCUPATION],
+        "Age_Group": [*[band for _, band in attributes.AGE_BANDS], attributes.AGE_BAND_ELSE],
+        "Payment_Behaviour_Category": ["Low_Spender", "Medium_Spender", "High_Spender"],
+    }
+    label_rows = layers.label_store(silver_loans_frame(spark, source_dir, start, end))
+    pairs = labels.training_set_point_in_time(label_rows, feature_store_frame(spark, source_dir, start, end), columns=list(classes))
+    return labels.fallback_default_rates(pairs, classes, ["combination", "occupation_age", "occupation", "all"])
+
+
 def label_store_feature_leakage_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leaking pairs of the point-in-time training set versus a same-month pairing."""
     start, end = POINT_IN_TIME_START, POINT_IN_TIME_END

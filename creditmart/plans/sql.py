@@ -8,6 +8,8 @@ run them next to the Spark jobs and compare the results row for row.
 
 from __future__ import annotations
 
+from creditmart.functions import attributes
+
 from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
 
 RANGE = "snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(snapshot_date) = 1"
@@ -872,6 +874,30 @@ _BOOK = f"""book AS (
   SELECT 'lms_loan_daily/' || loan_id AS loan_id, {_BOOK_COLUMNS}, NULL AS loan_status FROM lms_loan_daily WHERE {ALL_MONTHS}
   UNION ALL SELECT 'lms_flex_daily/' || loan_id, {_BOOK_COLUMNS}, loan_status FROM lms_flex_daily WHERE {ALL_MONTHS})"""
 
+FALLBACK_DEFAULT_RATES_SQL = f"""WITH {_feature_rows_cte(_PIT)},
+pairs AS (
+  SELECT l.label, a.Occupation_Category AS o, a.Age_Group AS g, f.Payment_Behaviour_Category AS p
+  FROM lab l
+  JOIN silver_click c ON c.Customer_ID = l.Customer_ID AND c.snapshot_date = CAST(l.snapshot_date - INTERVAL 6 MONTH AS DATE)
+  JOIN silver_attr a ON a.Customer_ID = c.Customer_ID AND a.snapshot_date = c.snapshot_date
+  JOIN silver_fin f ON f.Customer_ID = c.Customer_ID AND f.snapshot_date = c.snapshot_date
+  JOIN rollup r ON r.Customer_ID = c.Customer_ID AND r.snapshot_date = c.snapshot_date),
+grid AS (
+  SELECT * FROM (SELECT unnest({[*attributes.OCCUPATION_CLASSES, attributes.OTHER_OCCUPATION]}) AS o),
+    (SELECT unnest({[*[b for _, b in attributes.AGE_BANDS], attributes.AGE_BAND_ELSE]}) AS g),
+    (SELECT unnest(['Low_Spender', 'Medium_Spender', 'High_Spender']) AS p)),
+counted AS (
+  SELECT grid.*, count(label) FILTER (WHERE x.o = grid.o AND x.g = grid.g AND x.p = grid.p) AS n3,
+         count(label) FILTER (WHERE x.o = grid.o AND x.g = grid.g) AS n2, count(label) FILTER (WHERE x.o = grid.o) AS n1,
+         coalesce(sum(label) FILTER (WHERE x.o = grid.o AND x.g = grid.g AND x.p = grid.p), 0) AS d3,
+         sum(label) FILTER (WHERE x.o = grid.o AND x.g = grid.g) AS d2, sum(label) FILTER (WHERE x.o = grid.o) AS d1,
+         count(label) AS n0, sum(label) AS d0
+  FROM grid LEFT JOIN pairs x ON TRUE GROUP BY ALL)
+SELECT o AS Occupation_Category, g AS Age_Group, p AS Payment_Behaviour_Category, n3 AS pairs, d3 AS positives,
+       CASE WHEN n3 >= 100 THEN 'combination' WHEN n2 >= 100 THEN 'occupation_age' WHEN n1 >= 100 THEN 'occupation' ELSE 'all' END AS level,
+       CASE WHEN n3 >= 100 THEN d3 / n3 WHEN n2 >= 100 THEN d2 / n2 WHEN n1 >= 100 THEN d1 / n1 ELSE d0 / nullif(n0, 0) END AS default_rate
+FROM counted"""
+
 TIME_TO_DEFAULT_CURVE_SQL = f"""WITH {_BOOK},
 latest AS (
   SELECT * FROM book QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY ingested_at DESC) = 1),
@@ -913,6 +939,7 @@ FROM grants g LEFT JOIN owed o ON o.day = g.loan_start_date AND o.Customer_ID =
 GROUP BY ALL"""
 
 RESULT_SQL: dict[str, str] = {
+    "fallback_default_rates": FALLBACK_DEFAULT_RATES_SQL,
     "time_to_default_curve": TIME_TO_DEFAULT_CURVE_SQL,
     "exposure_at_grant": EXPOSURE_AT_GRANT_SQL,
     "bronze_loans": BRONZE_LOANS_SQL,
