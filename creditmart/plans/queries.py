@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from creditmart.functions import attributes
 from creditmart.functions.loans import months_before
-from creditmart.operators import history, labels, layers, ledger, loan_book, models, portfolio, profiles, quantiles
+from creditmart.operators import history, labels, layers, ledger, loan_book, models, portfolio, profiles, quantiles, segments
 from creditmart.operators import months as month_ops
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, months_in_range
 from creditmart.plans import audit, pipeline
@@ -565,6 +565,19 @@ def information_value_by_feature(spark: SparkSession, source_dir: str) -> DataFr
     return quantiles.information_value(training_set_frame(spark, source_dir), labels.POINT_IN_TIME_FEATURES)
 
 
+def monotone_risk_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value ranges of each model feature whose default rate only rises or only falls, as a scorecard needs."""
+    shared_root(spark)
+    return segments.monotone_risk_bins(training_set_frame(spark, source_dir).checkpoint(), labels.POINT_IN_TIME_FEATURES)
+
+
+def arrears_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which the share of overdue loans moved to a new level, per occupation class."""
+    silver_attributes = layers.silver_attributes(_slice(_raw(spark, source_dir, "attributes")))
+    monthly = segments.overdue_by_class(_dedup_silver(spark, source_dir), silver_attributes, "Occupation_Category")
+    return segments.level_shifts(monthly, "Occupation_Category")
+
+
 # Customer histories -----------------------------------------------------------------
 
 
