@@ -40,21 +40,21 @@ def _sentences(line: Column) -> Column:
     """
 
     def cut(words: Column) -> Column:
-        ends = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: (i == F.size(words)) | (F.xxhash64(F.get(words, i - 1)) % 8 == 0))
-        return F.flatten(
-            F.transform(
-                F.array(ends),
-                lambda ends: F.transform(ends, lambda end, i: F.array_join(F.slice(words, F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, i - 1), F.lit(0))), "")),
-            )
-        )
-
-    parts = lambda s: F.when(F.length(s) > MAX_SENTENCE, F.flatten(F.transform(F.array(F.split(s, r"(?<=\s)(?=\S)")), cut))).otherwise(F.array(s))
+        last = F.size(words)
+        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.xxhash64(F.get(words, i - 1)) % 8 == 0))
+        return F.transform(F.array(ends), lambda ends: F.transform(ends, lambda end, i: piece(words, F.coalesce(F.get(ends, i - 1), F.lit(0)), end)))[0]
+
+    def piece(words: Column, start: Column, end: Column) -> Column:
+        text = F.array_join(F.slice(words, start + 1, end - start), " ")
+        return F.when(end < F.size(words), F.concat(text, F.lit(" "))).otherwise(text)
+
+    parts = lambda s: F.when(F.length(s) > MAX_SENTENCE, F.transform(F.array(F.split(s, " ")), cut)[0]).otherwise(F.array(s))
     found = F.when(line.contains("。"), F.split(line, _END_WITHOUT_SPACE)).otherwise(F.split(line, _END))
     return F.when(F.length(line) > MAX_SENTENCE, F.flatten(F.transform(found, parts))).otherwise(found)
 
 
 def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per sentence: where it is, its node on the tree's first level, its template, and the text of those in which words may vary."""
+    """One row per sentence: where it is, its node on the tree's first level, its template, and the segments of those in which words may vary."""
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(F.col("line").rlike(r"\S"))
     # The number of sentences is taken before they are exploded, so that rows don't carry the whole line.
     # An outer explode spares Spark a filter for empty arrays, which would parse every line twice.
@@ -73,26 +73,27 @@ def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
     units = units.select(*place, "n_words", template.alias("unit"), exact.alias("exact"))
 
     node = F.xxhash64(n, F.substring_index(unit, " ", LEADING))
-    variable = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), unit)
-    return units.select(*place, "n_words", node.alias("node"), F.xxhash64(unit).alias("template"), variable.alias("variable"))
+    segments = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), _segments(unit))
+    return units.select(*place, "n_words", node.alias("node"), F.xxhash64(n, unit).alias("template"), segments.alias("segments"))
 
 
 def _segments(sentence: Column) -> Column:
-    """Hashes of the segments after the leading words."""
+    """Hashes of the segments after the leading words, of 32 bits each, as every long sentence carries them."""
 
     def of_words(words: Column) -> Column:
-        width = F.ceil((F.size(words) - LEADING) / SEGMENTS).cast("int")
-        return F.array(*[F.xxhash64(F.slice(words, F.lit(1 + LEADING) + width * i, width)) for i in range(SEGMENTS)])
+        width = F.shiftright(F.size(words) - LEADING + SEGMENTS - 1, SEGMENTS.bit_length() - 1)
+        starts = F.transform(F.array(*[F.lit(i) for i in range(SEGMENTS)]), lambda i: i * width + LEADING + 1)
+        return F.transform(starts, lambda start: F.hash(F.slice(words, start, width)))
 
     return F.transform(F.array(F.split(sentence, " ")), of_words)[0]
 
 
 def _owners(leaves: DataFrame) -> DataFrame:
     """Per template of the recurring nodes, the first document with it, or with the template that it gives way to."""
-    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("variable").alias("variable")]
+    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("segments").alias("segments")]
     templates = stored(leaves.groupBy("node", "template").agg(*seen), "templates")
     rest = lambda i: F.xxhash64("node", F.lit(i), *[F.get("segments", F.lit(j)) for j in range(SEGMENTS) if j != i])
-    variable = templates.where("variable IS NOT NULL").select("node", "template", "first", _segments(F.col("variable")).alias("segments"))
+    variable = templates.where("segments IS NOT NULL")
     free = variable.select("template", "first", F.explode(F.array(*[rest(i) for i in range(SEGMENTS)])).alias("key"))
     oldest = free.groupBy("key").agg(F.min(F.struct("first", "template")).alias("oldest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     older = joined_by_key(free, oldest, "key").where(F.col("oldest.template") != F.col("template"))
