@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditmart.functions.loans import DPD_BUCKETS, add_delinquency, dpd_bucket, type_ledger
 from creditmart.operators.ledger import LOAN_MONTH, version
-from creditmart.operators.months import add_months, month_index
+from creditmart.operators.months import DEFAULT_END, DEFAULT_START, add_months, month_index, month_range_slice
 
 
 def dpd_bucket_distribution(silver: DataFrame) -> DataFrame:
@@ -246,3 +246,36 @@ def restatement_history(ledger_months: DataFrame, through: int = 12) -> DataFram
     totals = ["loans", "outstanding", "overdue", "paid", "late_loans"]
     by_month = alike.select("snapshot_date", F.explode(F.sequence("known_from", "known_to")).alias("months_after"), *totals)
     return by_month.groupBy("snapshot_date", "months_after").agg(*[F.sum(c).alias(c) for c in totals])
+
+
+def expected_loss(
+    silver: DataFrame,
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+    loss_share: float = 0.45,
+    horizon: int = 12,
+) -> DataFrame:
+    """Loss to expect over the next `horizon` months, per month and days-past-due bucket.
+
+    `silver` holds one row per loan month, of all months. The chance of default is the
+    share of earlier loan months of that bucket after which the loan reached 90 days past
+    due within the horizon. Only loan months whose horizon has ended by the reported month
+    count, so later snapshots change nothing. Loans that ended before are not bad. Loans
+    already 90 days past due have a chance of 1; a bucket without history has none (null).
+    The ledger is shuffled once, by loan; all else runs over one row per month and bucket.
+    """
+    # In descending order, the rows before a row are the loan's later months.
+    later = Window.partitionBy("loan_id").orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    next_bad = F.min(F.when(F.col("dpd") >= 90, F.col("snapshot_date"))).over(later)
+    judged = silver.select("snapshot_date", dpd_bucket(F.col("dpd")).alias("bucket"), "balance", next_bad.alias("next_bad"))
+    counts = judged.groupBy("snapshot_date", "bucket").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(F.col("balance").cast("double")).alias("balance"),
+        F.count_if(F.col("next_bad") <= F.add_months("snapshot_date", horizon)).alias("bad"),
+    )
+    history = Window.partitionBy("bucket").orderBy(month_index(F.col("snapshot_date"))).rangeBetween(Window.unboundedPreceding, -horizon)
+    known = {name: F.coalesce(F.sum(c).over(history), F.lit(0)) for name, c in (("history_rows", "loans"), ("history_bad", "bad"))}
+    chance = F.when(F.col("bucket") == "90+", 1.0).otherwise(F.try_divide("history_bad", "history_rows"))
+    reported = month_range_slice(counts.withColumns(known), start, end).withColumn("pd", chance)
+    loss = F.col("balance") * F.col("pd") * loss_share
+    return reported.select("snapshot_date", "bucket", "loans", "balance", "history_rows", "pd", loss.alias("expected_loss"))

@@ -329,6 +329,12 @@ def portfolio_restatement_history(spark: SparkSession, source_dir: str) -> DataF
     return portfolio.restatement_history(month_ops.all_month_snapshots(_raw(spark, source_dir, "loans")))
 
 
+def expected_loss_provision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loss to expect over the next year, per month and days-past-due bucket."""
+    months = month_ops.all_month_snapshots(_raw(spark, source_dir, "loans"))
+    return portfolio.expected_loss(layers.silver_loans(ledger.dedup_latest(months)))
+
+
 def _flexible(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/lms_flex_daily.parquet")
 

@@ -646,6 +646,32 @@ _FEATURE_NUMERIC = (
        "Avg_Overdue_Severity"]
 )
 
+EXPECTED_LOSS_PROVISION_SQL = f"""WITH {dedup_latest_cte(ALL_MONTHS)},
+{silver_loans_cte("true", "latest")},
+bucketed AS (
+  SELECT *, CASE WHEN dpd IS NULL THEN 'unknown' WHEN dpd <= 0 THEN '0' WHEN dpd < 30 THEN '1-29'
+                 WHEN dpd < 60 THEN '30-59' WHEN dpd < 90 THEN '60-89' ELSE '90+' END AS bucket
+  FROM silver
+),
+outcomes AS (
+  SELECT snapshot_date, bucket, EXISTS (
+    SELECT 1 FROM silver l WHERE l.loan_id = b.loan_id AND l.dpd >= 90
+       AND l.snapshot_date > b.snapshot_date AND l.snapshot_date <= b.snapshot_date + INTERVAL 12 MONTH) AS bad
+  FROM bucketed b
+),
+book AS (
+  SELECT snapshot_date, bucket, count(*) AS loans, sum(CAST(balance AS DOUBLE)) AS balance
+  FROM bucketed WHERE {RANGE} GROUP BY ALL
+),
+rated AS (
+  SELECT b.snapshot_date, b.bucket, b.loans, b.balance, count(o.bucket) AS history_rows,
+         CASE WHEN b.bucket = '90+' THEN 1.0
+              ELSE CAST(count(*) FILTER (o.bad) AS DOUBLE) / NULLIF(count(o.bucket), 0) END AS pd
+  FROM book b LEFT JOIN outcomes o ON o.bucket = b.bucket AND o.snapshot_date <= b.snapshot_date - INTERVAL 12 MONTH
+  GROUP BY b.snapshot_date, b.bucket, b.loans, b.balance
+)
+SELECT *, balance * pd * 0.45 AS expected_loss FROM rated"""
+
 FEATURE_CORRELATION_MATRIX_SQL = """
 WITH fs AS (SELECT row_number() OVER () AS rid, * FROM ({feature_store})),
 long AS (SELECT rid, feature, v
@@ -989,6 +1015,7 @@ RESULT_SQL: dict[str, str] = {
     "financials_month_over_month": FINANCIALS_MONTH_OVER_MONTH_SQL,
     "customer_loan_count_mismatch": CUSTOMER_LOAN_COUNT_MISMATCH_SQL,
     "feature_correlation_matrix": FEATURE_CORRELATION_MATRIX_SQL,
+    "expected_loss_provision": EXPECTED_LOSS_PROVISION_SQL,
     "financial_dirty_value_profile": FINANCIAL_DIRTY_VALUE_PROFILE_SQL,
     "feature_null_profile": FEATURE_NULL_PROFILE_SQL,
     "row_count_audit": ROW_COUNT_AUDIT_SQL,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditmart import schemas
-from creditmart.operators import labels, layers, loan_book
+from creditmart.operators import labels, layers, loan_book, portfolio
 from creditmart.sources.lake import fresh_dir
 from creditmart.streaming import silence
 from creditmart.streaming.sinks import run_until_caught_up
@@ -81,3 +81,20 @@ def test_silent_loans_are_noticed_without_rows_of_their_own(spark):
     # Reported again, and silent once more.
     assert sitting(("A", day(3), 40.0, day(3, 20)), ("C", day(4), 40.0, day(4, 2))) == [first]
     assert sitting(("C", day(6), 0.0, day(5, 10))) == [first, ("A", day(3), 40.0, day(5, 4))]
+
+
+def test_expected_loss_uses_only_outcomes_known_by_the_month(spark):
+    def silver(last_month_of_a):
+        # Loan A turns bad after exactly twelve months, B after thirteen, C ends before.
+        rows = [("A", day(1), 0, 100.0), ("A", last_month_of_a, 90, 100.0), ("B", day(1), 0, 50.0), ("B", day(2, year=2024), 95, 50.0)]
+        rows += [("C", day(1), 0, 10.0), ("D", day(1, year=2024), 0, 200.0), ("E", day(1, year=2024), None, 7.0)]
+        return spark.createDataFrame(rows, "loan_id string, snapshot_date date, dpd int, balance double")
+
+    found = {(r[0], r[1]): tuple(r)[2:] for r in portfolio.expected_loss(silver(day(1, year=2024)), loss_share=0.3).collect()}
+    assert found[day(1), "0"] == (3, 160.0, 0, None, None)
+    loans, balance, history, chance, loss = found[day(1, year=2024), "0"]
+    assert (loans, balance, history) == (1, 200.0, 3) and abs(chance - 1 / 3) < 1e-12 and abs(loss - 20) < 1e-9
+    assert found[day(1, year=2024), "90+"] == (1, 100.0, 0, 1.0, 30.0)
+    assert found[day(1, year=2024), "unknown"] == (1, 7.0, 0, None, None)
+    later = {(r[0], r[1]): r["pd"] for r in portfolio.expected_loss(silver(day(3, year=2024))).collect()}
+    assert later[day(1, year=2024), "0"] == 0.0
