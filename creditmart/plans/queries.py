@@ -27,7 +27,7 @@ from creditmart.functions.loans import months_before
 from creditmart.operators import history, labels, layers, ledger, loan_book, models, portfolio, profiles, quantiles, segments
 from creditmart.operators import months as month_ops
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, months_in_range
-from creditmart.plans import audit, pipeline
+from creditmart.plans import audit, pipeline, rollup_feed
 from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
 from creditmart.sources.feeds import compare_schema, feed_path, read_feed
 from creditmart.sources import csv_feed
@@ -358,6 +358,13 @@ def exposure_at_grant(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_book.exposure_at_grant(_loan_book_months(spark, source_dir))
 
 
+def rollup_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each delivery of both ledgers changed in the customers' monthly loan totals."""
+    folder = fresh_dir(spark, "rollup_change_feed")
+    rollup_feed.update(_loan_book_months(spark, source_dir), folder)
+    return rollup_feed.read_changes(spark, folder)
+
+
 # Labels ----------------------------------------------------------------------------
 
 

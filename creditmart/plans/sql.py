@@ -962,11 +962,36 @@ SELECT split_part(g.loan_id, '/', 1) AS ledger, split_part(g.loan_id, '/', 2) AS
 FROM grants g LEFT JOIN owed o ON o.day = g.loan_start_date AND o.Customer_ID = g.Customer_ID AND o.loan_id <> g.loan_id
 GROUP BY ALL"""
 
+#: The rollup is built anew for every delivery that touched a customer month.
+ROLLUP_CHANGE_FEED_SQL = f"""WITH {_BOOK},
+sent AS (
+  SELECT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS delivery_date FROM book
+  QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)
+    ORDER BY ingested_at DESC, {', '.join(f'{c} DESC NULLS LAST' for c in ('Customer_ID', 'loan_start_date', 'tenure', 'installment_num', 'loan_amt', 'due_amt', 'paid_amt', 'overdue_amt', 'balance'))}) = 1),
+{silver_loans_cte('TRUE', 'sent')},
+spans AS (
+  SELECT b.loan_id, b.snapshot_date, b.Customer_ID, b.delivery_date, coalesce(b.balance, 0) AS owed, s.dpd,
+         lead(b.delivery_date) OVER (PARTITION BY b.loan_id, b.snapshot_date ORDER BY b.delivery_date) AS until
+  FROM sent b JOIN silver s ON s.loan_id = b.loan_id AND s.snapshot_date = b.snapshot_date AND s.ingested_at = b.ingested_at),
+days AS (
+  SELECT Customer_ID, snapshot_date, delivery_date AS day FROM spans WHERE Customer_ID IS NOT NULL
+  UNION SELECT Customer_ID, snapshot_date, until FROM spans WHERE Customer_ID IS NOT NULL AND until IS NOT NULL),
+totals AS (
+  SELECT d.day AS delivery_date, d.Customer_ID, d.snapshot_date, count(s.loan_id) AS loans,
+         CAST(round(coalesce(sum(CAST(s.owed AS DECIMAL(28, 6))), 0), 2) AS DOUBLE) AS outstanding, max(s.dpd) AS max_dpd
+  FROM days d LEFT JOIN spans s ON s.Customer_ID = d.Customer_ID AND s.snapshot_date = d.snapshot_date
+    AND s.delivery_date <= d.day AND (s.until IS NULL OR s.until > d.day)
+  GROUP BY ALL)
+SELECT * FROM totals
+QUALIFY row(loans, outstanding, max_dpd) IS DISTINCT FROM
+        lag(row(loans, outstanding, max_dpd)) OVER (PARTITION BY Customer_ID, snapshot_date ORDER BY delivery_date)"""
+
 # Job name -> SQL stating its result.
 RESULT_SQL: dict[str, str] = {
     "fallback_default_rates": FALLBACK_DEFAULT_RATES_SQL,
     "time_to_default_curve": TIME_TO_DEFAULT_CURVE_SQL,
     "exposure_at_grant": EXPOSURE_AT_GRANT_SQL,
+    "rollup_change_feed": ROLLUP_CHANGE_FEED_SQL,
     "bronze_loans": BRONZE_LOANS_SQL,
     "bronze_attributes": BRONZE_ATTRIBUTES_SQL,
     "bronze_financials": BRONZE_FINANCIALS_SQL,
