@@ -27,29 +27,26 @@ MIN_PASSAGE = 16
 #: Sentences of more characters are cut further.
 MAX_SENTENCE = 240
 
-#: A space after a stop, a quotation mark or a bracket. The space comes first, as few characters pass that test.
-_END = r"(?= )(?<=[.!?…\"'”’»)\]])"
-_END_WITHOUT_SPACE = _END + "|(?<=[。！？])"
+#: A space after a stop, a quotation mark or a bracket.
+_END = r" (?<=[.!?…\"'”’»)\]] )"
 
 
 def _sentences(line: Column) -> Column:
     """The line in pieces that give the line again when they are joined.
 
     Very long sentences are cut after words whose hash is divisible by eight, so that
-    copies of a passage are cut alike wherever they begin.
+    copies of a passage are cut alike wherever they begin. Cuts are marked by line
+    breaks, which no line holds.
     """
+    marked = F.regexp_replace(line, _END, "\n ")
+    marked = F.when(line.contains("。"), F.regexp_replace(marked, "[。！？]", "$0\n")).otherwise(marked)
 
-    def cut(words: Column) -> Column:
-        last = F.size(words)
-        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.xxhash64(F.get(words, i - 1)) % 8 == 0))
-        return F.transform(F.array(ends), lambda ends: F.transform(ends, lambda end, i: piece(words, F.coalesce(F.get(ends, i - 1), F.lit(0)), end)))[0]
+    def parts(sentence: Column) -> Column:
+        words = F.transform(F.split(sentence, " "), lambda w: F.when(F.xxhash64(w) % 8 == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+        cut = F.array_remove(F.split(F.array_join(words, " "), "\n"), "")
+        return F.when(F.length(sentence) > MAX_SENTENCE, cut).otherwise(F.array(sentence))
 
-    def piece(words: Column, start: Column, end: Column) -> Column:
-        text = F.array_join(F.slice(words, start + 1, end - start), " ")
-        return F.when(end < F.size(words), F.concat(text, F.lit(" "))).otherwise(text)
-
-    parts = lambda s: F.when(F.length(s) > MAX_SENTENCE, F.transform(F.array(F.split(s, " ")), cut)[0]).otherwise(F.array(s))
-    found = F.when(line.contains("。"), F.split(line, _END_WITHOUT_SPACE)).otherwise(F.split(line, _END))
+    found = F.split(marked, "\n")
     return F.when(F.length(line) > MAX_SENTENCE, F.flatten(F.transform(found, parts))).otherwise(found)
 
 
@@ -65,27 +62,24 @@ def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
 
     field = r"[^\s0-9]*[0-9]\S*"
     unit, n = F.col("unit"), F.col("n_words")
-    n_words = F.when(unit == "", 0).otherwise(F.length(unit) - F.length(F.replace(unit, F.lit(" "), F.lit(""))) + 1)
+    n_words = F.when(unit == "", 0).otherwise(F.octet_length(unit) - F.octet_length(F.replace(unit, F.lit(" "), F.lit(""))) + 1)
     n_fields = F.when(unit.rlike("[0-9]"), F.regexp_count(unit, F.lit(field))).otherwise(0)
     units = units.withColumn("unit", F.trim("unit")).select(*place, "unit", n_words.alias("n_words"), n_fields.alias("n_fields"))
     exact = (F.col("n_fields") > 0) & ((n - F.col("n_fields") < min_words) | (n <= 2 * F.col("n_fields")))
     template = F.when((F.col("n_fields") > 0) & ~exact, F.regexp_replace(unit, field, "<*>")).otherwise(unit)
     units = units.select(*place, "n_words", template.alias("unit"), exact.alias("exact"))
 
+    # The words have a column of their own, so that each sentence is split once.
     node = F.xxhash64(n, F.substring_index(unit, " ", LEADING))
-    segments = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), _segments(unit))
-    return units.select(*place, "n_words", node.alias("node"), F.xxhash64(n, unit).alias("template"), segments.alias("segments"))
+    words = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), F.split(unit, " "))
+    units = units.select(*place, "n_words", node.alias("node"), F.xxhash64(n, unit).alias("template"), words.alias("words"))
+    return units.select(*place, "n_words", "node", "template", _segments(F.col("words")).alias("segments"))
 
 
-def _segments(sentence: Column) -> Column:
+def _segments(words: Column) -> Column:
     """Hashes of the segments after the leading words, of 32 bits each, as every long sentence carries them."""
-
-    def of_words(words: Column) -> Column:
-        width = F.shiftright(F.size(words) - LEADING + SEGMENTS - 1, SEGMENTS.bit_length() - 1)
-        starts = F.transform(F.array(*[F.lit(i) for i in range(SEGMENTS)]), lambda i: i * width + LEADING + 1)
-        return F.transform(starts, lambda start: F.hash(F.slice(words, start, width)))
-
-    return F.transform(F.array(F.split(sentence, " ")), of_words)[0]
+    width = F.shiftright(F.size(words) - LEADING + SEGMENTS - 1, SEGMENTS.bit_length() - 1)
+    return F.when(words.isNotNull(), F.array(*[F.hash(F.slice(words, width * i + LEADING + 1, width)) for i in range(SEGMENTS)]))
 
 
 def _owners(leaves: DataFrame) -> DataFrame:
@@ -136,7 +130,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     with no lines; a text that loses every line becomes empty. Repeated rows are one
     document. A null doc_id keeps its lines.
     """
-    text_key = F.xxhash64("text")
+    text_key = F.hash("text")  # tells rows of one doc_id apart; every sentence carries it
     units = stored(_parsed(docs.select("doc_id", "text", text_key.alias("text_key")), min_words), "sentences")
 
     # First level of the tree: equal nodes become one row with their first and last document.
