@@ -84,10 +84,19 @@ def _segments(words: Column) -> Column:
 
 def _owners(leaves: DataFrame) -> DataFrame:
     """Per template of the recurring nodes, the first document with it, or with the template that it gives way to."""
-    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("segments").alias("segments")]
+    # Two segments share a long, as whole numbers are aggregated without sorting.
+    segment = lambda i: F.get("segments", F.lit(i)).cast("long")
+    low = F.lit(0xFFFFFFFF)
+    pairs = {f"pair{j}": F.shiftleft(segment(2 * j), 32).bitwiseOR(segment(2 * j + 1).bitwiseAND(low)) for j in range(SEGMENTS // 2)}
+    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), *[F.max(pair).alias(name) for name, pair in pairs.items()]]
     templates = stored(leaves.groupBy("node", "template").agg(*seen), "templates")
-    rest = lambda i: F.xxhash64("node", F.lit(i), *[F.get("segments", F.lit(j)) for j in range(SEGMENTS) if j != i])
-    variable = templates.where("segments IS NOT NULL")
+
+    def rest(i: int) -> Column:
+        """All segments but one."""
+        other = F.col(f"pair{i // 2}").bitwiseAND(F.bitwise_not(low) if i % 2 else low)
+        return F.xxhash64("node", F.lit(i), other, *[name for name in pairs if name != f"pair{i // 2}"])
+
+    variable = templates.where("pair0 IS NOT NULL")
     free = variable.select("template", "first", F.explode(F.array(*[rest(i) for i in range(SEGMENTS)])).alias("key"))
     oldest = free.groupBy("key").agg(F.min(F.struct("first", "template")).alias("oldest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     older = joined_by_key(free, oldest, "key").where(F.col("oldest.template") != F.col("template"))
@@ -101,7 +110,9 @@ def _owners(leaves: DataFrame) -> DataFrame:
 def _passages(recurring: DataFrame, min_words: int) -> DataFrame:
     """The recurring sentences that fill a line of `min_words` words, or form a passage of `MIN_PASSAGE` words within one."""
     line = ["doc_id", "text_key", "position"]
-    numbered = recurring.distinct().withColumn("passage", F.col("part") - F.row_number().over(Window.partitionBy(*line).orderBy("part")))
+    # Dealt by document once, which serves this step and all that follow.
+    recurring = recurring.repartition("doc_id", "text_key").distinct()
+    numbered = recurring.withColumn("passage", F.col("part") - F.row_number().over(Window.partitionBy(*line).orderBy("part")))
     in_passage = Window.partitionBy(*line, "passage")
     sums = {"length": F.sum("n_words").over(in_passage), "size": F.count(F.lit(1)).over(in_passage)}
     return numbered.withColumns(sums).where((F.col("length") >= MIN_PASSAGE) | ((F.col("size") == F.col("n_parts")) & (F.col("length") >= min_words)))
