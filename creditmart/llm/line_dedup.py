@@ -13,6 +13,8 @@ stays itself, so no text is lost beyond the numbers and the few words that vary.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from creditmart.llm.tables import joined_by_key, stored, unwrapped, wrapped
 
 LEADING = 4
 SEGMENTS = 8
+#: Bits of a segment's hash, so that a long holds three.
+SEGMENT_BITS = 21
 #: Shorter sentences share a template only when all their words agree.
 MIN_VARIABLE = 16
 #: Recurring sentences go from a line that stays when so many words of them follow each other.
@@ -73,22 +77,37 @@ def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
     node = F.xxhash64(n, F.substring_index(unit, " ", LEADING))
     words = F.when((n >= MIN_VARIABLE) & ~F.col("exact"), F.split(unit, " "))
     units = units.select(*place, "n_words", node.alias("node"), F.xxhash64(n, unit).alias("template"), words.alias("words"))
-    return units.select(*place, "n_words", "node", "template", _segments(F.col("words")).alias("segments"))
+    return units.select(*place, "n_words", "node", "template", *_segments(F.col("words")))
+
 
+#: The columns with the hashes of a sentence's segments. Numbers, unlike arrays, are aggregated without sorting.
+_PACKED = [f"segments{i}" for i in range(-(-SEGMENTS // 3))]
 
-def _segments(words: Column) -> Column:
-    """Hashes of the segments after the leading words, of 32 bits each, as every long sentence carries them."""
+
+def _segments(words: Column) -> list[Column]:
+    """Hashes of the segments after the leading words, three to a column; null where no words may vary."""
     width = F.shiftright(F.size(words) - LEADING + SEGMENTS - 1, SEGMENTS.bit_length() - 1)
-    return F.when(words.isNotNull(), F.array(*[F.hash(F.slice(words, width * i + LEADING + 1, width)) for i in range(SEGMENTS)]))
+
+    def placed(i: int) -> Column:
+        hashed = F.hash(F.slice(words, width * i + LEADING + 1, width)).cast("long")
+        return F.shiftleft(hashed.bitwiseAND((1 << SEGMENT_BITS) - 1), SEGMENT_BITS * (i % 3))
+
+    packed = [reduce(Column.bitwiseOR, [placed(i) for i in range(SEGMENTS) if i // 3 == j]) for j in range(len(_PACKED))]
+    return [F.when(words.isNotNull(), column).alias(name) for column, name in zip(packed, _PACKED)]
+
+
+def _all_but(i: int) -> Column:
+    """A key that sentences share which differ in their segment `i` alone."""
+    others = ~(((1 << SEGMENT_BITS) - 1) << (SEGMENT_BITS * (i % 3)))
+    return F.xxhash64("node", F.lit(i), *[F.col(name).bitwiseAND(others) if j == i // 3 else F.col(name) for j, name in enumerate(_PACKED)])
 
 
 def _owners(leaves: DataFrame) -> DataFrame:
     """Per template of the recurring nodes, the first document with it, or with the template that it gives way to."""
-    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("segments").alias("segments")]
+    seen = [F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), *[F.max(name).alias(name) for name in _PACKED]]
     templates = stored(leaves.groupBy("node", "template").agg(*seen), "templates")
-    rest = lambda i: F.xxhash64("node", F.lit(i), *[F.get("segments", F.lit(j)) for j in range(SEGMENTS) if j != i])
-    variable = templates.where("segments IS NOT NULL")
-    free = variable.select("template", "first", F.explode(F.array(*[rest(i) for i in range(SEGMENTS)])).alias("key"))
+    variable = templates.where(F.col(_PACKED[0]).isNotNull())
+    free = variable.select("template", "first", F.explode(F.array(*[_all_but(i) for i in range(SEGMENTS)])).alias("key"))
     oldest = free.groupBy("key").agg(F.min(F.struct("first", "template")).alias("oldest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     older = joined_by_key(free, oldest, "key").where(F.col("oldest.template") != F.col("template"))
     parents = stored(older.groupBy("template").agg(F.min("oldest").alias("parent")), "similar-templates")
