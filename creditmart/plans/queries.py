@@ -31,7 +31,7 @@ from creditmart.plans import audit, pipeline, rollup_feed
 from creditmart.schemas import FEATURE_STORE_COLUMNS, FEEDS
 from creditmart.sources.feeds import compare_schema, feed_path, read_feed
 from creditmart.sources import csv_feed
-from creditmart.sources.lake import Lake, fresh_dir, read_or_empty, shared_root, upsert
+from creditmart.sources.lake import Lake, derived_table, fresh_dir, read_or_empty, shared_root, upsert
 
 
 def _run(spark: SparkSession, source_dir: str, name: str, **kwargs) -> pipeline.RunContext:
@@ -197,11 +197,17 @@ def _raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     return read_feed(spark, source_dir, feed)
 
 
+def _latest_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest version of each ledger month snapshot, from a table by month that all reports share."""
+    raw = _raw(spark, source_dir, "loans")
+    build = lambda: ledger.dedup_latest(month_ops.all_month_snapshots(raw))
+    return derived_table(spark, "latest-ledger", feed_path(source_dir, "loans"), ledger.dedup_latest(raw).schema, build)
+
+
 def _dedup_silver(spark: SparkSession, source_dir: str, in_range: bool = True) -> DataFrame:
     """Silver rules over the latest version of each ledger month snapshot."""
-    raw = _raw(spark, source_dir, "loans")
-    months = _slice(raw) if in_range else month_ops.all_month_snapshots(raw)
-    return layers.silver_loans(ledger.dedup_latest(months))
+    latest = _latest_ledger(spark, source_dir)
+    return layers.silver_loans(_slice(latest) if in_range else latest)
 
 
 def _all_months_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,7 +224,7 @@ def _range_months(spark: SparkSession, start=DEFAULT_START, end=DEFAULT_END) ->
 
 def ledger_dedup_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of each loan month snapshot in the default range."""
-    return ledger.dedup_latest(_slice(_raw(spark, source_dir, "loans")))
+    return _slice(_latest_ledger(spark, source_dir))
 
 
 def duplicate_ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,8 +337,7 @@ def portfolio_restatement_history(spark: SparkSession, source_dir: str) -> DataF
 
 def expected_loss_provision(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loss to expect over the next year, per month and days-past-due bucket."""
-    months = month_ops.all_month_snapshots(_raw(spark, source_dir, "loans"))
-    return portfolio.expected_loss(layers.silver_loans(ledger.dedup_latest(months)))
+    return portfolio.expected_loss(_dedup_silver(spark, source_dir, in_range=False))
 
 
 def _flexible(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -773,7 +778,7 @@ def default_model_backtest(spark: SparkSession, source_dir: str, first: dt.date
 
 def open_loan_scores(spark: SparkSession, source_dir: str, month: dt.date = DEFAULT_END) -> DataFrame:
     """Default probability of every loan of `month` that is too young for a label, stored by scoring month."""
-    ledger_month = ledger.dedup_latest(_slice(_raw(spark, source_dir, "loans"), month, month))
+    ledger_month = _slice(_latest_ledger(spark, source_dir), month, month)
     loans = layers.silver_loans(ledger_month).where(F.col("mob").between(0, layers.DEFAULT_MOB - 1))
     loans = loans.select("loan_id", "Customer_ID", "mob", "balance", months_before(F.col("snapshot_date"), F.col("mob")).alias("feature_date"))
     features = labels.POINT_IN_TIME_FEATURES

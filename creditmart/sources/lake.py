@@ -94,6 +94,45 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, merge: Callable[[Dat
     return spark.read.schema(merged.schema).parquet(f"{path}/version={version}")
 
 
+def derived_table(
+    spark: SparkSession, name: str, source_path: str, schema: T.StructType, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table `name` that `build` makes from the files at `source_path`, by month, built once for each state of these files.
+
+    The state is every file's path, length and time of change, so new or rewritten files lead to a
+    new table. A list in the shared folder names the finished tables, and jobs of other sessions
+    find them there too. Jobs that start at the same time may each build the table, which
+    does no harm. Old tables are for the folder's owner to remove; a missing one is built again.
+    A `name` stands for one set of rules: when `build` changes, so must the name.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
+    file = F.xxhash64("path", "modificationTime", "length")
+    # One row, whatever the number of files; their contents are not read.
+    n_files, total, mixed = files.agg(F.count(F.lit(1)), F.sum(file.cast("decimal(38,0)")), F.bit_xor(file)).first()
+    state = f"{source_path}|{n_files}|{total}|{mixed}"
+
+    finished = f"{shared_root(spark)}/creditmart/derived-tables"
+    entries = read_or_empty(spark, finished, T.StructType([T.StructField(c, T.StringType()) for c in ("name", "state", "path")]))
+    found = entries.where((F.col("name") == name) & (F.col("state") == state)).agg(F.max("path")).first()[0]
+    if found is None or not _exists(spark, found):
+        found = fresh_dir(spark, name)
+        build().hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(found)
+        # Each entry has a folder of its own, so that jobs never write to the same one.
+        entry = spark.createDataFrame([(name, state, found)], "name string, state string, path string")
+        entry.coalesce(1).write.parquet(f"{finished}/entry={uuid.uuid4().hex}")
+    return spark.read.schema(schema).parquet(found).select([F.col(f.name) for f in schema.fields])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
 def without_partition(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != PARTITION])
 

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditmart.operators import history, ledger
-from creditmart.plans import audit, pipeline
-from creditmart.sources.lake import fresh_dir, upsert
+from creditmart.plans import audit, pipeline, queries
+from creditmart.sources import lake
+from creditmart.sources.lake import derived_table, fresh_dir, upsert
 
 JAN, FEB, MAR, APR = (dt.date(2024, m, 1) for m in (1, 2, 3, 4))
 
@@ -58,3 +60,35 @@ def test_audit_counts_stored_rows_and_join_losses_are_logged(spark, odd_dir):
     assert {stage for stage in after if after[stage] != before[stage]} == {"silver_attributes"}
     logged = spark.read.parquet(ctx.lake.path(pipeline.JOIN_LOSS)).where(F.col("snapshot_date") == JAN).collect()
     assert [(r.run_id, r.attributes_rows, r.after_rollup) for r in logged] == [(ctx.run_id, before["silver_attributes"], before["feature_store"])]
+
+
+def test_a_derived_table_is_built_once_per_state_of_its_source(spark, monkeypatch):
+    source, builds = fresh_dir(spark, "source"), []
+    month = lambda loan, date: spark.createDataFrame([(loan, date)], "loan_id string, snapshot_date date")
+
+    def found() -> list[tuple]:
+        def build():
+            builds.append(1)
+            return spark.read.parquet(source)
+
+        table = derived_table(spark, "loans-seen", source, month("A", JAN).schema, build)
+        return sorted(tuple(r) for r in table.collect())
+
+    month("A", JAN).where("false").write.parquet(source)
+    assert found() == [] and found() == [] and len(builds) == 1
+    month("A", JAN).write.mode("append").parquet(source)
+    assert found() == found() == [("A", JAN)] and len(builds) == 2
+    month("B", FEB).write.mode("overwrite").parquet(source)
+    assert found() == found() == [("B", FEB)] and len(builds) == 3
+    monkeypatch.setattr(lake, "_exists", lambda *_: False)
+    assert found() == [("B", FEB)] and len(builds) == 4
+
+
+@pytest.mark.parametrize("job", [
+    "ledger_dedup_latest", "first_default_month", "cure_events", "dpd_bucket_distribution", "payment_shortfall_by_month", "roll_rate_matrix",
+    "vintage_default_curve", "portfolio_balance_by_month", "top_exposure_customers", "exposure_concentration",
+    "ever_delinquent_label", "expected_loss_provision",
+])
+def test_reports_read_the_stored_ledger_and_not_the_raw_one(spark, odd_dir, job):
+    files = getattr(queries, job)(spark, odd_dir).inputFiles()
+    assert files and all("latest-ledger" in f for f in files)
