@@ -10,7 +10,7 @@ from creditmart.operators.months import months_in_range
 from creditmart.plans import build, pipeline
 from creditmart.sources.csv_feed import csv_writer
 from creditmart.sources.feeds import FeedSchemaError, read_feed
-from creditmart.sources.lake import fresh_dir
+from creditmart.sources.lake import Lake, fresh_dir
 
 START, END = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 HOT = "CU9999999999"
@@ -48,6 +48,26 @@ def test_erased_customers_leave_no_row_and_other_months_stay(spark, raw):
     assert {(r.table, r.snapshot_date): (r.rows_erased, r.rows_left) for r in again} == {k: (0, left) for k, (_, left) in erased.items()}
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The tables written after a shuffle of their rows."""
+    tables, write = [], Lake.write_months
+
+    def noted(self, table, df, months, schema, run_id=None, rebalance=True):
+        tables.extend([table] if rebalance else [])
+        return write(self, table, df, months, schema, run_id, rebalance)
+
+    monkeypatch.setattr(Lake, "write_months", noted)
+    return tables
+
+
+def test_erasing_does_not_shuffle_what_stays(spark, raw, shuffled):
+    ctx = built(spark, raw)
+    shuffled.clear()
+    erased = pipeline.erase_customers(ctx, [HOT])
+    assert erased.where("rows_erased > 0").count() > 0 and shuffled == []
+
+
 def test_build_from_csv_files_equals_a_backfill(spark, raw, capsys):
     files, lake = fresh_dir(spark, "files"), fresh_dir(spark, "lake")
     for feed, (table, _) in schemas.FEEDS.items():
