@@ -21,7 +21,7 @@ from creditmart.functions.loans import add_delinquency, type_ledger
 from creditmart.operators.ledger import version
 from creditmart.operators.loan_book import LOAN
 from creditmart.schemas import LEDGER
-from creditmart.sources.lake import read_or_empty
+from creditmart.sources.lake import read_or_empty, unsorted_months
 from creditmart.streaming.ledger import utc_date
 
 MONTH = ["Customer_ID", "snapshot_date"]
@@ -98,7 +98,8 @@ def update(book: DataFrame, folder: str) -> None:
 
     def write(rows: DataFrame, table: str) -> DataFrame:
         path = f"{folder}/{table}/run={run}"
-        rows.write.mode("overwrite").partitionBy(*[c for c in ("snapshot_date",) if c in rows.columns]).parquet(path)
+        with unsorted_months(spark):
+            rows.write.mode("overwrite").partitionBy(*[c for c in ("snapshot_date",) if c in rows.columns]).parquet(path)
         return read_or_empty(spark, path, rows.schema)
 
     new = write(_latest_versions(arrived), "arrived")

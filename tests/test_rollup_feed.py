@@ -1,5 +1,7 @@
 """The loan rollup kept by deliveries, on made-up loans, against a rebuild from all rows."""
 
+from pyspark.sql import DataFrameWriter
+
 from creditmart.plans import queries, rollup_feed
 from creditmart.sources.lake import fresh_dir
 from tests.test_loan_book import book, day, row
@@ -49,3 +51,16 @@ def test_several_runs_equal_one(spark, odd_dir):
     for until in ("2023-06-10", "2024-02-01", "2030-01-01"):
         rollup_feed.update(months.where(f"ingested_at < timestamp'{until}'"), folder)
     assert rows_of(rollup_feed.read_changes(spark, folder)) == rows_of(queries.rollup_change_feed(spark, odd_dir))
+
+
+def test_months_are_written_without_sorting_all_rows(spark, monkeypatch):
+    setting, write, held = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(setting)
+
+    def noted(self, path, *args, **options):
+        held.append(int(spark.conf.get(setting)))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rollup_feed.update(book(spark, [row("A", "c", day(1), day(2), day(2, 3))]), fresh_dir(spark, "rollup-feed-test"))
+    assert min(held) >= 28 and spark.conf.get(setting) == before
