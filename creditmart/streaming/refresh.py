@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmart import schemas
 from creditmart.operators.months import DEFAULT_END, DEFAULT_START, month_range_slice
 from creditmart.plans import pipeline
-from creditmart.sources.lake import Lake, read_or_empty
+from creditmart.sources.lake import Lake, read_or_empty, unsorted_months
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -32,6 +32,8 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
+BYTES_PER_BATCH = 1 << 30
+
 # Lake tables rebuilt when a feed changes, before the feature store.
 FEED_TABLES = {
     "loans": ["bronze_loans", "silver_loans"],
@@ -41,11 +43,19 @@ FEED_TABLES = {
 }
 
 
-def feed_arrivals(spark: SparkSession, feed: str, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw feed as a stream of Parquet files landing in `landing_dir`, with its declared schema."""
+def feed_arrivals(
+    spark: SparkSession, feed: str, landing_dir: str, files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """A raw feed as a stream of Parquet files landing in `landing_dir`, with its declared schema.
+
+    A micro-batch takes files up to `bytes_per_batch`, so that many small files do not make as
+    many batches; `files_per_batch` bounds their number instead.
+    """
     reader = spark.readStream.schema(schemas.FEEDS[feed][1])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(landing_dir)
 
 
@@ -64,25 +74,20 @@ def land_feed(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            tagged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date", "batch_id")
-            .parquet(f"{landing_root}/{feed}")
-        )
+        with unsorted_months(batch.sparkSession):
+            (
+                tagged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("snapshot_date", "batch_id")
+                .parquet(f"{landing_root}/{feed}")
+            )
         # The months come from what was just landed, a partition listing rather than a rescan.
         landed = batch.sparkSession.read.schema(
             T.StructType(schemas.FEEDS[feed][1].fields + [T.StructField("batch_id", T.LongType())])
         ).parquet(f"{landing_root}/{feed}")
         months = landed.where(F.col("batch_id") == batch_id).select("snapshot_date").distinct()
-        (
-            months.withColumn("feed", F.lit(feed))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed", "batch_id")
-            .parquet(changes_dir)
-        )
+        # A folder of its own, as other feeds may land at the same time.
+        months.write.mode("overwrite").parquet(f"{changes_dir}/feed={feed}/batch_id={batch_id}")
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName(f"land_{feed}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
