@@ -68,6 +68,17 @@ def test_erasing_does_not_shuffle_what_stays(spark, raw, shuffled):
     assert erased.where("rows_erased > 0").count() > 0 and shuffled == []
 
 
+def test_only_the_stores_are_shuffled_by_month(spark, raw, shuffled):
+    built(spark, raw)
+    assert sorted(shuffled) == ["feature_store", "label_store"]
+
+
+def test_late_rows_are_landed_without_a_shuffle(spark, raw, shuffled):
+    ctx = pipeline.context(spark, "", fresh_dir(spark, "late"), raw=raw)
+    assert pipeline.late_row_reprocess(ctx, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), START, END).count() > 0
+    assert not {"bronze_loans", "silver_loans"} & {*shuffled}
+
+
 def test_build_from_csv_files_equals_a_backfill(spark, raw, capsys):
     files, lake = fresh_dir(spark, "files"), fresh_dir(spark, "lake")
     for feed, (table, _) in schemas.FEEDS.items():
