@@ -526,7 +526,7 @@ def feed_join_loss(spark: SparkSession, source_dir: str) -> DataFrame:
         silver_clickstream_frame(spark, source_dir),
         silver_attributes_frame(spark, source_dir),
         silver_financials_frame(spark, source_dir),
-        layers.customer_loan_rollup(silver_loans_frame(spark, source_dir)),
+        silver_loans_frame(spark, source_dir),
         _range_months(spark),
     )
 

@@ -70,7 +70,7 @@ def test_erasing_does_not_shuffle_what_stays(spark, raw, shuffled):
 
 def test_only_the_stores_are_shuffled_by_month(spark, raw, shuffled):
     built(spark, raw)
-    assert sorted(shuffled) == ["feature_store", "label_store"]
+    assert sorted(shuffled) == ["label_store"]
 
 
 def test_late_rows_are_landed_without_a_shuffle(spark, raw, shuffled):
@@ -79,6 +79,12 @@ def test_late_rows_are_landed_without_a_shuffle(spark, raw, shuffled):
     assert not {"bronze_loans", "silver_loans"} & {*shuffled}
 
 
+def test_late_rows_move_joined_rows_once(spark, raw, shuffled):
+    ctx = pipeline.context(spark, "", fresh_dir(spark, "late"), raw=raw)
+    pipeline.late_row_reprocess(ctx, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), START, END)
+    assert not {"customer_loan_rollup", "feature_store"} & {*shuffled}
+
+
 def test_build_from_csv_files_equals_a_backfill(spark, raw, capsys):
     files, lake = fresh_dir(spark, "files"), fresh_dir(spark, "lake")
     for feed, (table, _) in schemas.FEEDS.items():

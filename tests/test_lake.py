@@ -147,5 +147,7 @@ def test_labels_of_another_rule_have_their_own_store(spark, raw, full_run):
 
 def test_silver_writes_do_not_shuffle():
     assert [t for t, spec in pipeline.TABLES.items() if not spec.rebalance] == [
-        "silver_loans", "silver_financials", "silver_attributes", "silver_clickstream"
+        "bronze_loans", "bronze_attributes", "bronze_financials", "bronze_clickstream",
+        "silver_loans", "silver_financials", "silver_attributes", "silver_clickstream",
+        "customer_loan_rollup", "feature_store",
     ]
