@@ -46,12 +46,13 @@ def _sentences(line: Column) -> Column:
     marked = F.when(line.contains("。"), F.regexp_replace(marked, "[。！？]", "$0\n")).otherwise(marked)
 
     def parts(sentence: Column) -> Column:
-        words = F.transform(F.split(sentence, " "), lambda w: F.when(F.xxhash64(w) % 8 == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+        words = F.transform(F.split(sentence, " "), lambda w: F.when(F.xxhash64(w).bitwiseAND(F.lit(7).cast("long")) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
         cut = F.array_remove(F.split(F.array_join(words, " "), "\n"), "")
-        return F.when(F.length(sentence) > MAX_SENTENCE, cut).otherwise(F.array(sentence))
+        # Bytes are known, while characters must be counted.
+        return F.when((F.octet_length(sentence) > MAX_SENTENCE) & (F.length(sentence) > MAX_SENTENCE), cut).otherwise(F.array(sentence))
 
     found = F.split(marked, "\n")
-    return F.when(F.length(line) > MAX_SENTENCE, F.flatten(F.transform(found, parts))).otherwise(found)
+    return F.when(F.octet_length(line) > MAX_SENTENCE, F.flatten(F.transform(found, parts))).otherwise(found)
 
 
 def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
@@ -59,8 +60,8 @@ def _parsed(docs: DataFrame, min_words: int) -> DataFrame:
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(F.col("line").rlike(r"\S"))
     # The number of sentences is taken before they are exploded, so that rows don't carry the whole line.
     # An outer explode spares Spark a filter for empty arrays, which would parse every line twice.
-    cut = F.transform(F.array(_sentences(F.col("line"))), lambda s: F.struct(F.size(s).alias("n_parts"), s.alias("sentences")))[0]
-    cut = lines.select("doc_id", "text_key", "position", cut.alias("cut")).select("doc_id", "text_key", "position", "cut.*")
+    cut = lines.select("doc_id", "text_key", "position", _sentences(F.col("line")).alias("sentences"))
+    cut = cut.select("doc_id", "text_key", "position", F.size("sentences").alias("n_parts"), "sentences")
     units = cut.select("doc_id", "text_key", "position", "n_parts", F.posexplode_outer("sentences").alias("part", "unit"))
     place = ["doc_id", "text_key", "position", "n_parts", "part"]
 
@@ -118,12 +119,19 @@ def _owners(leaves: DataFrame) -> DataFrame:
 
 
 def _passages(recurring: DataFrame, min_words: int) -> DataFrame:
-    """The recurring sentences that fill a line of `min_words` words, or form a passage of `MIN_PASSAGE` words within one."""
-    line = ["doc_id", "text_key", "position"]
-    numbered = recurring.distinct().withColumn("passage", F.col("part") - F.row_number().over(Window.partitionBy(*line).orderBy("part")))
-    in_passage = Window.partitionBy(*line, "passage")
-    sums = {"length": F.sum("n_words").over(in_passage), "size": F.count(F.lit(1)).over(in_passage)}
-    return numbered.withColumns(sums).where((F.col("length") >= MIN_PASSAGE) | ((F.col("size") == F.col("n_parts")) & (F.col("length") >= min_words)))
+    """Per line the recurring sentences that form a passage of `MIN_PASSAGE` words; none are listed if the line goes as a whole, from `min_words` words on.
+
+    Rows are dealt by document once, which serves all the steps from here to the join with the documents.
+    """
+    text = ["doc_id", "text_key"]
+    line = [*text, "position", "n_parts"]
+    numbered = recurring.select(*line, "part", "n_words").repartition(*text).distinct()
+    numbered = numbered.withColumn("passage", F.col("part") - F.row_number().over(Window.partitionBy(*line).orderBy("part")))
+    sums = [F.sum("n_words").alias("length"), F.min("part").alias("start"), F.max("part").alias("end")]
+    found = numbered.groupBy(*line, "passage").agg(*sums).withColumn("whole", F.col("end") - F.col("start") + 1 == F.col("n_parts"))
+    found = found.where((F.col("length") >= MIN_PASSAGE) | (F.col("whole") & (F.col("length") >= min_words)))
+    parts = F.when(~F.col("whole"), F.sequence("start", "end")).otherwise(F.array().cast("array<int>"))
+    return found.groupBy(*text, "position").agg(F.flatten(F.collect_list(parts)).alias("parts"))
 
 
 def _without(line: Column, parts: Column) -> Column:
@@ -158,9 +166,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     leaves = stored(joined_by_key(units, shared, "node"), "shared-sentences")
 
     judged = joined_by_key(leaves, _owners(leaves), "template").where("owner < doc_id")
-    judged = judged.select("doc_id", "text_key", "position", "n_parts", "part", "n_words")
-    by_line = _passages(judged, min_words).groupBy("doc_id", "text_key", "position").agg(F.collect_set("part").alias("parts"))
-    changes = by_line.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("position", "parts"))).alias("changed"))
+    changes = _passages(judged, min_words).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("position", "parts"))).alias("changed"))
     # One entry per line up to the last that changes, null for those that stay.
     gap = lambda x, i: x["position"] - F.when(i > 0, F.get("changed", i - 1)["position"]).otherwise(-1) - 1
     padded = F.flatten(F.transform("changed", lambda x, i: F.concat(F.array_repeat(F.lit(None).cast("array<int>"), gap(x, i)), F.array(x["parts"]))))
@@ -172,7 +178,8 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     text = F.col("doc").getField("text")
     lines = F.split(text, "\n")
     parts = lambda i: F.get("changed", i)
-    kept = F.when(F.col("changed").isNotNull(), F.transform(lines, lambda x, i: F.when(parts(i).isNull(), x).otherwise(_without(x, parts(i)))))
+    left = lambda x, i: F.when(parts(i).isNull(), x).when(F.size(parts(i)) > 0, _without(x, parts(i)))
+    kept = F.when(F.col("changed").isNotNull(), F.transform(lines, left))
     cleaned = joined.select("doc", kept.alias("kept"))
     return cleaned.select(
         *unwrapped(names, text=F.when(F.col("kept").isNull(), text).otherwise(F.array_join("kept", "\n"))),

@@ -93,3 +93,18 @@ def test_equals_a_plain_search_for_earlier_sentences(spark):
             if kept:
                 lines.append("".join(kept).strip())
         assert found[i].text == "\n".join(lines)
+
+
+def test_sentences_are_dealt_once_on_their_way_to_the_documents(spark):
+    """Passages, lines and documents are put together where the sentences of a document lie."""
+    rows = spark.createDataFrame([(1, 2, 0, 3, i, 9) for i in (0, 1, 2)], "doc_id long, text_key int, position int, n_parts int, part int, n_words int")
+    found = line_dedup._passages(rows, 4).groupBy("doc_id", "text_key").count()
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_passages_of_a_line_are_listed_unless_it_goes_as_a_whole(spark):
+    places = [(0, 3, i) for i in (0, 1, 2)] + [(1, 9, i) for i in (0, 1, 3, 5, 6)]
+    rows = [(1, 2, position, n_parts, part, 8) for position, n_parts, part in places]
+    rows = spark.createDataFrame(rows + rows, "doc_id long, text_key int, position int, n_parts int, part int, n_words int")
+    found = {r.position: sorted(r.parts) for r in line_dedup._passages(rows, 4).collect()}
+    assert found == {0: [], 1: [0, 1, 5, 6]}
